@@ -13,10 +13,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from funnelcast.plans import crm, leadtime, reports, web
+from funnelcast.operators.filters import window_bounds
+from funnelcast.plans import crm, identity, leadtime, refresh, reports, views, web
+from funnelcast.schemas import CHANNEL_DAILY_COLUMNS, ENROLMENT_COLUMNS, LEAD_COLUMNS, WEB_EVENT_COLUMNS
 from funnelcast.session import configure
 from funnelcast.sources.inputs import read_input, table_path
-from funnelcast.sources.shards import read_events, sharded_scan, daily_shards
+from funnelcast.sources.landing import land_snapshot
+from funnelcast.sources.partitioned import read_window
+from funnelcast.sources.shards import daily_shards, read_events, sharded_scan
+from funnelcast.workspace import Workspace, new_workspace
 
 RUN_DATE = dt.date(2025, 3, 10)
 
@@ -265,3 +270,126 @@ def channel_totals(spark: SparkSession, root: str) -> DataFrame:
 def rolling_distinct_users_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct users and purchasers per channel over trailing 30 days."""
     return reports.rolling_distinct_users_approx(_events(spark, root))
+
+
+# ---- Stored tables and the daily load ------------------------------------------
+#
+# These jobs write. Each call works in a fresh workspace under the session's
+# shared folder (spark.checkpoint.dir, else the warehouse), starting from the
+# given history of flattened events, and returns what it wrote.
+
+def _sources(spark: SparkSession, root: str) -> refresh.Sources:
+    return refresh.Sources(
+        crm_snapshot=read_input(spark, root, "crm_enrolments"),
+        leads=read_input(spark, root, "crm_leads"),
+        events=_raw_events(spark, root),
+    )
+
+
+def _workspace(spark: SparkSession, root: str) -> Workspace:
+    ws = new_workspace(configure(spark))
+    refresh.start_from_history(spark, ws, read_input(spark, root, "etl_web_events"))
+    refresh.ensure_tables(spark, ws)
+    return ws
+
+
+def _window_rows(spark, ws, name, run_date, days, columns):
+    start, end = window_bounds(run_date, days)
+    return read_window(spark, ws.table(name), refresh.STORED_TABLES[name][1], start, end, columns)
+
+
+def crm_snapshot_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the whole CRM enrolment table as Snappy Parquet; one row with the count.
+
+    In production the snapshot comes from :func:`funnelcast.sources.jdbc.jdbc_extract`;
+    here the input table stands for the database's rows.
+    """
+    ws = new_workspace(configure(spark))
+    landed = land_snapshot(read_input(spark, root, "crm_enrolments"), ws.landing)
+    return spark.createDataFrame([(landed,)], "rows_landed bigint")
+
+
+def crm_raw_load(spark: SparkSession, root: str) -> DataFrame:
+    """Land the CRM snapshot and replace the raw-layer enrolment table with it."""
+    ws = new_workspace(configure(spark))
+    refresh.land_and_load(spark, ws, read_input(spark, root, "crm_enrolments"))
+    return spark.table(ws.table("raw_enrolments", "raw"))
+
+
+def enrolments_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the enrolments table's last four dates; return the rows written."""
+    ws = _workspace(spark, root)
+    refresh.refresh_enrolments(spark, ws, read_input(spark, root, "crm_enrolments"), RUN_DATE)
+    return _window_rows(spark, ws, "enrolments", RUN_DATE, refresh.CRM_DAYS, ENROLMENT_COLUMNS)
+
+
+def leads_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the leads table's last four dates; return the rows written."""
+    ws = _workspace(spark, root)
+    refresh.refresh_leads(spark, ws, read_input(spark, root, "crm_leads"), RUN_DATE)
+    return _window_rows(spark, ws, "leads", RUN_DATE, refresh.CRM_DAYS, LEAD_COLUMNS)
+
+
+def web_events_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the stored events' last five dates from the window's shards."""
+    ws = _workspace(spark, root)
+    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), RUN_DATE)
+    return _window_rows(spark, ws, "web_events", RUN_DATE, refresh.WEB_DAYS, WEB_EVENT_COLUMNS)
+
+
+def purchases_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh events, then replace the purchases table's last five dates."""
+    ws = _workspace(spark, root)
+    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), RUN_DATE)
+    refresh.refresh_purchases(spark, ws, RUN_DATE)
+    return _window_rows(spark, ws, "purchases", RUN_DATE, refresh.WEB_DAYS, WEB_EVENT_COLUMNS)
+
+
+def channel_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh events and purchases, then replace channel_daily's last five dates."""
+    ws = _workspace(spark, root)
+    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), RUN_DATE)
+    refresh.refresh_purchases(spark, ws, RUN_DATE)
+    refresh.refresh_channel_daily(spark, ws, RUN_DATE)
+    return _window_rows(spark, ws, "channel_daily", RUN_DATE, refresh.WEB_DAYS, CHANNEL_DAILY_COLUMNS)
+
+
+def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
+    """Create or replace the three delivery views over the stored tables."""
+    ws = _workspace(spark, root)
+    return views.publish_report_views(spark, ws.etl_db, ws.delivery_db)
+
+
+def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """One whole daily run for 2025-03-10; rows written per table."""
+    ws = _workspace(spark, root)
+    written = refresh.daily_refresh(spark, ws, _sources(spark, root), RUN_DATE)
+    return spark.createDataFrame(sorted(written.items()), "table_name string, rows_written bigint")
+
+
+def history_backfill(spark: SparkSession, root: str, start_date=dt.date(2025, 1, 1),
+                     end_date=RUN_DATE) -> DataFrame:
+    """Daily runs from start to end date in order; rows per stored table and date."""
+    ws = _workspace(spark, root)
+    refresh.history_backfill(spark, ws, _sources(spark, root), start_date, end_date)
+    return refresh.stored_dates(spark, ws)
+
+
+def reload_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per window date: stored flattened events versus what the reload would write."""
+    configure(spark)
+    return refresh.reload_impact(read_input(spark, root, "etl_web_events"), _raw_events(spark, root), RUN_DATE)
+
+
+def unparseable_enrolments(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantine the enrolment rows dropped for a missing or unreadable time."""
+    ws = new_workspace(configure(spark))
+    rejected = crm.unparseable_enrolments(read_input(spark, root, "crm_enrolments"))
+    table = ws.table("enrolments_quarantine", "raw")
+    rejected.write.format("parquet").mode("overwrite").saveAsTable(table)
+    return spark.table(table)
+
+
+def contact_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Group e-mail and phone identities into people across all leads and enrolments."""
+    return identity.contact_identity_clusters(spark, _enrolments(spark, root), _leads(spark, root))

@@ -44,20 +44,23 @@ def _members(events: DataFrame, date_col: str, keys: Sequence[str]) -> DataFrame
     )
 
 
-def funnel_counts(events: DataFrame, keys: Sequence[str] = ("channel",),
+def member_counts(events: DataFrame, keys: Sequence[str] = ("channel",),
                   date_col: str = "event_date") -> DataFrame:
-    """Per (date, keys), NULL keys grouped together: the four funnel counts.
+    """One row per (date, keys, kind, member) with how many input rows carried it.
 
-    sessions counts ``session_start`` rows; users counts distinct non-NULL session
-    users; purchasers and orders count distinct users and transaction ids of
-    purchase events with an id.
+    kind is 's' (a session row and its user), 'p' (a purchaser) or 'o' (an
+    order id). Repeats collapse map-side before the shuffle.
     """
     keys = list(keys)
-    per_member = (
+    return (
         _members(events, date_col, keys)
         .groupBy("event_dt", *keys, "kind", "member")
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def count_members(per_member: DataFrame, keys: Sequence[str] = ("channel",)) -> DataFrame:
+    """The four funnel counts from member rows unique per (date, keys, kind, member)."""
     kind = F.col("kind")
     known = F.col("member").isNotNull()
     return per_member.groupBy("event_dt", *keys).agg(
@@ -68,6 +71,23 @@ def funnel_counts(events: DataFrame, keys: Sequence[str] = ("channel",),
     )
 
 
+def merge_member_counts(per_member: DataFrame, keys: Sequence[str] = ("channel",)) -> DataFrame:
+    """Combine member rows from several batches: a member seen in many counts once."""
+    return per_member.groupBy("event_dt", *keys, "kind", "member").agg(
+        F.sum("n").cast("long").alias("n"))
+
+
+def funnel_counts(events: DataFrame, keys: Sequence[str] = ("channel",),
+                  date_col: str = "event_date") -> DataFrame:
+    """Per (date, keys), NULL keys grouped together: the four funnel counts.
+
+    sessions counts ``session_start`` rows; users counts distinct non-NULL session
+    users; purchasers and orders count distinct users and transaction ids of
+    purchase events with an id.
+    """
+    return count_members(member_counts(events, keys, date_col), list(keys))
+
+
 def with_rates(df: DataFrame) -> DataFrame:
     return df.withColumns({
         "conv_rate_users": safe_ratio(F.col("purchasers"), F.col("users")),

@@ -102,3 +102,37 @@ INPUT_SCHEMAS = {
     "ga_events": RAW_EVENTS,
     "etl_web_events": WEB_EVENTS,
 }
+
+ENROLMENTS = T.StructType([
+    T.StructField(name, dtype) for name, dtype in [
+        ("business_key", T.StringType()), ("complete_name", T.StringType()),
+        ("name_clean", T.StringType()), ("first_name", T.StringType()), ("last_name", T.StringType()),
+        ("email_normalized", T.StringType()), ("email_is_valid", T.BooleanType()),
+        ("phone_raw", T.StringType()), ("phone_digits", T.StringType()), ("phone_e164", T.StringType()),
+        ("email_hash", T.StringType()), ("phone_hash", T.StringType()), ("cpf_hash", T.StringType()),
+        ("brand_name", T.StringType()), ("idmarca", T.LongType()), ("dsmodalidade", T.StringType()),
+        ("periodocaptacao", T.StringType()), ("uf", T.StringType()), ("municipio", T.StringType()),
+        ("inscricao_ts", T.TimestampType()), ("inscricao_dt", T.DateType()),
+        ("_ingestion_ts", T.TimestampType()),
+    ]
+])
+
+LEADS = T.StructType([
+    T.StructField(name, dtype) for name, dtype in [
+        ("lead_sk", T.StringType()), ("complete_name", T.StringType()), ("name_clean", T.StringType()),
+        ("first_name", T.StringType()), ("last_name", T.StringType()), ("email_raw", T.StringType()),
+        ("email_normalized", T.StringType()), ("email_is_valid", T.BooleanType()),
+        ("email_hash", T.StringType()), ("phone_raw", T.StringType()), ("phone_digits", T.StringType()),
+        ("phone_e164", T.StringType()), ("phone_hash", T.StringType()), ("dt_lead", T.TimestampType()),
+        ("dt_lead_dt", T.DateType()), ("_ingestion_ts", T.TimestampType()),
+    ]
+])
+
+CHANNEL_DAILY = T.StructType([
+    T.StructField(name, dtype) for name, dtype in [
+        ("event_dt", T.DateType()), ("channel", T.StringType()), ("sessions", T.LongType()),
+        ("users", T.LongType()), ("purchasers", T.LongType()), ("orders", T.LongType()),
+        ("conv_rate_users", T.DoubleType()), ("conv_rate_sessions", T.DoubleType()),
+        ("_ingestion_ts", T.TimestampType()),
+    ]
+])
