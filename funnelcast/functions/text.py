@@ -27,14 +27,8 @@ def squeeze_spaces(c: Column) -> Column:
     return F.regexp_replace(c, _SQUEEZE_SPACE, " ")
 
 
-def title_case(c: Column) -> Column:
-    """Lower-case, then upper-case each character at the start or after a delimiter.
-
-    ``F.initcap`` only splits on spaces ("Ana-maria"); this splits on every
-    character of :data:`TITLE_DELIMITERS` ("Ana-Maria") and leaves the letter
-    after an apostrophe alone ("D'ávila"). Runs as one higher-order expression
-    over the characters, inside the JVM.
-    """
+def _title_case_by_char(c: Column) -> Column:
+    """Title case one character at a time with a higher-order function (exact, slower)."""
     chars = F.split(F.lower(c), "")
     delimiters = F.array(*[F.lit(ch) for ch in TITLE_DELIMITERS])
     cased = F.transform(
@@ -43,4 +37,25 @@ def title_case(c: Column) -> Column:
             (i == 0) | F.array_contains(delimiters, F.get(chars, i - 1)), F.upper(ch)
         ).otherwise(ch),
     )
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    return F.array_join(cased, "")
+
+
+# A private-use character marking the spaces title casing inserts and then removes.
+_MARK = "\ue000"
+_DELIMITER_CLASS = "[" + "".join("\\" + ch if ch in "[]\\^-" else ch
+                                 for ch in TITLE_DELIMITERS if ch not in " \t\r\n\f") + " \\t\\r\\n\\f]"
+
+
+def title_case(c: Column) -> Column:
+    """Lower-case, then upper-case each character at the start or after a delimiter.
+
+    ``F.initcap`` only starts words after spaces ("Ana-maria"); this starts them
+    after every character of :data:`TITLE_DELIMITERS` ("Ana-Maria") and leaves the
+    letter after an apostrophe alone ("D'ávila"). It inserts a marked space after
+    each delimiter, lets ``initcap`` do the casing and removes the marked spaces:
+    three code-generated string functions. Text that already holds the marker
+    takes an exact character-by-character path instead.
+    """
+    spaced = F.regexp_replace(F.lower(c), "(" + _DELIMITER_CLASS + ")", "$1" + _MARK + " ")
+    fast = F.replace(F.initcap(spaced), F.lit(_MARK + " "), F.lit(""))
+    return F.when(c.contains(_MARK), _title_case_by_char(c)).otherwise(fast)

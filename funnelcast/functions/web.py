@@ -14,8 +14,9 @@ PURCHASE_EVENT = "purchase"
 
 
 def param_keys(params: Column) -> Column:
-    """The parameter keys of an event, in order (computed once, then searched)."""
-    return F.transform(params, lambda p: p["key"])
+    """The parameter keys of an event, in order: a field extraction over the array,
+    code-generated, computed once per row and then searched per key."""
+    return params.getField("key")
 
 
 def param_entry(params: Column, keys: Column, key: str) -> Column:

@@ -4,12 +4,14 @@ A touch matches a conversion when their e-mail hash or phone hash is equal and
 the touch is not later than the conversion. A literal ``a = b OR c = d`` join
 plans as a nested loop, and every blank contact shares one hash, so:
 
+- both keys go through one equi-join: each row is exploded into an ('e',
+  e-mail hash) and a ('p', phone hash) record, so each table is scanned once;
 - the earliest matching touch is computed from one row per key (the earliest
   touch of each hash): if any touch of a key precedes the conversion, the
-  earliest does. Both joins are then one-to-one per key.
-- the blank hash, which can hold a large share of all rows, is split off and
-  joined against its single pre-aggregated row by broadcast (size bound: one
-  row), so no task receives the hot key's rows from both sides.
+  earliest does, so the join is many-to-one;
+- the blank hash, which can hold a large share of all rows, is salted: its
+  conversion rows spread over ``salt_buckets`` partitions and its single
+  pre-aggregated touch row is replicated once per bucket.
 """
 
 from __future__ import annotations
@@ -21,74 +23,77 @@ from funnelcast.functions.contacts import BLANK_HASH
 from funnelcast.workspace import checkpoint_dir
 
 UNIT_KEYS = ["business_key", "brand_name", "inscricao_ts"]
+EMAIL, PHONE = "e", "p"
+
+# Partitions the blank hash's conversion rows are spread over.
+SALT_BUCKETS = 32
 
 
 def _is_blank(c: Column) -> Column:
     return c.eqNullSafe(F.lit(BLANK_HASH))
 
 
-def _attach_earliest(rows: DataFrame, touches: DataFrame, key: str, time_col: str, out: str,
-                     match_blank: bool) -> DataFrame:
-    """Left-join each row to the earliest touch sharing ``key`` (NULL when none)."""
-    earliest = touches.groupBy(key).agg(F.min(time_col).alias(out))
-    hot = rows.where(_is_blank(F.col(key)))
-    rest = rows.where(~_is_blank(F.col(key)))
-    joined = rest.join(earliest.where(~_is_blank(F.col(key))), key, "left")
-    if match_blank:
-        blank_row = earliest.where(_is_blank(F.col(key)))
-        hot = hot.join(F.broadcast(blank_row), key, "left")
-    else:
-        hot = hot.withColumn(out, F.lit(None).cast("timestamp"))
-    return joined.unionByName(hot)
+def _keyed(email: Column, phone: Column) -> Column:
+    """An array of (kind, key) records: one per identity key of a row."""
+    return F.array(F.struct(F.lit(EMAIL).alias("kind"), email.alias("key")),
+                   F.struct(F.lit(PHONE).alias("kind"), phone.alias("key")))
+
+
+def earliest_touch_per_key(touches: DataFrame, touch_time: str = "dt_lead") -> DataFrame:
+    """(kind, key, first): the earliest touch of every e-mail and phone hash.
+
+    A plain min aggregate, combined map-side, so a hot key is one row per task.
+    """
+    keyed = touches.select(touch_time, F.inline(_keyed(F.col("email_hash"), F.col("phone_hash"))))
+    return keyed.groupBy("kind", "key").agg(F.min(touch_time).alias("first"))
 
 
 def earliest_match(conversions: DataFrame, touches: DataFrame, conv_time: str = "inscricao_ts",
-                   touch_time: str = "dt_lead", unit_keys=UNIT_KEYS,
-                   match_blank: bool = True) -> DataFrame:
+                   touch_time: str = "dt_lead", unit_keys=UNIT_KEYS, match_blank: bool = True,
+                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """One row per distinct unit with ``first_contact_ts``, NULL when nothing matches.
 
     ``match_blank=False`` never counts a shared hash of the empty text.
     """
-    rows = conversions.select(*unit_keys, "email_hash", "phone_hash")
-    t = touches.select("email_hash", "phone_hash", touch_time)
-    rows = _attach_earliest(rows, t, "email_hash", touch_time, "_email_first", match_blank)
-    rows = _attach_earliest(rows, t, "phone_hash", touch_time, "_phone_first", match_blank)
-    conv = F.col(conv_time)
-
-    def usable(c):
-        return F.when(F.col(c) <= conv, F.col(c))
-
-    first = F.least(usable("_email_first"), usable("_phone_first"))
-    return rows.groupBy(*unit_keys).agg(F.min(first).alias("first_contact_ts"))
+    conv = conversions.select(*unit_keys, F.inline(_keyed(F.col("email_hash"), F.col("phone_hash"))))
+    firsts = earliest_touch_per_key(touches, touch_time)
+    blank = _is_blank(F.col("key"))
+    if match_blank:
+        spread = F.pmod(F.xxhash64(*unit_keys), F.lit(salt_buckets))
+        conv = conv.withColumn("salt", F.when(blank, spread).otherwise(F.lit(0)))
+        firsts = firsts.withColumn("salt", F.explode(
+            F.when(blank, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))))
+        joined = conv.join(firsts, ["kind", "key", "salt"], "left")
+    else:
+        joined = conv.where(~blank).join(firsts.where(~blank), ["kind", "key"], "left")
+        missing = conv.where(blank).withColumn("first", F.lit(None).cast("timestamp"))
+        joined = joined.unionByName(missing, allowMissingColumns=True)
+    usable = F.when(F.col("first") <= F.col(conv_time), F.col("first"))
+    return joined.groupBy(*unit_keys).agg(F.min(usable).alias("first_contact_ts"))
 
 
 def identity_pairs(conversions: DataFrame, touches: DataFrame) -> DataFrame:
     """Every (conversion row, earlier touch row) pair sharing a non-blank hash.
 
-    A pair equal on both keys appears once, with ``matched_on = 'both'``; repeated
-    rows on either side give repeated pairs. Two equi-joins, no ``OR`` join.
+    One equi-join on (kind, key) with blank keys removed first. A pair equal on
+    both keys meets twice, once per kind; only its e-mail meeting is kept and
+    labelled 'both'. Repeated rows on either side give repeated pairs.
     """
     c = conversions.select("business_key", "inscricao_ts",
-                           F.col("email_hash").alias("c_email"), F.col("phone_hash").alias("c_phone"))
+                           F.col("email_hash").alias("c_email"), F.col("phone_hash").alias("c_phone"),
+                           F.inline(_keyed(F.col("email_hash"), F.col("phone_hash"))))
     t = touches.select("lead_sk", "dt_lead",
-                       F.col("email_hash").alias("t_email"), F.col("phone_hash").alias("t_phone"))
+                       F.col("email_hash").alias("t_email"), F.col("phone_hash").alias("t_phone"),
+                       F.inline(_keyed(F.col("email_hash"), F.col("phone_hash"))))
     same_email = (F.col("c_email") == F.col("t_email")) & ~_is_blank(F.col("c_email"))
     same_phone = (F.col("c_phone") == F.col("t_phone")) & ~_is_blank(F.col("c_phone"))
-    in_time = F.col("dt_lead") <= F.col("inscricao_ts")
-    out = ["business_key", "inscricao_ts", "lead_sk", "dt_lead"]
-    by_email = (
-        c.where(~_is_blank(F.col("c_email")))
-        .join(t.where(~_is_blank(F.col("t_email"))), F.col("c_email") == F.col("t_email"))
-        .where(in_time)
-        .select(*out, F.when(same_phone, F.lit("both")).otherwise(F.lit("email")).alias("matched_on"))
-    )
-    by_phone = (
-        c.where(~_is_blank(F.col("c_phone")))
-        .join(t.where(~_is_blank(F.col("t_phone"))), F.col("c_phone") == F.col("t_phone"))
-        .where(in_time & ~same_email)
-        .select(*out, F.lit("phone").alias("matched_on"))
-    )
-    return by_email.unionByName(by_phone)
+    by_email = F.col("kind") == F.lit(EMAIL)
+    pairs = (c.where(~_is_blank(F.col("key")))
+             .join(t.where(~_is_blank(F.col("key"))), ["kind", "key"])
+             .where((F.col("dt_lead") <= F.col("inscricao_ts")) & (by_email | ~same_email)))
+    matched_on = (F.when(by_email & same_phone, F.lit("both")).when(by_email, F.lit("email"))
+                  .otherwise(F.lit("phone")))
+    return pairs.select("business_key", "inscricao_ts", "lead_sk", "dt_lead", matched_on.alias("matched_on"))
 
 
 def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,

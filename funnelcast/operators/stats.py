@@ -26,18 +26,26 @@ def half_up_hundredths_of_hour(seconds: Column) -> Column:
     return ((F.lit(2) * s + F.lit(36)) - F.pmod(F.lit(2) * s + F.lit(36), F.lit(72))) / F.lit(72) / F.lit(100.0)
 
 
-def exact_lower_quantile(df: DataFrame, value: str, by: Sequence[str], q: float,
+def value_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Rows per (group, value), NULL values counted as 0 (combined map-side)."""
+    return df.groupBy(*by, value).agg(F.count(value).alias("_c"))
+
+
+def exact_lower_quantile(counts: DataFrame, value: str, by: Sequence[str], q: float,
                          out: str = "quantile") -> DataFrame:
     """The value at rank ceil(q * n) in ascending order, per group, exactly.
 
-    1. count rows per (group, value) and per (group, hour bucket), both with
-       map-side combines;
+    ``counts`` comes from :func:`value_counts`. Then:
+
+    1. rows per (group, hour bucket), combined map-side;
     2. a running sum over a group's buckets (at most one row per hour of range)
        finds the bucket holding the rank;
     3. a running sum over that bucket's distinct values (at most 3600) finds the value.
+
+    No step sorts or holds a whole group's values.
     """
     by = list(by)
-    counts = df.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_c")).withColumn(
+    counts = counts.where(F.col("_c") > 0).withColumn(
         "_bucket", F.floor(F.col(value) / F.lit(BUCKET_SECONDS)))
     buckets = counts.groupBy(*by, "_bucket").agg(F.sum("_c").alias("_bc"))
     group = Window.partitionBy(*by)
@@ -48,21 +56,30 @@ def exact_lower_quantile(df: DataFrame, value: str, by: Sequence[str], q: float,
         F.ceil(F.lit(q) * F.sum("_bc").over(group)).alias("_rank"),
     )
     target = ranked.where((F.col("_cum") - F.col("_bc") < F.col("_rank")) & (F.col("_cum") >= F.col("_rank")))
-    target = target.select(*by, "_bucket", (F.col("_rank") - (F.col("_cum") - F.col("_bc"))).alias("_r"))
-    inside = counts.join(target, [*by, "_bucket"])
+    target = target.select(*[F.col(k).alias(f"_t_{k}") for k in by], F.col("_bucket").alias("_t_bucket"),
+                           (F.col("_rank") - (F.col("_cum") - F.col("_bc"))).alias("_r"))
+    # Null-safe keys infer no IS NOT NULL filter, so nothing is pushed below the
+    # shared ``counts`` aggregate and its exchange is computed once and reused.
+    on = F.col("_bucket").eqNullSafe(F.col("_t_bucket"))
+    for k in by:
+        on = on & F.col(k).eqNullSafe(F.col(f"_t_{k}"))
+    inside = counts.join(target, on).drop(*[f"_t_{k}" for k in by], "_t_bucket")
     running2 = Window.partitionBy(*by).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = inside.withColumn("_cum2", F.sum("_c").over(running2)).where(
         (F.col("_cum2") - F.col("_c") < F.col("_r")) & (F.col("_cum2") >= F.col("_r")))
     return picked.select(*by, F.col(value).alias(out))
 
 
-def group_and_total(df: DataFrame, by: str, label: str, aggs: Sequence[Column]) -> DataFrame:
-    """Per-group aggregates plus one row over all rows under ``label``.
+def with_total_group(df: DataFrame, by: str, label: str, value: str) -> DataFrame:
+    """Each row twice, once under its group and once under ``label``, plus one
+    placeholder row (``value`` NULL) under ``label``.
 
-    The total is an ungrouped aggregate, so it exists even on empty input
-    (``rollup`` would return nothing). The label is a parameter: the total row
-    is the total of all groups, not a remainder.
+    Aggregating the result by ``by`` gives the per-group rows and the all-rows
+    total in one aggregation over one computation of ``df``; the placeholder
+    keeps the total row present on empty input. Aggregates must skip NULL
+    values (count the value column, not rows).
     """
-    groups = df.groupBy(by).agg(*aggs)
-    total = df.agg(*aggs).select(F.lit(label).alias(by), "*")
-    return groups.unionByName(total)
+    doubled = df.select(F.explode(F.array(F.col(by), F.lit(label))).alias(by), value)
+    schema = doubled.schema
+    placeholder = df.sparkSession.createDataFrame([(label, None)], schema)
+    return doubled.unionByName(placeholder)

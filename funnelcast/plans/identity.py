@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions.contacts import BLANK_HASH
 from funnelcast.operators.identity import connected_components
+from funnelcast.workspace import checkpoint_dir
 
 
 def _vertex(prefix: str, col: str):
@@ -23,8 +24,12 @@ def contact_identity_clusters(spark: SparkSession, enrolments: DataFrame, leads:
     """
     rows = enrolments.select("email_hash", "phone_hash").unionByName(leads.select("email_hash", "phone_hash"))
     pairs = rows.select(_vertex("e:", "email_hash").alias("src"), _vertex("p:", "phone_hash").alias("dst"))
-    vertices = pairs.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull())
-    edges = pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    # Distinct (e-mail, phone) identity pairs, written once to the shared
+    # checkpoint folder: both the edges and the vertex list are read from it.
+    checkpoint_dir(spark)
+    links = pairs.where(F.col("src").isNotNull() | F.col("dst").isNotNull()).distinct().checkpoint()
+    vertices = links.select(F.explode(F.array("src", "dst")).alias("id")).where(F.col("id").isNotNull())
+    edges = links.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     labels = connected_components(spark, vertices, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "component").select(

@@ -16,8 +16,9 @@ from funnelcast.functions.numeric import hours_hundredths_half_up, safe_ratio
 from funnelcast.functions.temporal import as_date, days_before, hours_between, seconds_between
 from funnelcast.operators.filters import trailing_window
 from funnelcast.operators.identity import earliest_match, identity_pairs
-from funnelcast.operators.stats import (SKETCH_ACCURACY, exact_lower_quantile, group_and_total,
-                                        half_up_hundredths_of_hour)
+from funnelcast.workspace import checkpoint_dir
+from funnelcast.operators.stats import (SKETCH_ACCURACY, exact_lower_quantile,
+                                        half_up_hundredths_of_hour, value_counts, with_total_group)
 
 TOTAL_LABEL = "Others"
 
@@ -84,20 +85,28 @@ def lead_to_conversion(enrolments: DataFrame, leads: DataFrame, run_date, days:
     Means and medians are rounded half up to two decimals in exact integer
     arithmetic. ``median="approx"`` takes an observed value from a mergeable
     sketch (rank within 0.01% of the middle); ``median="exact"`` the value at
-    rank ceil(n/2). The total row is present even when nothing matches.
+    rank ceil(n/2). The total row is present even when nothing matches, and it
+    comes out of the same aggregation as the brand rows.
     """
     seconds = _seconds_to_enrol(enrolments, leads, run_date, days, touch_days, match_blank)
-    aggs = [F.count(F.lit(1)).alias("converted_leads"), F.sum("seconds").alias("_sum")]
+    rows = with_total_group(seconds, "brand_name", total_label, "seconds")
     if median == "approx":
-        aggs.append(F.percentile_approx("seconds", 0.5, SKETCH_ACCURACY).alias("_median"))
-    elif median != "exact":
+        stats = rows.groupBy("brand_name").agg(
+            F.count("seconds").alias("converted_leads"), F.sum("seconds").alias("_sum"),
+            F.percentile_approx("seconds", 0.5, SKETCH_ACCURACY).alias("_median"))
+    elif median == "exact":
+        # One row per (brand, distinct seconds value), read three times below:
+        # written once to the shared checkpoint folder rather than recomputed.
+        checkpoint_dir(enrolments.sparkSession)
+        counts = value_counts(rows, "seconds", ["brand_name"]).checkpoint()
+        stats = counts.groupBy("brand_name").agg(
+            F.sum("_c").cast("long").alias("converted_leads"),
+            F.sum(F.col("seconds") * F.col("_c")).alias("_sum"))
+        medians = exact_lower_quantile(counts, "seconds", ["brand_name"], 0.5, "_median")
+        medians = medians.withColumnRenamed("brand_name", "_brand")
+        stats = stats.join(medians, F.col("brand_name").eqNullSafe(F.col("_brand")), "left").drop("_brand")
+    else:
         raise ValueError(f"median must be 'approx' or 'exact', not {median!r}")
-    stats = group_and_total(seconds, "brand_name", total_label, aggs)
-    if median == "exact":
-        per_brand = exact_lower_quantile(seconds, "seconds", ["brand_name"], 0.5, "_median")
-        overall = exact_lower_quantile(seconds.withColumn("brand_name", F.lit(total_label)),
-                                       "seconds", ["brand_name"], 0.5, "_median")
-        stats = stats.join(per_brand.unionByName(overall), "brand_name", "left")
     return stats.select(
         "brand_name", "converted_leads",
         hours_hundredths_half_up(F.col("_sum"), F.col("converted_leads")).alias("avg_hours_lead_to_inscricao"),
@@ -112,9 +121,10 @@ def lead_time_quantiles(enrolments: DataFrame, leads: DataFrame, run_date, days:
                         touch_days: int = 365, total_label: str = TOTAL_LABEL) -> DataFrame:
     """Approximate deciles and quartiles of lead-to-enrolment hours, per brand and overall."""
     seconds = _seconds_to_enrol(enrolments, leads, run_date, days, touch_days, True)
-    aggs = [F.count(F.lit(1)).alias("n"),
-            F.percentile_approx("seconds", list(QUANTILES.values()), SKETCH_ACCURACY).alias("_q")]
-    stats = group_and_total(seconds, "brand_name", total_label, aggs)
+    rows = with_total_group(seconds, "brand_name", total_label, "seconds")
+    stats = rows.groupBy("brand_name").agg(
+        F.count("seconds").alias("n"),
+        F.percentile_approx("seconds", list(QUANTILES.values()), SKETCH_ACCURACY).alias("_q"))
     return stats.select("brand_name", "n", *[
         (F.get(F.col("_q"), i).cast("double") / F.lit(3600.0)).alias(name)
         for i, name in enumerate(QUANTILES)])

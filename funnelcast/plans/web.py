@@ -183,30 +183,27 @@ def late_event_arrivals(raw_daily: DataFrame) -> DataFrame:
 def event_param_profile(raw: DataFrame) -> DataFrame:
     """Per parameter key: events carrying it, entries, repeats and filled value slots.
 
-    Each row is reduced to one record per distinct key inside the row (with
-    higher-order functions, no row ids), so one shuffle groups by key.
+    Entries are exploded with their position; an entry counts for ``events``
+    when it is its key's first occurrence in the row, and for
+    ``repeated_events`` when the key occurs again later in the row. Both tests
+    are positional lookups in the row's key array, so one aggregation by key
+    (a handful of groups, combined map-side) does the rest.
     """
-    params = F.col("event_params")
-
-    def filled(slot):
-        return lambda p: p["value"][slot].isNotNull()
-
-    def per_key(k):
-        entries = F.filter(params, lambda p: p["key"].eqNullSafe(k))
-        slots = {s: F.size(F.filter(entries, filled(s)))
-                 for s in ("string_value", "int_value", "float_value", "double_value")}
-        return F.struct(k.alias("param_key"), F.size(entries).alias("n"),
-                        *[v.alias(s) for s, v in slots.items()])
-
-    keys = F.array_distinct(param_keys(params))
-    rows = raw.where(F.size(params) > 0).select(F.inline(F.transform(keys, per_key)))
-    return rows.groupBy("param_key").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("n").cast("long").alias("entries"),
-        F.count_if(F.col("n") >= 2).alias("repeated_events"),
-        F.sum("string_value").cast("long").alias("string_entries"),
-        F.sum("int_value").cast("long").alias("int_entries"),
-        F.sum("float_value").cast("long").alias("float_entries"),
-        F.sum("double_value").cast("long").alias("double_entries"),
+    keys = param_keys(F.col("event_params"))
+    entries = raw.select(keys.alias("_keys"), F.posexplode("event_params").alias("_pos", "_p"))
+    key, pos, ks = F.col("_p")["key"], F.col("_pos"), F.col("_keys")
+    first_null = F.array_position(F.transform(ks, lambda x: x.isNull()), F.lit(True))
+    first_at = F.when(key.isNull(), first_null).otherwise(F.array_position(ks, key))
+    later = F.slice(ks, pos + 2, F.greatest(F.size(ks) - pos - 1, F.lit(1)))
+    again = F.when(key.isNull(), F.exists(later, lambda x: x.isNull())).otherwise(
+        F.array_contains(later, key)) & (pos + 1 < F.size(ks))
+    is_first = first_at == pos + 1
+    value = F.col("_p")["value"]
+    return entries.groupBy(key.alias("param_key")).agg(
+        F.count_if(is_first).alias("events"),
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(is_first & again).alias("repeated_events"),
+        *[F.count(value[s]).alias(out) for s, out in (
+            ("string_value", "string_entries"), ("int_value", "int_entries"),
+            ("float_value", "float_entries"), ("double_value", "double_entries"))],
     )
-
