@@ -43,3 +43,14 @@ def test_purchases_all_matches_sql(spark, sf001):
 def test_flatten_matches_sql(spark, sf001):
     assert_same_rows(jobs.web_events_flatten(spark, sf001), sf001, web_sql.DAILY_EVENTS,
                      drop=("_ingestion_ts",))
+
+
+def test_paid_channel_trend_on_larger_sample(spark):
+    from tests.conftest import data_root
+    root = data_root("sf0.1")
+    trend = jobs.paid_channel_trend(spark, root)
+    assert trend.count() > 0
+    assert_same_rows(trend, root, web_sql.PAID_CHANNEL_TREND)
+    rates = [r.conv_rate_users for r in trend.collect()]
+    known = [r for r in rates if r is not None]
+    assert known == sorted(known, reverse=True) and rates[:len(known)] == known
