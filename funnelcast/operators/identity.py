@@ -16,7 +16,7 @@ plans as a nested loop, and every blank contact shares one hash, so:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.functions.contacts import BLANK_HASH
@@ -115,7 +115,12 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
         return df.where(F.col(a) != F.col(b)).select(
             F.least(a, b).alias("u"), F.greatest(a, b).alias("v")).distinct()
 
-    e = normalise(edges, "src", "dst").checkpoint()
+    def counted_checkpoint(df):
+        observation = Observation("edges")
+        saved = df.observe(observation, F.count(F.lit(1)).alias("n")).checkpoint()
+        return saved, observation.get["n"]
+
+    e, n = counted_checkpoint(normalise(edges, "src", "dst"))
     for _ in range(max_rounds):
         # Large star: every node links its larger neighbours to its smallest neighbour-or-self.
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -127,11 +132,13 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
         low2 = e1.groupBy("v").agg(F.min("u").alias("m"))
         small = e1.join(low2, "v").select(F.col("u").alias("a"), F.col("m").alias("b")).unionByName(
             low2.select(F.col("v").alias("a"), F.col("m").alias("b")))
-        e2 = normalise(small, "a", "b").checkpoint()
-        if e2.exceptAll(e).isEmpty() and e.exceptAll(e2).isEmpty():
-            e = e2
+        e2, n2 = counted_checkpoint(normalise(small, "a", "b"))
+        # Both are sets: equal sizes and one inclusion mean no change. The size is
+        # observed while checkpointing, so the exact test runs only when it can pass.
+        converged = n2 == n and e2.exceptAll(e).isEmpty()
+        e, n = e2, n2
+        if converged:
             break
-        e = e2
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     root = e.groupBy(F.col("v").alias("id")).agg(F.min("u").alias("root"))

@@ -86,6 +86,8 @@ class FunnelBatchWriter:
         self.output = output
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
         spark = batch.sparkSession
         members = member_counts(web.with_channel(batch), ("channel",)).withColumn(
             "batch_id", F.lit(batch_id).cast("long"))
