@@ -206,6 +206,11 @@ def campaign_daily_funnel(spark: SparkSession, root: str) -> DataFrame:
     return web.campaign_daily_funnel(_events(spark, root))
 
 
+def channel_weekly_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly funnel per channel, counting distinct people per week."""
+    return web.channel_weekly_funnel(_events(spark, root))
+
+
 def paid_channels(spark: SparkSession, root: str) -> DataFrame:
     """Every channel with its event count and whether it counts as paid."""
     return web.paid_channels(_events(spark, root))

@@ -92,6 +92,18 @@ def campaign_daily_funnel(events: DataFrame) -> DataFrame:
     return channel_funnel(with_channel(events), ("channel", "campaign"), null_safe=True)
 
 
+def channel_weekly_funnel(events: DataFrame) -> DataFrame:
+    """Funnel per ISO week (starting Monday) and channel, NULL channel included.
+
+    Users, purchasers and orders are distinct within the week, so a person
+    active on several days of a week counts once (unlike sums of daily counts).
+    """
+    weekly = with_channel(events).withColumn(
+        "week_start", F.date_trunc("week", F.col("event_date")).cast("date"))
+    funnel = channel_funnel(weekly, ("channel",), null_safe=True, date_col="week_start")
+    return funnel.withColumnRenamed("event_dt", "week_start")
+
+
 def channel_daily_approx(events: DataFrame) -> DataFrame:
     return approx_channel_funnel(with_channel(events), ("channel",))
 

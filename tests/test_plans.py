@@ -38,3 +38,18 @@ def test_lead_scan_reads_only_needed_columns(spark, sf001):
 def test_funnel_reads_export_once(spark, sf001):
     plan = physical(jobs.channel_daily_full(spark, sf001))
     assert plan.count("ga_events.parquet") == 1
+
+
+def test_window_reads_prune_partitions(spark, sf001):
+    import datetime as dt
+
+    from funnelcast.plans import refresh
+    from funnelcast.sources.inputs import read_input
+    from funnelcast.sources.partitioned import read_window
+    from funnelcast.workspace import new_workspace
+
+    ws = new_workspace(spark, "plantest")
+    refresh.start_from_history(spark, ws, read_input(spark, sf001, "etl_web_events"))
+    df = read_window(spark, ws.table("web_events"), "event_date", dt.date(2025, 3, 1), dt.date(2025, 3, 5))
+    plan = physical(df)
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "2025-03-01" in plan

@@ -22,6 +22,7 @@ CASES = {
     "event_param_profile": web_sql.EVENT_PARAM_PROFILE,
     "shard_scan": web_sql.SHARD_SCAN,
     "paid_channel_trend": web_sql.PAID_CHANNEL_TREND,
+    "channel_weekly_funnel": web_sql.CHANNEL_WEEKLY_FUNNEL,
 }
 
 
