@@ -160,3 +160,27 @@ def channel_totals(daily: DataFrame, by: str = "channel") -> DataFrame:
     sums = daily.groupBy(by).agg(*[F.sum(c).cast("long").alias(c)
                                    for c in ("sessions", "users", "purchasers", "orders")])
     return with_rates(sums)
+
+
+def outer_merge_metrics(left: DataFrame, right: DataFrame, keys: Sequence[str],
+                        null_safe: bool = False) -> DataFrame:
+    """Full outer join of two pre-aggregated metric tables on ``keys``.
+
+    Keys are coalesced from either side and missing counts become 0. With
+    ``null_safe=False`` NULL keys never match (each side keeps its own row).
+    Both inputs are already one row per key, so the join is one-to-one.
+    """
+    keys = list(keys)
+    metrics_l = [c for c in left.columns if c not in keys]
+    metrics_r = [c for c in right.columns if c not in keys]
+    l = left.select(*[F.col(k).alias(f"_l_{k}") for k in keys], *metrics_l)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *metrics_r)
+    on = F.lit(True)
+    for k in keys:
+        a, b = F.col(f"_l_{k}"), F.col(f"_r_{k}")
+        on = on & (a.eqNullSafe(b) if null_safe else a == b)
+    joined = l.join(r, on, "full")
+    return joined.select(
+        *[F.coalesce(F.col(f"_l_{k}"), F.col(f"_r_{k}")).alias(k) for k in keys],
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in metrics_l + metrics_r],
+    )

@@ -18,6 +18,13 @@ def trailing_frame(by: str = "channel", date_col: str = "event_dt", days: int =
     return Window.partitionBy(by).orderBy(epoch_day(F.col(date_col))).rangeBetween(-(days - 1), 0)
 
 
+def rolling_sum(daily: DataFrame, cols, by: str = "channel", date_col: str = "event_dt",
+                days: int = 30, suffix: str = "_30d") -> DataFrame:
+    """Add the trailing-frame sum of each column (gaps count as days)."""
+    w = trailing_frame(by, date_col, days)
+    return daily.withColumns({f"{c}{suffix}": F.sum(c).over(w) for c in cols})
+
+
 def rolling_rates(daily: DataFrame, by: str = "channel", date_col: str = "event_dt",
                   days: int = 30) -> DataFrame:
     """Add conv_rate_users_30d and conv_rate_sessions_30d: ratios of rolling sums.

@@ -126,3 +126,29 @@ def test_repeated_rows_repeat_pairs_but_not_units(spark):
     e2, l2 = e.unionByName(e), l.unionByName(l)
     assert leadtime.identity_matches(e2, l2, RUN).count() == 4 * 3
     assert rows_of(leadtime.lead_to_conversion(e2, l2, RUN)) == rows_of(leadtime.lead_to_conversion(e, l, RUN))
+
+
+def test_outer_merge_of_two_sides_equals_single_aggregation(spark, sf001):
+    from funnelcast import jobs
+    from funnelcast.operators.funnel import outer_merge_metrics
+    from tests.oracle import normalise
+
+    s = jobs.sessions_by_channel(spark, sf001)
+    p = jobs.purchases_by_channel(spark, sf001)
+    for null_safe, job in ((False, jobs.channel_daily_full), (True, jobs.channel_daily_null_safe)):
+        merged = with_rates(outer_merge_metrics(s, p, ["event_dt", "channel"], null_safe=null_safe))
+        want = job(spark, sf001)
+        assert normalise(tuple(r) for r in merged.select(*want.columns).collect()) == \
+            normalise(tuple(r) for r in want.collect())
+
+
+def test_rolling_sum_and_conform(spark):
+    from funnelcast.operators.rolling import rolling_sum
+    from funnelcast.sources.inputs import conform
+
+    daily = spark.createDataFrame([(D(2025, 1, 1), "c", 1), (D(2025, 1, 3), "c", 2), (D(2025, 1, 9), "c", 4)],
+                                  "event_dt date, channel string, users long")
+    got = [r.users_30d for r in rolling_sum(daily, ["users"], days=3).orderBy("event_dt").collect()]
+    assert got == [1, 3, 4]
+    out = conform(daily, ["channel", "n"], renames={"users": "n"}, casts={"n": "string"})
+    assert out.columns == ["channel", "n"] and dict(out.dtypes)["n"] == "string"
