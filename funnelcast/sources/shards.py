@@ -52,4 +52,4 @@ def sharded_scan(spark: SparkSession, path: str, start: str, end: str) -> DataFr
 
 def shard_date(shard_col: str = "shard"):
     """The yyyyMMdd suffix of a daily shard name as a date (NULL if it is not one)."""
-    return F.try_to_date(F.substring(F.col(shard_col), len(SHARD_PREFIX) + 1, 8), F.lit("yyyyMMdd"))
+    return F.try_to_date(F.substring(F.col(shard_col), len(SHARD_PREFIX) + 1, 8), "yyyyMMdd")
