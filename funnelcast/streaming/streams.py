@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -86,13 +86,14 @@ class FunnelBatchWriter:
         self.output = output
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         spark = batch.sparkSession
+        observation = Observation(f"funnel_batch_{batch_id}")
         members = member_counts(web.with_channel(batch), ("channel",)).withColumn(
-            "batch_id", F.lit(batch_id).cast("long"))
+            "batch_id", F.lit(batch_id).cast("long")).observe(observation, F.count(F.lit(1)).alias("n"))
         (members.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_dt", "batch_id").parquet(self.state))
+        if observation.get["n"] == 0:
+            return
         touched = spark.read.parquet(self.state).where(F.col("batch_id") == batch_id).select(
             "event_dt").distinct()
         state = spark.read.parquet(self.state).join(touched, "event_dt", "left_semi")

@@ -81,3 +81,13 @@ def test_replayed_batch_is_not_counted_twice(spark, sf001):
     writer(events, 0)
     expected = web.channel_daily(events, null_safe=True)
     assert as_rows(streams.read_funnel_output(spark, os.path.join(scratch, "out"))) == as_rows(expected)
+
+
+def test_empty_first_batch_is_harmless(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    events = web.web_events_flatten(read_events(spark, os.path.join(sf001, "ga_events.parquet")))
+    writer = streams.FunnelBatchWriter(os.path.join(scratch, "state"), os.path.join(scratch, "out"))
+    writer(events.limit(0), 0)
+    writer(events, 1)
+    expected = web.channel_daily(events, null_safe=True)
+    assert as_rows(streams.read_funnel_output(spark, os.path.join(scratch, "out"))) == as_rows(expected)
