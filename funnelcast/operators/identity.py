@@ -10,8 +10,9 @@ plans as a nested loop, and every blank contact shares one hash, so:
   touch of each hash): if any touch of a key precedes the conversion, the
   earliest does, so the join is many-to-one;
 - the blank hash, which can hold a large share of all rows, is salted: its
-  conversion rows spread over ``salt_buckets`` partitions and its single
-  pre-aggregated touch row is replicated once per bucket.
+  conversion rows spread over ``salt_buckets`` partitions (at least 32, else
+  the shuffle partition count) and its single pre-aggregated touch row is
+  replicated once per bucket.
 """
 
 from __future__ import annotations
@@ -25,8 +26,14 @@ from funnelcast.workspace import checkpoint_dir
 UNIT_KEYS = ["business_key", "brand_name", "inscricao_ts"]
 EMAIL, PHONE = "e", "p"
 
-# Partitions the blank hash's conversion rows are spread over.
-SALT_BUCKETS = 32
+# Fewest partitions the blank hash's conversion rows are spread over; by default
+# the session's shuffle partition count (sized to the data on a cluster) is used
+# when larger.
+MIN_SALT_BUCKETS = 32
+
+
+def salt_buckets_for(spark: SparkSession) -> int:
+    return max(MIN_SALT_BUCKETS, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def _is_blank(c: Column) -> Column:
@@ -50,11 +57,13 @@ def earliest_touch_per_key(touches: DataFrame, touch_time: str = "dt_lead") -> D
 
 def earliest_match(conversions: DataFrame, touches: DataFrame, conv_time: str = "inscricao_ts",
                    touch_time: str = "dt_lead", unit_keys=UNIT_KEYS, match_blank: bool = True,
-                   salt_buckets: int = SALT_BUCKETS) -> DataFrame:
+                   salt_buckets: int | None = None) -> DataFrame:
     """One row per distinct unit with ``first_contact_ts``, NULL when nothing matches.
 
     ``match_blank=False`` never counts a shared hash of the empty text.
+    ``salt_buckets`` defaults to :func:`salt_buckets_for` the session.
     """
+    salt_buckets = salt_buckets or salt_buckets_for(conversions.sparkSession)
     conv = conversions.select(*unit_keys, F.inline(_keyed(F.col("email_hash"), F.col("phone_hash"))))
     firsts = earliest_touch_per_key(touches, touch_time)
     blank = _is_blank(F.col("key"))
