@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the CRM reports return.
+"""Independent check SQL (DuckDB) stating what the CRM reports return.
 
 Self-contained queries over the input tables registered as views under their
 own names; the tests compare them with :mod:`funnelcast.plans.crm`. The

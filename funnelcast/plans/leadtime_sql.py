@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the lead-to-enrolment reports return.
+"""Independent check SQL (DuckDB) stating what the lead-to-enrolment reports return.
 
 Matches are found with the literal disjunctive join (e-mail hash OR phone hash)
 over every pair, independently of the Spark plans' per-key minimum rewrite.

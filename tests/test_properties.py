@@ -16,7 +16,7 @@ from funnelcast.workspace import new_workspace
 SETTINGS = settings(max_examples=8, deadline=None)
 
 
-def title_reference(s: str) -> str:
+def title_case_by_hand(s: str) -> str:
     out, prev = [], None
     for i, ch in enumerate(s.lower()):
         out.append(ch.upper() if i == 0 or prev in text.TITLE_DELIMITERS else ch)
@@ -29,10 +29,10 @@ ALPHABET = "abcdeXYZ áÉçõ'-./(),\t@_+"
 
 @SETTINGS
 @given(st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=1, max_size=40))
-def test_title_case_matches_reference(spark, values):
+def test_title_case_matches_hand_written_rule(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = [r.t for r in df.select(text.title_case(F.col("v")).alias("t")).collect()]
-    assert got == [title_reference(v) for v in values]
+    assert got == [title_case_by_hand(v) for v in values]
 
 
 KEYS = ["a", "b", "c", ""]
