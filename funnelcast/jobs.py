@@ -23,6 +23,7 @@ from funnelcast.sources.partitioned import read_window
 from funnelcast.sources.shards import daily_shards, read_events, sharded_scan
 from funnelcast.workspace import Workspace, new_workspace
 
+# Default run date of the date-windowed jobs; the plans take any run date.
 RUN_DATE = dt.date(2025, 3, 10)
 
 
