@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.functions.contacts import BLANK_HASH
 from funnelcast.functions.web import PAID_CHANNEL_PATTERN
+from funnelcast.operators.identity import MIN_SALT_BUCKETS, salt_buckets_for
 
 CURRENT_DATE = "current_date()"
 
@@ -74,8 +76,16 @@ LIMIT {k}
 
 
 def lead_to_conversion_sql(etl_db: str, as_of: str = CURRENT_DATE, days: int = 90,
-                           touch_days: int = 365, total_label: str = "Others") -> str:
-    """Lead-to-enrolment hours per brand plus a total row, from the stored CRM tables."""
+                           touch_days: int = 365, total_label: str = "Others",
+                           salt_buckets: int = MIN_SALT_BUCKETS) -> str:
+    """Lead-to-enrolment hours per brand plus a total row, from the stored CRM tables.
+
+    Same plan shape as :func:`funnelcast.operators.identity.earliest_match`: one
+    join on (key kind, key) against the earliest touch per key, with the blank
+    hash salted over ``salt_buckets``; brand rows and the total from one aggregation.
+    """
+    keyed = ("inline(array(named_struct('kind', 'e', 'key', email_hash), "
+             "named_struct('kind', 'p', 'key', phone_hash)))")
     return f"""
 WITH cap AS (
   SELECT business_key,
@@ -84,30 +94,40 @@ WITH cap AS (
   FROM {etl_db}.enrolments
   WHERE inscricao_dt BETWEEN date_sub({as_of}, {days}) AND {as_of}
 ),
-l AS (
-  SELECT email_hash, phone_hash, dt_lead FROM {etl_db}.leads
-  WHERE dt_lead_dt BETWEEN date_sub({as_of}, {days + touch_days}) AND {as_of}
+firsts AS (
+  SELECT kind, key, min(dt_lead) AS first
+  FROM (SELECT dt_lead, {keyed} FROM {etl_db}.leads
+        WHERE dt_lead_dt BETWEEN date_sub({as_of}, {days + touch_days}) AND {as_of})
+  GROUP BY kind, key
+),
+salted AS (
+  SELECT kind, key, first,
+         explode(CASE WHEN key = '{BLANK_HASH}' THEN sequence(0, {salt_buckets - 1}) ELSE array(0) END) AS salt
+  FROM firsts
+),
+conv AS (
+  SELECT business_key, brand_name, inscricao_ts, kind, key,
+         CASE WHEN key = '{BLANK_HASH}'
+              THEN CAST(pmod(xxhash64(business_key, brand_name, inscricao_ts), {salt_buckets}) AS INT)
+              ELSE 0 END AS salt
+  FROM (SELECT business_key, brand_name, inscricao_ts, {keyed} FROM cap)
 ),
-em AS (SELECT email_hash, min(dt_lead) AS first_email FROM l GROUP BY email_hash),
-pm AS (SELECT phone_hash, min(dt_lead) AS first_phone FROM l GROUP BY phone_hash),
 fc AS (
   SELECT c.business_key, c.brand_name, c.inscricao_ts,
-         min(least(CASE WHEN em.first_email <= c.inscricao_ts THEN em.first_email END,
-                   CASE WHEN pm.first_phone <= c.inscricao_ts THEN pm.first_phone END)) AS first_contact_ts
-  FROM cap c
-  LEFT JOIN em ON c.email_hash = em.email_hash
-  LEFT JOIN pm ON c.phone_hash = pm.phone_hash
+         min(CASE WHEN s.first <= c.inscricao_ts THEN s.first END) AS first_contact_ts
+  FROM conv c LEFT JOIN salted s ON c.kind = s.kind AND c.key = s.key AND c.salt = s.salt
   GROUP BY c.business_key, c.brand_name, c.inscricao_ts
 ),
 d AS (
-  SELECT brand_name, timestampdiff(SECOND, first_contact_ts, inscricao_ts) AS seconds
-  FROM fc WHERE first_contact_ts IS NOT NULL
+  SELECT g AS brand_name, seconds
+  FROM (SELECT brand_name, timestampdiff(SECOND, first_contact_ts, inscricao_ts) AS seconds
+        FROM fc WHERE first_contact_ts IS NOT NULL)
+  LATERAL VIEW explode(array(brand_name, '{total_label}')) t AS g
+  UNION ALL SELECT '{total_label}', CAST(NULL AS BIGINT)
 ),
 stats AS (
-  SELECT brand_name, count(*) AS n, sum(seconds) AS s, percentile_approx(seconds, 0.5, 10000) AS m
+  SELECT brand_name, count(seconds) AS n, sum(seconds) AS s, percentile_approx(seconds, 0.5, 10000) AS m
   FROM d GROUP BY brand_name
-  UNION ALL
-  SELECT '{total_label}', count(*), sum(seconds), percentile_approx(seconds, 0.5, 10000) FROM d
 )
 SELECT brand_name, n AS converted_leads,
   CASE WHEN n > 0 THEN CAST((2 * s + 36 * n) div (72 * n) AS DOUBLE) / 100 END AS avg_hours_lead_to_inscricao,
@@ -127,7 +147,7 @@ def publish_report_views(spark: SparkSession, etl_db: str, delivery_db: str,
     views = {
         "paid_channel_trend": paid_channel_trend_sql(etl_db, min_sessions=min_sessions),
         "channel_leaderboard": channel_leaderboard_sql(etl_db),
-        "lead_to_conversion": lead_to_conversion_sql(etl_db),
+        "lead_to_conversion": lead_to_conversion_sql(etl_db, salt_buckets=salt_buckets_for(spark)),
     }
     for name, query in views.items():
         publish_view(spark, f"{delivery_db}.{name}", query)
