@@ -292,9 +292,10 @@ def _sources(spark: SparkSession, root: str) -> refresh.Sources:
     )
 
 
-def _workspace(spark: SparkSession, root: str) -> Workspace:
+def _workspace(spark: SparkSession, root: str, with_history: bool = True) -> Workspace:
     ws = new_workspace(configure(spark))
-    refresh.start_from_history(spark, ws, read_input(spark, root, "etl_web_events"))
+    if with_history:
+        refresh.start_from_history(spark, ws, read_input(spark, root, "etl_web_events"))
     refresh.ensure_tables(spark, ws)
     return ws
 
@@ -324,14 +325,14 @@ def crm_raw_load(spark: SparkSession, root: str) -> DataFrame:
 
 def enrolments_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replace the enrolments table's last four dates; return the rows written."""
-    ws = _workspace(spark, root)
+    ws = _workspace(spark, root, with_history=False)
     refresh.refresh_enrolments(spark, ws, read_input(spark, root, "crm_enrolments"), RUN_DATE)
     return _window_rows(spark, ws, "enrolments", RUN_DATE, refresh.CRM_DAYS, ENROLMENT_COLUMNS)
 
 
 def leads_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replace the leads table's last four dates; return the rows written."""
-    ws = _workspace(spark, root)
+    ws = _workspace(spark, root, with_history=False)
     refresh.refresh_leads(spark, ws, read_input(spark, root, "crm_leads"), RUN_DATE)
     return _window_rows(spark, ws, "leads", RUN_DATE, refresh.CRM_DAYS, LEAD_COLUMNS)
 

@@ -84,3 +84,15 @@ def test_rolling_distinct_users_within_tolerance(spark, sf001):
     assert got.keys() == want.keys()
     for k, (u, p) in got.items():
         assert within(u, want[k][0]) and within(p, want[k][1]), (k, u, p, want[k])
+
+
+def test_hashed_and_text_ids_give_the_same_clusters(spark):
+    from funnelcast.plans.identity import clusters_from_links
+
+    links = spark.createDataFrame(
+        [("e:a", "p:1"), ("e:b", "p:1"), ("e:c", None), (None, "p:2"), ("e:d", "p:3"), ("e:d", "p:4")],
+        "src string, dst string")
+    hashed = sorted(tuple(r) for r in clusters_from_links(spark, links, hashed_ids=True).collect())
+    text = sorted(tuple(r) for r in clusters_from_links(spark, links, hashed_ids=False).collect())
+    assert hashed == text == [("e:a", "e:a", 3), ("e:b", "e:a", 3), ("e:c", "e:c", 1), ("e:d", "e:d", 3),
+                              ("p:1", "e:a", 3), ("p:2", "p:2", 1), ("p:3", "e:d", 3), ("p:4", "e:d", 3)]
