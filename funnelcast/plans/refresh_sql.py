@@ -72,3 +72,32 @@ SELECT d.event_date, CAST(COALESCE(s.n, 0) AS BIGINT) AS stored_rows, CAST(COALE
        CAST(COALESCE(s.p, 0) AS BIGINT) AS stored_purchases, CAST(COALESCE(w.p, 0) AS BIGINT) AS new_purchases
 FROM d LEFT JOIN s USING (event_date) LEFT JOIN w USING (event_date)
 """
+
+# Daily-shard events with their shard's date, flattened as the loads flatten them.
+_SHARDED_EVENTS = DAILY_EVENTS.replace(
+    "SELECT\n", "SELECT CAST(strptime(substr(shard, 8, 8), '%Y%m%d') AS DATE) AS shard_day,\n", 1)
+
+# After daily runs from 2025-01-01 to 2025-03-10, a web date d holds the rows of the last run covering
+# it, run date r = least(d + 4, 2025-03-10): shards r - 4 .. r with event_date d. CRM dates hold all
+# their cleaned rows. The events history starts within the covered range, so none of it survives.
+_BACKFILLED_EVENTS = f"""
+SELECT * EXCLUDE (shard_day) FROM ({_SHARDED_EVENTS})
+WHERE event_date BETWEEN DATE '2024-12-28' AND DATE '2025-03-10'
+  AND shard_day BETWEEN least(event_date + 4, DATE '2025-03-10') - 4 AND least(event_date + 4, DATE '2025-03-10')
+"""
+
+HISTORY_BACKFILL = f"""
+SELECT 'enrolments' AS table_name, inscricao_dt AS stored_date, CAST(count(*) AS BIGINT) AS rows
+FROM ({ENROLMENTS}) WHERE inscricao_dt BETWEEN DATE '2024-12-29' AND DATE '2025-03-10' GROUP BY inscricao_dt
+UNION ALL
+SELECT 'leads', dt_lead_dt, CAST(count(*) AS BIGINT)
+FROM ({LEADS}) WHERE dt_lead_dt BETWEEN DATE '2024-12-29' AND DATE '2025-03-10' GROUP BY dt_lead_dt
+UNION ALL
+SELECT 'web_events', event_date, CAST(count(*) AS BIGINT) FROM ({_BACKFILLED_EVENTS}) GROUP BY event_date
+UNION ALL
+SELECT 'purchases', event_date, CAST(count(*) AS BIGINT) FROM ({_BACKFILLED_EVENTS})
+WHERE event_name = 'purchase' AND transaction_id IS NOT NULL GROUP BY event_date
+UNION ALL
+SELECT 'channel_daily', event_dt, CAST(count(*) AS BIGINT) FROM ({_funnel(["channel"], "=", _BACKFILLED_EVENTS)})
+GROUP BY event_dt
+"""
