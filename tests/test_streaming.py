@@ -91,3 +91,11 @@ def test_empty_first_batch_is_harmless(spark, sf001):
     writer(events, 1)
     expected = web.channel_daily(events, null_safe=True)
     assert as_rows(streams.read_funnel_output(spark, os.path.join(scratch, "out"))) == as_rows(expected)
+
+
+def test_registered_funnel_stream_matches_sql(spark, sf001):
+    from funnelcast.plans import web_sql
+    from funnelcast.streaming import jobs as stream_jobs
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(stream_jobs.channel_daily_stream(spark, sf001), sf001, web_sql.CHANNEL_DAILY_NULL_SAFE)
