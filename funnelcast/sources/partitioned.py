@@ -53,6 +53,13 @@ def adopt_history(spark: SparkSession, df: DataFrame, table: str, date_col: str)
     return True
 
 
+def overwrites_dynamically(spark: SparkSession, table: str) -> bool:
+    """Whether INSERT OVERWRITE on ``table`` replaces only the partitions it writes."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(
+        F.col("col_name") == "Storage Properties").collect()
+    return any("partitionOverwriteMode=dynamic" in (r.data_type or "") for r in details)
+
+
 def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -73,6 +80,9 @@ def replace_date_window(spark: SparkSession, df: DataFrame, table: str, date_col
     observed = guarded.observe(observation, F.count(F.lit(1)).alias("rows"),
                                F.collect_set(d).alias("dates"))
     if table_exists(spark, table):
+        if not overwrites_dynamically(spark, table):
+            raise ValueError(f"{table} was not created for window replacement (dynamic partition overwrite); "
+                             "an overwrite would replace every date")
         ordered = observed.select(*spark.table(table).columns)
         ordered.write.insertInto(table, overwrite=True)
     else:

@@ -60,3 +60,30 @@ def test_failed_write_changes_nothing_and_outside_rows_are_rejected(spark):
     with pytest.raises(Exception, match="outside the window"):
         replace_date_window(spark, frame(spark, [(7, D(2025, 3, 1))]), table, "d", start, end)
     assert stored(spark, table) == [("2025-03-06", 2), ("2025-03-09", 3)]
+
+
+def test_malformed_event_date_fails_refresh_and_leaves_table(spark):
+    from funnelcast.plans import refresh
+
+    ws = new_workspace(spark, "refreshtest")
+    refresh.ensure_tables(spark, ws)
+    good = raw_events(spark, [event(D(2025, 3, 9), "page_view", "u1"), event(D(2025, 3, 10), "page_view", "u2")])
+    refresh.refresh_web_events(spark, ws, good, D(2025, 3, 10))
+    before = sorted(tuple(r) for r in spark.table(ws.table("web_events")).drop("_ingestion_ts").collect())
+    bad = raw_events(spark, [event(D(2025, 3, 9), "page_view", "u3"),
+                             event(D(2025, 3, 10), "page_view", "u4", date_text="2025-13-45")])
+    with pytest.raises(Exception, match="malformed event_date"):
+        refresh.refresh_web_events(spark, ws, bad, D(2025, 3, 10))
+    after = sorted(tuple(r) for r in spark.table(ws.table("web_events")).drop("_ingestion_ts").collect())
+    assert after == before and len(before) == 2
+    late_bad = raw_events(spark, [event(D(2025, 3, 1), "page_view", "u5", date_text="junk")])
+    refresh.refresh_web_events(spark, ws, late_bad.union(good), D(2025, 3, 10))
+
+
+def test_refuses_a_table_that_would_be_overwritten_whole(spark):
+    ws = new_workspace(spark, "refreshtest")
+    table = ws.table("plain")
+    frame(spark, [(1, D(2025, 3, 1))]).write.partitionBy("d").saveAsTable(table)
+    with pytest.raises(ValueError, match="dynamic partition overwrite"):
+        replace_date_window(spark, frame(spark, [(2, D(2025, 3, 9))]), table, "d", D(2025, 3, 6), D(2025, 3, 10))
+    assert stored(spark, table) == [("2025-03-01", 1)]
