@@ -74,9 +74,9 @@ def earliest_match(conversions: DataFrame, touches: DataFrame, conv_time: str =
             F.when(blank, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))))
         joined = conv.join(firsts, ["kind", "key", "salt"], "left")
     else:
-        joined = conv.where(~blank).join(firsts.where(~blank), ["kind", "key"], "left")
-        missing = conv.where(blank).withColumn("first", F.lit(None).cast("timestamp"))
-        joined = joined.unionByName(missing, allowMissingColumns=True)
+        # A NULL key never matches, so blank rows stay in one left join unmatched.
+        conv = conv.withColumn("key", F.when(~blank, F.col("key")))
+        joined = conv.join(firsts.where(~blank), ["kind", "key"], "left")
     usable = F.when(F.col("first") <= F.col(conv_time), F.col("first"))
     return joined.groupBy(*unit_keys).agg(F.min(usable).alias("first_contact_ts"))
 
