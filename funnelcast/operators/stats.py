@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from funnelcast.workspace import checkpoint_dir
+
 # Rank error of the quantile sketch: 1 / accuracy of the group size (0.01%).
 SKETCH_ACCURACY = 10000
 
@@ -83,3 +85,28 @@ def with_total_group(df: DataFrame, by: str, label: str, value: str) -> DataFram
     schema = doubled.schema
     placeholder = df.sparkSession.createDataFrame([(label, None)], schema)
     return doubled.unionByName(placeholder)
+
+
+def latency_stats(df: DataFrame, value: str, by: str, total_label: str, median: str = "approx") -> DataFrame:
+    """Per group and for all rows under ``total_label``: n, the sum and the median of ``value``.
+
+    ``value`` holds whole seconds. ``median="approx"`` is an observed value from
+    a mergeable sketch; ``"exact"`` is the value at rank ceil(n/2), found through
+    bounded histograms over a checkpointed value-count table. The total row is
+    present even on empty input. Returns ``by, n, sum, median``.
+    """
+    rows = with_total_group(df, by, total_label, value)
+    if median == "approx":
+        return rows.groupBy(by).agg(
+            F.count(value).alias("n"), F.sum(value).alias("sum"),
+            F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median"))
+    if median != "exact":
+        raise ValueError(f"median must be 'approx' or 'exact', not {median!r}")
+    # One row per (group, distinct value), read three times below: written once
+    # to the shared checkpoint folder rather than recomputed.
+    checkpoint_dir(df.sparkSession)
+    counts = value_counts(rows, value, [by]).checkpoint()
+    stats = counts.groupBy(by).agg(F.sum("_c").cast("long").alias("n"),
+                                   F.sum(F.col(value) * F.col("_c")).alias("sum"))
+    medians = exact_lower_quantile(counts, value, [by], 0.5, "median").withColumnRenamed(by, "_group")
+    return stats.join(medians, F.col(by).eqNullSafe(F.col("_group")), "left").drop("_group")

@@ -16,9 +16,8 @@ from funnelcast.functions.numeric import hours_hundredths_half_up, safe_ratio
 from funnelcast.functions.temporal import as_date, days_before, hours_between, seconds_between
 from funnelcast.operators.filters import trailing_window
 from funnelcast.operators.identity import earliest_match, identity_pairs
-from funnelcast.workspace import checkpoint_dir
-from funnelcast.operators.stats import (SKETCH_ACCURACY, exact_lower_quantile,
-                                        half_up_hundredths_of_hour, value_counts, with_total_group)
+from funnelcast.operators.stats import (SKETCH_ACCURACY, half_up_hundredths_of_hour, latency_stats,
+                                        with_total_group)
 
 TOTAL_LABEL = "Others"
 
@@ -89,24 +88,9 @@ def lead_to_conversion(enrolments: DataFrame, leads: DataFrame, run_date, days:
     comes out of the same aggregation as the brand rows.
     """
     seconds = _seconds_to_enrol(enrolments, leads, run_date, days, touch_days, match_blank)
-    rows = with_total_group(seconds, "brand_name", total_label, "seconds")
-    if median == "approx":
-        stats = rows.groupBy("brand_name").agg(
-            F.count("seconds").alias("converted_leads"), F.sum("seconds").alias("_sum"),
-            F.percentile_approx("seconds", 0.5, SKETCH_ACCURACY).alias("_median"))
-    elif median == "exact":
-        # One row per (brand, distinct seconds value), read three times below:
-        # written once to the shared checkpoint folder rather than recomputed.
-        checkpoint_dir(enrolments.sparkSession)
-        counts = value_counts(rows, "seconds", ["brand_name"]).checkpoint()
-        stats = counts.groupBy("brand_name").agg(
-            F.sum("_c").cast("long").alias("converted_leads"),
-            F.sum(F.col("seconds") * F.col("_c")).alias("_sum"))
-        medians = exact_lower_quantile(counts, "seconds", ["brand_name"], 0.5, "_median")
-        medians = medians.withColumnRenamed("brand_name", "_brand")
-        stats = stats.join(medians, F.col("brand_name").eqNullSafe(F.col("_brand")), "left").drop("_brand")
-    else:
-        raise ValueError(f"median must be 'approx' or 'exact', not {median!r}")
+    stats = latency_stats(seconds, "seconds", "brand_name", total_label, median).select(
+        "brand_name", F.col("n").alias("converted_leads"), F.col("sum").alias("_sum"),
+        F.col("median").alias("_median"))
     return stats.select(
         "brand_name", "converted_leads",
         hours_hundredths_half_up(F.col("_sum"), F.col("converted_leads")).alias("avg_hours_lead_to_inscricao"),
