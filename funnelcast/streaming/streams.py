@@ -7,6 +7,13 @@ across stops and restarts. The daily funnel keeps exact distinct counts with
 ``foreachBatch``: each micro-batch stores its pre-aggregated members under its
 own batch id (so a replayed batch overwrites itself instead of adding twice),
 then recomputes and replaces only the dates the batch touched.
+
+Why not a streaming aggregation: Spark's streaming aggregates do not support
+distinct counts, and a deduplicate-then-count chain of stateful operators runs
+only in append mode, which emits a date once, after its watermark passes, and
+drops rows later than the watermark. The funnel must update a date's counts as
+late rows arrive, days after the date, and drop none, so its state is kept as
+files partitioned by date and batch.
 """
 
 from __future__ import annotations
