@@ -23,7 +23,7 @@ from funnelcast.operators.funnel import is_purchase
 from funnelcast.plans import crm, web
 from funnelcast.plans.views import publish_report_views
 from funnelcast.sources.landing import land_snapshot, load_raw
-from funnelcast.sources.partitioned import (WindowWrite, adopt_history, create_partitioned_table,
+from funnelcast.sources.partitioned import (WindowWrite, adopt_history, create_empty_partitioned_table,
                                             read_window, replace_date_window, table_exists)
 from funnelcast.workspace import Workspace
 
@@ -55,7 +55,7 @@ def ensure_tables(spark: SparkSession, ws: Workspace) -> None:
     for name, (schema, date_col) in STORED_TABLES.items():
         table = ws.table(name)
         if not table_exists(spark, table):
-            create_partitioned_table(spark.createDataFrame([], schema), table, date_col)
+            create_empty_partitioned_table(spark, table, schema, date_col)
 
 
 def start_from_history(spark: SparkSession, ws: Workspace, history: DataFrame) -> bool:

@@ -42,6 +42,14 @@ def create_partitioned_table(df: DataFrame, table: str, date_col: str) -> None:
      .partitionBy(date_col).saveAsTable(table))
 
 
+def create_empty_partitioned_table(spark: SparkSession, table: str, schema, date_col: str) -> None:
+    """Declare an empty managed Parquet table partitioned by ``date_col`` (DDL only, no job)."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    options = ", ".join(f"'{k}' '{v}'" for k, v in DYNAMIC_OVERWRITE.items())
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+              f"PARTITIONED BY (`{date_col}`) OPTIONS ({options})")
+
+
 def adopt_history(spark: SparkSession, df: DataFrame, table: str, date_col: str) -> bool:
     """Start a stored table from existing history if it does not exist yet.
 
