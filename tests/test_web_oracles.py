@@ -55,3 +55,7 @@ def test_paid_channel_trend_on_larger_sample(spark):
     rates = [r.conv_rate_users for r in trend.collect()]
     known = [r for r in rates if r is not None]
     assert known == sorted(known, reverse=True) and rates[:len(known)] == known
+
+
+def test_rolling_rates_over_seven_days(spark, sf001):
+    assert_same_rows(jobs.rolling_channel_rates(spark, sf001, days=7), sf001, web_sql.ROLLING_CHANNEL_RATES_7D)
