@@ -19,29 +19,38 @@ CURRENT_DATE = "current_date()"
 
 def paid_channel_trend_sql(etl_db: str, since: str = "2025-01-01", pattern: str = PAID_CHANNEL_PATTERN,
                            min_sessions: int = 200, days: int = 30) -> str:
-    """Busy paid channel-days since ``since`` with rolling rates, from events and purchases."""
+    """Busy paid channel-days since ``since`` with rolling rates, from events and purchases.
+
+    Same plan shape as :func:`funnelcast.operators.funnel.funnel_counts`: session
+    and purchase rows become member records, counted per (date, channel, kind,
+    member) and then per (date, channel), with no join. NULL channels never pass
+    the paid-channel filter, so merging them is harmless here.
+    """
     return f"""
-WITH s AS (
+WITH members AS (
   SELECT event_date AS event_dt, concat(source, '/', medium) AS channel,
-         count(*) AS sessions, count(DISTINCT user_pseudo_id) AS users
+         inline(array(named_struct('kind', 's', 'member', user_pseudo_id)))
   FROM {etl_db}.web_events
   WHERE event_name = 'session_start' AND event_date >= DATE'{since}'
-  GROUP BY 1, 2
-),
-p AS (
+  UNION ALL
   SELECT event_date AS event_dt, concat(source, '/', medium) AS channel,
-         count(DISTINCT user_pseudo_id) AS purchasers, count(DISTINCT transaction_id) AS orders
+         inline(array(named_struct('kind', 'p', 'member', user_pseudo_id),
+                      named_struct('kind', 'o', 'member', transaction_id)))
   FROM {etl_db}.purchases
   WHERE event_name = 'purchase' AND transaction_id IS NOT NULL AND event_date >= DATE'{since}'
-  GROUP BY 1, 2
 ),
-j AS (
-  SELECT coalesce(s.event_dt, p.event_dt) AS event_dt, coalesce(s.channel, p.channel) AS channel,
-         coalesce(s.sessions, 0) AS sessions, coalesce(s.users, 0) AS users,
-         coalesce(p.purchasers, 0) AS purchasers, coalesce(p.orders, 0) AS orders
-  FROM s FULL OUTER JOIN p ON s.event_dt = p.event_dt AND s.channel = p.channel
+per_member AS (
+  SELECT event_dt, channel, kind, member, count(*) AS n FROM members GROUP BY event_dt, channel, kind, member
+),
+daily AS (
+  SELECT event_dt, channel,
+         CAST(coalesce(sum(CASE WHEN kind = 's' THEN n END), 0) AS BIGINT) AS sessions,
+         count_if(kind = 's' AND member IS NOT NULL) AS users,
+         count_if(kind = 'p' AND member IS NOT NULL) AS purchasers,
+         count_if(kind = 'o') AS orders
+  FROM per_member GROUP BY event_dt, channel
 ),
-k AS (SELECT * FROM j WHERE lower(channel) RLIKE R'{pattern}' AND sessions > {min_sessions})
+kept AS (SELECT * FROM daily WHERE lower(channel) RLIKE R'{pattern}' AND sessions > {min_sessions})
 SELECT event_dt, channel, sessions, users, purchasers, orders,
   try_divide(CAST(purchasers AS DOUBLE), CAST(nullif(users, 0) AS DOUBLE)) AS conv_rate_users,
   try_divide(CAST(orders AS DOUBLE), CAST(nullif(sessions, 0) AS DOUBLE)) AS conv_rate_sessions,
@@ -49,7 +58,7 @@ SELECT event_dt, channel, sessions, users, purchasers, orders,
     AS conv_rate_users_30d,
   try_divide(CAST(sum(orders) OVER w AS DOUBLE), CAST(nullif(sum(sessions) OVER w, 0) AS DOUBLE))
     AS conv_rate_sessions_30d
-FROM k
+FROM kept
 WINDOW w AS (PARTITION BY channel ORDER BY unix_date(event_dt) RANGE BETWEEN {days - 1} PRECEDING AND CURRENT ROW)
 ORDER BY conv_rate_users DESC NULLS LAST
 """
