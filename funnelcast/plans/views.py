@@ -146,7 +146,15 @@ FROM stats
 
 
 def publish_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create or replace a named view (idempotent)."""
+    """Create or replace a named view (idempotent).
+
+    A view whose stored text already is ``query`` is left as it is, which saves
+    re-analysing it on every daily run.
+    """
+    if spark.catalog.tableExists(name):
+        current = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+        if query.strip() in current:
+            return
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
