@@ -138,6 +138,11 @@ def lead_match_rate_by_brand(spark: SparkSession, root: str) -> DataFrame:
     return leadtime.lead_match_rate_by_brand(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
 
 
+def touches_before_enrolment(spark: SparkSession, root: str) -> DataFrame:
+    """Earlier matching lead touches per recent enrolment: count, first and last."""
+    return leadtime.touches_before_enrolment(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
+
+
 def lead_to_conversion(spark: SparkSession, root: str) -> DataFrame:
     """Count, mean and approximate median hours from first touch to enrolment."""
     return leadtime.lead_to_conversion(_enrolments(spark, root), _leads(spark, root), RUN_DATE)

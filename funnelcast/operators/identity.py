@@ -81,14 +81,14 @@ def earliest_match(conversions: DataFrame, touches: DataFrame, conv_time: str =
     return joined.groupBy(*unit_keys).agg(F.min(usable).alias("first_contact_ts"))
 
 
-def identity_pairs(conversions: DataFrame, touches: DataFrame) -> DataFrame:
+def identity_pairs(conversions: DataFrame, touches: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Every (conversion row, earlier touch row) pair sharing a non-blank hash.
 
     One equi-join on (kind, key) with blank keys removed first. A pair equal on
     both keys meets twice, once per kind; only its e-mail meeting is kept and
     labelled 'both'. Repeated rows on either side give repeated pairs.
     """
-    c = conversions.select("business_key", "inscricao_ts",
+    c = conversions.select("business_key", "inscricao_ts", *carry,
                            F.col("email_hash").alias("c_email"), F.col("phone_hash").alias("c_phone"),
                            F.inline(_keyed(F.col("email_hash"), F.col("phone_hash"))))
     t = touches.select("lead_sk", "dt_lead",
@@ -102,7 +102,8 @@ def identity_pairs(conversions: DataFrame, touches: DataFrame) -> DataFrame:
              .where((F.col("dt_lead") <= F.col("inscricao_ts")) & (by_email | ~same_email)))
     matched_on = (F.when(by_email & same_phone, F.lit("both")).when(by_email, F.lit("email"))
                   .otherwise(F.lit("phone")))
-    return pairs.select("business_key", "inscricao_ts", "lead_sk", "dt_lead", matched_on.alias("matched_on"))
+    return pairs.select("business_key", "inscricao_ts", "lead_sk", "dt_lead", matched_on.alias("matched_on"),
+                        *carry)
 
 
 def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,

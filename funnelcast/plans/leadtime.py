@@ -70,6 +70,22 @@ def identity_matches(enrolments: DataFrame, leads: DataFrame, run_date, days: in
     return identity_pairs(recent, touches)
 
 
+def touches_before_enrolment(enrolments: DataFrame, leads: DataFrame, run_date, days: int = 90,
+                             touch_days: int = 365) -> DataFrame:
+    """Per recent enrolment with earlier matching touches: how many, the first and the last.
+
+    Matches share a non-blank e-mail or phone hash; touches counts distinct
+    touch instants, so repeated rows of one touch count once.
+    """
+    recent, touches = windowed_inputs(enrolments, leads, run_date, days, touch_days)
+    pairs = identity_pairs(recent, touches, carry=("brand_name",))
+    return pairs.groupBy("business_key", "brand_name", "inscricao_ts").agg(
+        F.count_distinct("dt_lead").alias("touches"),
+        F.min("dt_lead").alias("first_touch_ts"),
+        F.max("dt_lead").alias("last_touch_ts"),
+    )
+
+
 def _seconds_to_enrol(enrolments, leads, run_date, days, touch_days, match_blank) -> DataFrame:
     units = enrolment_units(enrolments, leads, run_date, days, touch_days, match_blank)
     return units.where(F.col("first_contact_ts").isNotNull()).select(

@@ -27,6 +27,7 @@ CASES = {
     "lead_to_conversion_strict": leadtime_sql.LEAD_TO_CONVERSION_STRICT,
     "lead_to_conversion_exact_median": leadtime_sql.LEAD_TO_CONVERSION_EXACT_MEDIAN,
     "lead_time_quantiles": leadtime_sql.LEAD_TIME_QUANTILES,
+    "touches_before_enrolment": leadtime_sql.TOUCHES_BEFORE_ENROLMENT,
 }
 
 
