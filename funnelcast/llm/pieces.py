@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ from funnelcast.llm.chunks import ChunkCache, tokenizer_file
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"  # how the model writes a space
+ROWS = 250  # documents encoded or decoded at once
 CHUNK = re.compile(" +[^ ]*|^[^ ]+")
 
 
@@ -104,7 +106,6 @@ class PieceEncoder:
         if any(SPACE in p.piece.lstrip(SPACE) for p in proto.pieces):
             raise ValueError("a piece of this model crosses a word boundary, so chunks can't be encoded alone")
         self.normalise = Normaliser(proto.normalizer_spec)
-        self.decoder = sentencepiece.SentencePieceProcessor(model_file=model_file)
         # The text is normalised before the library sees it.
         spec = proto.normalizer_spec
         spec.name, spec.precompiled_charsmap = "identity", b""
@@ -115,7 +116,7 @@ class PieceEncoder:
                                 for p in proto.pieces], np.int32)
         if not self.model.is_byte(self.model.piece_to_id("<0x00>")):
             raise ValueError("this model has no byte pieces, so the width of an unknown piece isn't known")
-        self.cache = ChunkCache(self._encode_chunks)
+        self.cache = ChunkCache(self._encode_chunks, limit=400_000)
 
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         return [np.array(ids, "<i4").tobytes() for ids in self.model.encode(chunks, num_threads=1)]
@@ -162,8 +163,8 @@ def encode_pieces(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_file)
         for whole in batches:
-            for at in range(0, whole.num_rows, 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
                 done = encoder.encode([t or "" for t in batch["text"].to_pylist()])
                 arrays = [pa.ListArray.from_arrays(
                     np.cumsum([0, *(len(x[k]) for x in done)]).astype(np.int32),
@@ -179,11 +180,15 @@ def decode_pieces(encoded: DataFrame, model_file: str | None = None) -> DataFram
     schema = ", ".join(f"`{n}` {t}" for n, t in encoded.dtypes if n != "text") + ", text string"
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _encoder(model_file).decoder
-        for batch in batches:
-            texts = [model.decode(ids) if ids else "" for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             [*batch.schema.names, "text"])
+        model = sentencepiece.SentencePieceProcessor(model_file=model_file)
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS):
+                batch = whole.slice(at, ROWS)
+                ids = batch["ids"].flatten().to_numpy()
+                ends = np.cumsum(pc.list_value_length(batch["ids"]).fill_null(0).to_numpy())
+                texts = [model.decode(own.tolist()) if len(own) else "" for own in np.split(ids, ends[:-1])]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
+                                                 [*batch.schema.names, "text"])
 
     return encoded.drop("text").mapInArrow(decode, schema)
 
