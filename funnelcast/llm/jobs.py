@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.llm.dart_minhash import near_duplicates
 from funnelcast.llm.packing import packed_documents
 from funnelcast.llm.pieces import piece_digests
 from funnelcast.llm.repetition import repetition_report
@@ -32,3 +33,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents shuffled into 40 shards of equal row counts."""
     return shuffled_shards(_table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates of every document, and which one of each group stays."""
+    return near_duplicates(_table(spark, folder, "documents"))
