@@ -113,9 +113,10 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     Alternating large-star and small-star rounds (Kiveris et al., "Connected
     Components in MapReduce and Beyond", SoCC 2014): each round is a few
     aggregations and joins keyed by vertex, and converges in a logarithmic
-    number of rounds. High-degree vertices are handled by partial aggregation
-    (their minimum is one row) and adaptive skew-join splitting; nothing holds a
-    component in one task. Lineage is cut every round with a checkpoint in the
+    number of rounds. The minimum of a high-degree vertex is one row, aggregated
+    before the shuffle. These minima are checkpointed before they are joined back
+    to the edges: both sides of the join are then shuffled for it alone, so that
+    adaptive execution can split the edges of one vertex over many tasks. Lineage is cut every round with a checkpoint in the
     session's shared checkpoint folder. ``vertices`` has ``id``; ``edges`` has
     ``src`` and ``dst``. Returns ``id, component``.
     """
@@ -134,12 +135,13 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     for _ in range(max_rounds):
         # Large star: every node links its larger neighbours to its smallest neighbour-or-self.
         both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m"))
+        low = both.groupBy("u").agg(F.least(F.col("u"), F.min("v")).alias("m")).checkpoint()
         large = both.where(F.col("v") > F.col("u")).join(low, "u").select(
             F.col("v").alias("a"), F.col("m").alias("b"))
         e1 = normalise(large, "a", "b")
         # Small star: every node links itself and its smaller neighbours to the smallest of them.
-        low2 = e1.groupBy("v").agg(F.min("u").alias("m"))
+        e1 = e1.checkpoint()
+        low2 = e1.groupBy("v").agg(F.min("u").alias("m")).checkpoint()
         small = e1.join(low2, "v").select(F.col("u").alias("a"), F.col("m").alias("b")).unionByName(
             low2.select(F.col("v").alias("a"), F.col("m").alias("b")))
         e2, n2 = counted_checkpoint(normalise(small, "a", "b"))
