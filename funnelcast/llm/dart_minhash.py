@@ -29,8 +29,9 @@ from funnelcast.workspace import checkpoint_dir
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# A pair at 0.8 meets in one of 24 bands of 5 coordinates with probability 0.9999.
-BANDS, ROWS = 24, 5
+# A pair at 0.8 meets in one of 44 bands of 8 coordinates with probability 0.9997, one that
+# shares a common passage and has 0.3 with 0.003.
+BANDS, ROWS = 44, 8
 BATCH_WORDS = 500_000
 # Chance of at most 0, 1, 2, ... darts on a unit of area, at one dart per unit on average.
 DART_COUNTS = np.cumsum([np.exp(-1) / f for f in np.cumprod([1, *range(1, 12)], dtype=float)])
@@ -184,8 +185,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     checkpoint_dir(spark)
     signed = band_keys(docs).checkpoint()
     texts = signed.where(F.col("doc_id").isNotNull() & (F.size("bands") > 0)).groupBy("text_key").agg(
-        F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
-    banded = texts.select("id", F.explode("bands").alias("band")).checkpoint()
+        F.min("doc_id").alias("id"), F.first("bands").alias("bands")).checkpoint()
+    banded = texts.select("id", F.explode("bands").alias("band"))
     groups = banded.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
     near = banded.join(groups.select("band", "a").checkpoint(), "band").checkpoint()
 

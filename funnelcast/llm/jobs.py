@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from funnelcast.llm.dart_minhash import near_duplicates
 from funnelcast.llm.packing import packed_documents
 from funnelcast.llm.pieces import piece_digests
+from funnelcast.llm.repeats import repeat_report
 from funnelcast.llm.repetition import repetition_report
 from funnelcast.llm.sharding import shuffled_shards
 
@@ -38,3 +39,8 @@ def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, and which one of each group stays."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages that occurred earlier."""
+    return repeat_report(_table(spark, folder, "documents"))
