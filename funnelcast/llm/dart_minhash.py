@@ -33,6 +33,9 @@ SIMILARITY = 0.8
 # shares a common passage and has 0.3 with 0.003.
 BANDS, ROWS = 44, 8
 BATCH_WORDS = 500_000
+# Bands with more documents are compared in blocks instead of pair by pair.
+MAX_PAIRED = 50
+BLOCK = 1000
 # Chance of at most 0, 1, 2, ... darts on a unit of area, at one dart per unit on average.
 DART_COUNTS = np.cumsum([np.exp(-1) / f for f in np.cumprod([1, *range(1, 12)], dtype=float)])
 
@@ -172,6 +175,46 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame, similarity: float = SIMILAR
     return both.where(shared >= similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _linked(frame: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """One link for every two components of a block that hold similar documents."""
+    sizes = frame["shingles"].str.len().to_numpy()
+    owner = np.repeat(np.arange(len(frame)), sizes)
+    _, code, count = np.unique(np.concatenate(frame["shingles"].tolist()), return_inverse=True, return_counts=True)
+    common = count[code] > 1  # a shingle of one document is shared with nobody
+    owner, (_, code) = owner[common], np.unique(code[common], return_inverse=True)
+    shared = np.zeros((len(frame), len(frame)), np.float32)
+    order = np.argsort(code)
+    owner, code = owner[order], code[order]
+    for low in range(0, int(code.max(initial=-1)) + 1, 2048):  # counted by slices of shingles, which bounds memory
+        part = slice(*np.searchsorted(code, [low, low + 2048]))
+        has = np.zeros((len(frame), 2048), np.float32)
+        has[owner[part], code[part] - low] = 1
+        shared += has @ has.T
+    component = frame["component"].to_numpy()
+    a, b = np.nonzero((shared * (1 + similarity) >= similarity * (sizes[:, None] + sizes) - 1e-3)
+                      & (component[:, None] < component))
+    ids = frame["id"].to_numpy()
+    return pd.DataFrame({"a": ids[a], "b": ids[b], "ca": component[a], "cb": component[b]}).drop_duplicates(
+        ["ca", "cb"])[["a", "b"]]
+
+
+def similar_in_blocks(docs: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
+    """Links between components inside large bands; ``members`` has band, id, component and the band's size n.
+
+    A band is cut into blocks of some BLOCK documents and every two blocks meet
+    in a task, where shared shingles are counted by matrix products. Only links
+    leave the task, at most one for two components.
+    """
+    sets = shingle_sets(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"))
+    sets = sets.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id").checkpoint()
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    met = members.withColumn("own", F.pmod(F.xxhash64("id"), blocks)).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), blocks - 1))).select(
+        "band", "id", "component", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    return met.join(sets, "id").groupBy("band", "low", "high").applyInPandas(
+        lambda frame: _linked(frame, similarity), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """doc_id, group_id (smallest id linked to it over any number of links) and kept, per document.
 
@@ -194,14 +237,18 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     links = similar_pairs(docs, stars, similarity).checkpoint()
     classes = connected_components(spark, near.select("id"), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     classed = near.select("id", "band").join(classes.checkpoint(), "id").checkpoint()
-    mixed = classed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low != high").select("band").checkpoint()
+    mixed = classed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where(
+        "low != high").select("band", "n").checkpoint()
     rest = classed.join(mixed, "band").checkpoint()
-    across = rest.select("band", F.col("id").alias("a"), F.col("component").alias("ca")).join(
-        rest.select("band", F.col("id").alias("b"), F.col("component").alias("cb")), "band").where(
+    few = rest.where(F.col("n") <= MAX_PAIRED)
+    across = few.select("band", F.col("id").alias("a"), F.col("component").alias("ca")).join(
+        few.select("band", F.col("id").alias("b"), F.col("component").alias("cb")), "band").where(
         "a < b and ca != cb").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti").checkpoint()
-    if not across.isEmpty():
-        links = links.unionByName(similar_pairs(docs, across, similarity)).checkpoint()
+    more = similar_pairs(docs, across, similarity).unionByName(
+        similar_in_blocks(docs, rest.where(F.col("n") > MAX_PAIRED), similarity)).checkpoint()
+    if not more.isEmpty():
+        links = links.unionByName(more)
         classes = connected_components(spark, near.select("id"),
                                        links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     grouped = texts.select("text_key", "id").join(classes, "id", "left").select(

@@ -174,7 +174,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         return pd.DataFrame(rows, columns=["doc_id", "begin", "end"], dtype="int64")
 
     small = read.where(F.col("kinds") <= MAX_STRETCHES)
-    tasks = max(1, small.count() // 20_000)
+    tasks = max(1, small.count() // 5_000)
     sorted_ = small.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("part")).applyInPandas(
         lambda key, frame: resolve(frame), "doc_id long, begin long, end long")
 
