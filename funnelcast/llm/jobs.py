@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.llm.cap_filters import similar_vectors
 from funnelcast.llm.dart_minhash import near_duplicates
 from funnelcast.llm.packing import packed_documents
 from funnelcast.llm.pieces import piece_digests
@@ -44,3 +45,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages that occurred earlier."""
     return repeat_report(_table(spark, folder, "documents"))
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and groups of near-equal embeddings within each label."""
+    return similar_vectors(_table(spark, folder, "embeddings"))

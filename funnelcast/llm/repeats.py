@@ -95,15 +95,17 @@ def _corpus_stretches(docs: DataFrame) -> DataFrame:
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """doc_id and the text compressed, which halves what a join by document moves."""
+    """The rows with the text compressed, which halves what a join by document moves."""
+    kept = [n for n in docs.columns if n != "text"]
+    schema = ", ".join([*(f"`{n}` {t}" for n, t in docs.select(*kept).dtypes), "packed binary"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             blobs = [press.compress((t or "").encode()) for t in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(blobs, pa.binary())], ["doc_id", "packed"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(blobs, pa.binary())], [*kept, "packed"])
 
-    return docs.select("doc_id", "text").mapInArrow(pack, "doc_id long, packed binary")
+    return docs.mapInArrow(pack, schema)
 
 
 def repeated_windows(texts: list[bytes], bucket: np.ndarray, order: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
@@ -158,7 +160,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
                                                  ["doc_id", "start", "anchor", "kinds", "text"])
 
-    read = _packed(docs).join(wanted, "doc_id").mapInArrow(
+    read = _packed(docs.select("doc_id", "text")).join(wanted, "doc_id").mapInArrow(
         cut, "doc_id long, start long, anchor long, kinds long, text binary").checkpoint()
 
     def resolve(frame: pd.DataFrame) -> pd.DataFrame:
@@ -190,45 +192,46 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, text_bytes (what is left), n_bytes, n_removed and n_spans per document.
+    """doc_id, others, text_bytes (what is left), n_bytes, n_removed and n_spans per document.
 
     Removes every byte of a 100-byte string that also starts earlier: in a
     document with a smaller id, or further ahead in the same one. Matches are
     judged on the input and never cross documents. NULL texts count as empty.
-    Rows with a repeated id are ordered as the input gives them; rows with a
-    NULL id come first.
+    Ids are taken as unique; a row with a NULL id is left as it is. ``others`` is
+    a struct of all further columns, whatever their names.
     """
-    spark = docs.sparkSession
-    checkpoint_dir(spark)
-    docs = docs.select("doc_id", "text")
-    spans = repeated_spans(docs.where(F.col("doc_id").isNotNull())).groupBy("doc_id").agg(
+    checkpoint_dir(docs.sparkSession)
+    others = [F.col(f"`{n}`") for n in docs.columns if n not in ("doc_id", "text")] or [F.lit(0).alias("none")]
+    docs = docs.select("doc_id", "text", F.struct(*others).alias("others"))
+    spans = repeated_spans(docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")).groupBy("doc_id").agg(
         F.collect_set(F.struct("begin", "end")).alias("spans"))
 
     def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdDecompressor()
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
-                rows = []
-                for row in whole.slice(at, 200).to_pylist():
-                    text = press.decompress(row["packed"])
+                batch, rows = whole.slice(at, 200), []
+                for packed, spans in zip(batch["packed"].to_pylist(), batch["spans"].to_pylist()):
+                    text = press.decompress(packed)
                     left, end, count = [], 0, 0
-                    for span in sorted(row["spans"] or [], key=lambda s: s["begin"]):
-                        if span["begin"] > end or not count:
-                            left.append(text[end:span["begin"]])
+                    for begin, stop in sorted((s["begin"], s["end"]) for s in spans or []):
+                        if begin > end or not count:
+                            left.append(text[end:begin])
                             count += 1
-                        end = max(end, span["end"])
+                        end = max(end, stop)
                     left = b"".join([*left, text[end:]])
-                    rows.append((row["doc_id"], left, len(text), len(text) - len(left), count))
+                    rows.append((left, len(text), len(text) - len(left), count))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), kinds)],
-                    ["doc_id", "text_bytes", "n_bytes", "n_removed", "n_spans"])
+                    [batch["doc_id"], batch["others"], *(pa.array(x, t) for x, t in zip(zip(*rows), kinds))],
+                    ["doc_id", "others", "text_bytes", "n_bytes", "n_removed", "n_spans"])
 
-    kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-    return _packed(docs).join(spans, "doc_id", "left").mapInArrow(
-        drop, "doc_id long, text_bytes binary, n_bytes long, n_removed long, n_spans long")
+    kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    packed = _packed(docs).join(spans, "doc_id", "left")
+    return packed.mapInArrow(drop, f"doc_id long, others {dict(packed.dtypes)['others']}, text_bytes binary, "
+                                   "n_bytes long, n_removed long, n_spans long")
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:
     """Sizes of what was removed from each document, and a digest of what is left."""
-    return remove_repeats(docs).select(
+    return remove_repeats(docs.select("doc_id", "text")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text_bytes", 256).alias("kept_sha256"))
