@@ -90,35 +90,39 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray,
     return signature.reshape(n_sets, k)
 
 
-def shingle_hashes(texts: list[str], length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingle hashes of all texts, and the text that each belongs to.
+def ordered_shingles(split: list[list[bytes]], length: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
+    """Shingle hashes of texts given as words, in order of place, and the text that each belongs to.
 
-    Words end at ASCII white space. A text of fewer words is one shingle; one
-    without words has none.
+    A text of fewer words is one shingle; one without words has none.
     """
-    split = [t.encode().split() for t in texts]
     counts = np.array([len(w) for w in split], np.int64)
     if not counts.sum():
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     flat = pa.array([w for own in split for w in own], pa.binary()).dictionary_encode()
-    known = pd.util.hash_array(np.array([w.decode() for w in flat.dictionary.to_pylist()], object), categorize=False)
+    known = pd.util.hash_array(np.array([w.decode(errors="replace") for w in flat.dictionary.to_pylist()], object),
+                               categorize=False)
     words = known[flat.indices.to_numpy()]
     text_of, place = _expand(np.where(counts, np.maximum(counts - length + 1, 1), 0))
     start = (np.cumsum(counts) - counts)[text_of] + place
     end = np.cumsum(counts)[text_of]
+    hashes = np.zeros(len(start), np.uint64)
     with np.errstate(over="ignore"):
-        hashes = np.zeros(len(start), np.uint64)
         for i in range(length):
             at = start + i
             hashes = mix(hashes + np.where(at < end, words[np.minimum(at, len(words) - 1)], np.uint64(i)))
-        # Sorting by text and part of the hash brings repeats together.
-        key = (text_of.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20))
-    order = np.argsort(key)
-    order = order[np.r_[True, np.diff(key[order]) != 0]]
-    return hashes[order], text_of[order]
+    return hashes, text_of
 
 
-def _text_batches(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingle hashes of all texts, and the text that each belongs to. Words end at ASCII white space."""
+    hashes, text_of = ordered_shingles([t.encode().split() for t in texts])
+    # Sorting by text and part of the hash brings repeats together.
+    order = np.argsort((text_of.astype(np.uint64) << np.uint64(44)) | (hashes >> np.uint64(20)))
+    new = (np.diff(text_of[order], prepend=-1) != 0) | np.r_[True, np.diff(hashes[order] >> np.uint64(20)) != 0][:len(order)]
+    return hashes[order[new]], text_of[order[new]]
+
+
+def text_batches(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Slices of a batch with about BATCH_WORDS words each."""
     texts, start, size = [t or "" for t in batch["text"].to_pylist()], 0, 0
     for i, text in enumerate(texts, 1):
@@ -133,7 +137,7 @@ def band_keys(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFram
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, texts in _text_batches(whole):
+            for batch, texts in text_batches(whole):
                 elements, owner = shingle_hashes(texts)
                 found = dart_signatures(elements, np.ones(len(elements)), owner, len(texts), bands * rows)
                 keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(texts), bands))
@@ -155,7 +159,7 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, texts in _text_batches(whole):
+            for batch, texts in text_batches(whole):
                 elements, owner = shingle_hashes(texts)
                 ends = np.cumsum(np.r_[0, np.bincount(owner, minlength=len(texts))]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.llm.cap_filters import similar_vectors
 from funnelcast.llm.dart_minhash import near_duplicates
+from funnelcast.llm.licenses import license_notices
 from funnelcast.llm.packing import packed_documents
 from funnelcast.llm.pieces import piece_digests
 from funnelcast.llm.repeats import repeat_report
@@ -50,3 +51,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of near-equal embeddings within each label."""
     return similar_vectors(_table(spark, folder, "embeddings"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices found in the documents."""
+    return license_notices(_table(spark, folder, "documents"))
