@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from funnelcast.llm.attention_lm import score_texts
 from funnelcast.llm.cap_filters import similar_vectors
 from funnelcast.llm.dart_minhash import near_duplicates
 from funnelcast.llm.licenses import license_notices
@@ -56,3 +57,8 @@ def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices found in the documents."""
     return license_notices(_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of every document under an attention model trained on the corpus."""
+    return score_texts(_table(spark, folder, "documents"))
