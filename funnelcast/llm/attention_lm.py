@@ -140,19 +140,24 @@ class AttentionModel:
         """The natural log-probability of each text's ids and its end."""
         ids, text, target = self._stream(texts)
         step = WINDOW - CONTEXT
-        total = -(-len(ids) // step) * step
-        pad = lambda a, fill: np.r_[np.full(CONTEXT, fill), a, np.full(total - len(a), fill)]
-        read, owner = pad(ids, self.end), pad(text, -1)
+        # Every text begins with a window, so its score doesn't depend on its neighbours.
+        sizes = np.bincount(text)
+        room = -(-sizes // step) * step
+        place = np.arange(len(ids)) + (np.cumsum(room - sizes) - (room - sizes))[text]
+        total = int(room.sum())
+        read, owner = np.full(total + CONTEXT, self.end), np.full(total + CONTEXT, -1)
+        after = np.zeros(total, np.int64)
+        read[place + CONTEXT], owner[place + CONTEXT], after[place] = ids, text, target
+        after = after.reshape(-1, step)
         found = np.empty(total, np.float32)
         windows = np.arange(0, total, step)[:, None] + np.arange(WINDOW)
-        after = np.r_[target, np.zeros(total - len(ids), np.int64)].reshape(-1, step)
         for at in range(0, len(windows), 64):  # small batches stay in the cache
             own = windows[at:at + 64]
             out, all_classes = self._forward(read[own], owner[own], CONTEXT)[:2]
             goal = after[at:at + 64]
             share = np.take_along_axis(out, self.classes[goal][..., None], -1)[..., 0] / all_classes
             found[at * step:(at + len(own)) * step] = (np.log(share) + self.within[goal]).ravel()
-        return np.bincount(text, found[:len(ids)], len(texts))
+        return np.bincount(text, found[place], len(texts))
 
 
 def _lower(text: Column) -> Column:
