@@ -18,7 +18,7 @@ class ChunkCache(dict):
     worker's memory and changes no result.
     """
 
-    def __init__(self, encode_all: Callable[[list[str]], list], limit: int = 800_000):
+    def __init__(self, encode_all: Callable[[list[str]], list], limit: int = 200_000):
         super().__init__()
         self.encode_all, self.limit = encode_all, limit
 

@@ -32,7 +32,7 @@ SIMILARITY = 0.8
 # A pair at 0.8 meets in one of 44 bands of 8 coordinates with probability 0.9997, one that
 # shares a common passage and has 0.3 with 0.003.
 BANDS, ROWS = 44, 8
-BATCH_WORDS = 500_000
+BATCH_WORDS = 300_000
 # Bands with more documents are compared in blocks instead of pair by pair.
 MAX_PAIRED = 50
 BLOCK = 1000

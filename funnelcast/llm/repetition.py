@@ -4,7 +4,7 @@ Two suffixes of a document that share their first words show a repeated
 passage. In suffix order such suffixes stand side by side, and the longest
 common prefix of neighbours gives the deepest repeat that each word starts. The
 union of these repeats is the covered part of the text; the longest one is the
-longest repeat. Documents are handled in batches of about a million words, each
+longest repeat. Documents are handled in batches of some hundred thousand words, each
 batch with one array; suffixes never match across documents.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 WHITE = " \t\n\r\x0b\x0c"  # what ends a word; other Unicode spaces belong to words
 SYMBOLS = "#*$%&|<>"
-BATCH_WORDS = 1_000_000
+BATCH_WORDS = 300_000
 
 MIN_WORDS = 50
 MAX_REPEAT_WORDS_PCT = 50
