@@ -249,12 +249,8 @@ def attribution_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- Channel reports -----------------------------------------------------------
 
-def paid_channel_trend(spark: SparkSession, root: str, min_sessions: int = 20) -> DataFrame:
-    """Busy paid channel-days since 2025-01-01 with 30-day rolling rates.
-
-    The production threshold is 200 sessions per channel-day; samples smaller
-    than full scale use 20.
-    """
+def paid_channel_trend(spark: SparkSession, root: str, min_sessions: int = 200) -> DataFrame:
+    """Paid channel-days of over ``min_sessions`` sessions since 2025-01-01 with 30-day rolling rates."""
     return reports.paid_channel_trend(channel_daily_full(spark, root), min_sessions=min_sessions)
 
 

@@ -76,14 +76,16 @@ def with_total_group(df: DataFrame, by: str, label: str, value: str) -> DataFram
     """Each row twice, once under its group and once under ``label``, plus one
     placeholder row (``value`` NULL) under ``label``.
 
-    Aggregating the result by ``by`` gives the per-group rows and the all-rows
-    total in one aggregation over one computation of ``df``; the placeholder
+    Aggregating the result by ``by`` and ``_total`` gives the per-group rows and the
+    all-rows total in one aggregation over one computation of ``df``; a group that
+    happens to be called ``label`` keeps its own row. The placeholder
     keeps the total row present on empty input. Aggregates must skip NULL
     values (count the value column, not rows).
     """
-    doubled = df.select(F.explode(F.array(F.col(by), F.lit(label))).alias(by), value)
-    schema = doubled.schema
-    placeholder = df.sparkSession.createDataFrame([(label, None)], schema)
+    doubled = df.select(F.inline(F.array(
+        F.struct(F.col(by).alias(by), F.lit(False).alias("_total")),
+        F.struct(F.lit(label).alias(by), F.lit(True).alias("_total")))), value)
+    placeholder = df.sparkSession.createDataFrame([(label, True, None)], doubled.schema)
     return doubled.unionByName(placeholder)
 
 
@@ -97,16 +99,18 @@ def latency_stats(df: DataFrame, value: str, by: str, total_label: str, median:
     """
     rows = with_total_group(df, by, total_label, value)
     if median == "approx":
-        return rows.groupBy(by).agg(
+        return rows.groupBy(by, "_total").agg(
             F.count(value).alias("n"), F.sum(value).alias("sum"),
-            F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median"))
+            F.percentile_approx(value, 0.5, SKETCH_ACCURACY).alias("median")).drop("_total")
     if median != "exact":
         raise ValueError(f"median must be 'approx' or 'exact', not {median!r}")
     # One row per (group, distinct value), read three times below: written once
     # to the shared checkpoint folder rather than recomputed.
     checkpoint_dir(df.sparkSession)
-    counts = value_counts(rows, value, [by]).checkpoint()
-    stats = counts.groupBy(by).agg(F.sum("_c").cast("long").alias("n"),
+    counts = value_counts(rows, value, [by, "_total"]).checkpoint()
+    stats = counts.groupBy(by, "_total").agg(F.sum("_c").cast("long").alias("n"),
                                    F.sum(F.col(value) * F.col("_c")).alias("sum"))
-    medians = exact_lower_quantile(counts, value, [by], 0.5, "median").withColumnRenamed(by, "_group")
-    return stats.join(medians, F.col(by).eqNullSafe(F.col("_group")), "left").drop("_group")
+    medians = exact_lower_quantile(counts, value, [by, "_total"], 0.5, "median").withColumnsRenamed(
+        {by: "_group", "_total": "_group_total"})
+    same = F.col(by).eqNullSafe(F.col("_group")) & (F.col("_total") == F.col("_group_total"))
+    return stats.join(medians, same, "left").drop("_group", "_total", "_group_total")

@@ -122,7 +122,7 @@ def lead_time_quantiles(enrolments: DataFrame, leads: DataFrame, run_date, days:
     """Approximate deciles and quartiles of lead-to-enrolment hours, per brand and overall."""
     seconds = _seconds_to_enrol(enrolments, leads, run_date, days, touch_days, True)
     rows = with_total_group(seconds, "brand_name", total_label, "seconds")
-    stats = rows.groupBy("brand_name").agg(
+    stats = rows.groupBy("brand_name", "_total").agg(
         F.count("seconds").alias("n"),
         F.percentile_approx("seconds", list(QUANTILES.values()), SKETCH_ACCURACY).alias("_q"))
     return stats.select("brand_name", "n", *[

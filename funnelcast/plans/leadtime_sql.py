@@ -1,34 +1,36 @@
 """Independent check SQL (DuckDB) stating what the lead-to-enrolment reports return.
 
-Matches are found with the literal disjunctive join (e-mail hash OR phone hash)
-over every pair, independently of the Spark plans' per-key minimum rewrite.
+Single matches come from the disjunctive condition (e-mail hash OR phone hash).
 Run date 2025-03-10: enrolments from 2024-12-10, touches from 2023-12-11.
 """
 
 from funnelcast.plans.crm_sql import ENROLMENTS, LEADS, trim
 
 _WINDOWS = f"""
-cap AS (
+enrolled AS (
   SELECT business_key, COALESCE(NULLIF({trim('brand_name')}, ''), 'Unknown') AS brand_name,
          inscricao_ts, email_hash, phone_hash
   FROM ({ENROLMENTS}) WHERE inscricao_dt BETWEEN DATE '2024-12-10' AND DATE '2025-03-10'
 ),
-lead AS (
+touched AS (
   SELECT * FROM ({LEADS}) WHERE dt_lead_dt BETWEEN DATE '2023-12-11' AND DATE '2025-03-10'
 )"""
 
 
 def _first_contact(blank_matches: bool) -> str:
-    on = ("l.email_hash = c.email_hash OR l.phone_hash = c.phone_hash" if blank_matches else
-          "(l.email_hash = c.email_hash AND c.email_hash <> sha256('')) OR "
-          "(l.phone_hash = c.phone_hash AND c.phone_hash <> sha256(''))")
+    """Earliest usable touch per enrolment: one look-up per contact hash in a table of first touches."""
+    known = "" if blank_matches else "AND key NOT IN ('e' || sha256(''), 'p' || sha256(''))"
     return f"""
 WITH {_WINDOWS},
-units AS (SELECT DISTINCT business_key, brand_name, inscricao_ts FROM cap),
+units AS (SELECT DISTINCT business_key, brand_name, inscricao_ts FROM enrolled),
+first_by_key AS (
+  SELECT key, min(dt_lead) AS touched_at
+  FROM (SELECT dt_lead, unnest(['e' || email_hash, 'p' || phone_hash]) AS key FROM touched) GROUP BY key
+),
 fc AS (
-  SELECT c.business_key, c.brand_name, c.inscricao_ts, min(l.dt_lead) AS first_contact_ts
-  FROM cap c JOIN lead l ON ({on}) AND l.dt_lead <= c.inscricao_ts
-  GROUP BY ALL
+  SELECT business_key, brand_name, inscricao_ts, min(touched_at) AS first_contact_ts
+  FROM (SELECT *, unnest(['e' || email_hash, 'p' || phone_hash]) AS key FROM enrolled) JOIN first_by_key USING (key)
+  WHERE touched_at <= inscricao_ts {known} GROUP BY ALL
 )"""
 
 
@@ -58,7 +60,7 @@ SELECT c.business_key, c.inscricao_ts, l.lead_sk, l.dt_lead,
                  AND l.phone_hash = c.phone_hash AND c.phone_hash <> sha256('') THEN 'both'
             WHEN l.email_hash = c.email_hash AND c.email_hash <> sha256('') THEN 'email'
             ELSE 'phone' END AS matched_on
-FROM cap c JOIN lead l
+FROM enrolled c JOIN touched l
   ON ((l.email_hash = c.email_hash AND c.email_hash <> sha256(''))
       OR (l.phone_hash = c.phone_hash AND c.phone_hash <> sha256('')))
  AND l.dt_lead <= c.inscricao_ts
@@ -109,7 +111,7 @@ TOUCHES_BEFORE_ENROLMENT = f"""
 WITH {_WINDOWS}
 SELECT c.business_key, c.brand_name, c.inscricao_ts, CAST(count(DISTINCT l.dt_lead) AS BIGINT) AS touches,
        min(l.dt_lead) AS first_touch_ts, max(l.dt_lead) AS last_touch_ts
-FROM cap c JOIN lead l
+FROM enrolled c JOIN touched l
   ON ((l.email_hash = c.email_hash AND c.email_hash <> sha256(''))
       OR (l.phone_hash = c.phone_hash AND c.phone_hash <> sha256('')))
  AND l.dt_lead <= c.inscricao_ts

@@ -141,7 +141,7 @@ def daily_refresh(spark: SparkSession, ws: Workspace, sources: Sources, run_date
     one run time. Running it again for the same date leaves the same tables.
     """
     run_date = as_date(run_date) if run_date is not None else dt.datetime.now(dt.timezone.utc).date()
-    at = at if at is not None else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    at = at if at is not None else dt.datetime.now(dt.timezone.utc)
     ensure_tables(spark, ws)
     if parallel:
         with ThreadPoolExecutor(max_workers=2) as pool:

@@ -19,7 +19,7 @@ NEW_PURCHASES = f"""
 SELECT * FROM ({NEW_WEB_EVENTS}) WHERE event_name = 'purchase' AND transaction_id IS NOT NULL
 """
 
-NEW_CHANNEL_DAILY = _funnel(["channel"], "=", NEW_WEB_EVENTS)
+NEW_CHANNEL_DAILY = _funnel(["channel"], False, NEW_WEB_EVENTS)
 
 NEW_ENROLMENTS = f"SELECT * FROM ({ENROLMENTS}) WHERE inscricao_dt BETWEEN DATE '2025-03-07' AND DATE '2025-03-10'"
 NEW_LEADS = f"SELECT * FROM ({LEADS}) WHERE dt_lead_dt BETWEEN DATE '2025-03-07' AND DATE '2025-03-10'"
@@ -98,6 +98,6 @@ UNION ALL
 SELECT 'purchases', event_date, CAST(count(*) AS BIGINT) FROM ({_BACKFILLED_EVENTS})
 WHERE event_name = 'purchase' AND transaction_id IS NOT NULL GROUP BY event_date
 UNION ALL
-SELECT 'channel_daily', event_dt, CAST(count(*) AS BIGINT) FROM ({_funnel(["channel"], "=", _BACKFILLED_EVENTS)})
+SELECT 'channel_daily', event_dt, CAST(count(*) AS BIGINT) FROM ({_funnel(["channel"], False, _BACKFILLED_EVENTS)})
 GROUP BY event_dt
 """

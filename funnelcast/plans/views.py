@@ -128,15 +128,16 @@ fc AS (
   GROUP BY c.business_key, c.brand_name, c.inscricao_ts
 ),
 d AS (
-  SELECT g AS brand_name, seconds
+  SELECT g.name AS brand_name, g.total, seconds
   FROM (SELECT brand_name, timestampdiff(SECOND, first_contact_ts, inscricao_ts) AS seconds
         FROM fc WHERE first_contact_ts IS NOT NULL)
-  LATERAL VIEW explode(array(brand_name, '{total_label}')) t AS g
-  UNION ALL SELECT '{total_label}', CAST(NULL AS BIGINT)
+  LATERAL VIEW explode(array(struct(brand_name AS name, false AS total),
+                             struct('{total_label}' AS name, true AS total))) t AS g
+  UNION ALL SELECT '{total_label}', true, CAST(NULL AS BIGINT)
 ),
 stats AS (
   SELECT brand_name, count(seconds) AS n, sum(seconds) AS s, percentile_approx(seconds, 0.5, 10000) AS m
-  FROM d GROUP BY brand_name
+  FROM d GROUP BY brand_name, total
 )
 SELECT brand_name, n AS converted_leads,
   CASE WHEN n > 0 THEN CAST((2 * s + 36 * n) div (72 * n) AS DOUBLE) / 100 END AS avg_hours_lead_to_inscricao,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +22,23 @@ def land_snapshot(df: DataFrame, path: str, compression: str = "snappy") -> int:
 
 
 def load_raw(spark: SparkSession, path: str, table: str) -> int:
-    """Replace the raw-layer table with the landed rows (a snapshot: never appended)."""
+    """Replace the raw-layer table with the landed rows (a snapshot: never appended).
+
+    The rows go to a folder of their own, and the table is pointed there once they
+    are complete. A run that is stopped leaves the table as it was, and a rerun
+    uses another folder. Folders of earlier loads stay until someone removes them.
+    """
     observation = Observation(f"raw_{table}")
     landed = spark.read.parquet(path).observe(observation, F.count(F.lit(1)).alias("rows"))
-    landed.write.format("parquet").mode("overwrite").saveAsTable(table)
+    database = spark.sql(f"DESCRIBE DATABASE {table.rpartition('.')[0] or 'default'}").where(
+        "info_name = 'Location'").first()["info_value"]
+    folder = f"{database.rstrip('/')}/{table.rpartition('.')[2]}-{uuid.uuid4().hex}"
+    landed.write.parquet(folder)
+    columns = ", ".join(f"`{name}` {kind}" for name, kind in landed.dtypes)
+    if spark.catalog.tableExists(table) and spark.table(table).dtypes == landed.dtypes:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet LOCATION '{folder}'")
     return int(observation.get["rows"])

@@ -152,3 +152,12 @@ def test_rolling_sum_and_conform(spark):
     assert got == [1, 3, 4]
     out = conform(daily, ["channel", "n"], renames={"users": "n"}, casts={"n": "string"})
     assert out.columns == ["channel", "n"] and dict(out.dtypes)["n"] == "string"
+
+
+def test_brand_named_like_the_total_keeps_its_row(spark):
+    from funnelcast.operators.stats import latency_stats
+
+    df = spark.createDataFrame([("Others", 10), ("Beta", 30)], "brand string, seconds long")
+    for median in ("approx", "exact"):
+        rows = sorted((r["brand"], r["n"], r["sum"]) for r in latency_stats(df, "seconds", "brand", "Others", median).collect())
+        assert rows == [("Beta", 1, 30), ("Others", 1, 10), ("Others", 2, 40)]

@@ -1,5 +1,7 @@
 """Web-event reports against independent DuckDB SQL on the 0.01 sample."""
 
+import inspect
+
 import pytest
 
 from funnelcast import jobs
@@ -25,10 +27,17 @@ CASES = {
     "channel_weekly_funnel": web_sql.CHANNEL_WEEKLY_FUNNEL,
 }
 
+# The samples hold no channel-day above the default threshold.
+OPTIONS = {"paid_channel_trend": {"min_sessions": 20}}
+
+
+def test_default_threshold():
+    assert inspect.signature(jobs.paid_channel_trend).parameters["min_sessions"].default == 200
+
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_sql(spark, sf001, name):
-    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, CASES[name])
+    assert_same_rows(getattr(jobs, name)(spark, sf001, **OPTIONS.get(name, {})), sf001, CASES[name])
 
 
 @pytest.mark.parametrize("name,sql", [("channel_leaderboard", web_sql.CHANNEL_LEADERBOARD),
@@ -49,7 +58,7 @@ def test_flatten_matches_sql(spark, sf001):
 def test_paid_channel_trend_on_larger_sample(spark):
     from tests.conftest import data_root
     root = data_root("sf0.1")
-    trend = jobs.paid_channel_trend(spark, root)
+    trend = jobs.paid_channel_trend(spark, root, min_sessions=20)
     assert trend.count() > 0
     assert_same_rows(trend, root, web_sql.PAID_CHANNEL_TREND)
     rates = [r.conv_rate_users for r in trend.collect()]
