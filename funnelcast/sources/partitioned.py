@@ -2,21 +2,23 @@
 
 A refresh replaces every date of a window ``[start, end]`` with new rows. It is
 idempotent (a rerun leaves the same table), older dates are untouched, and a
-window date that gets no new rows ends up empty. Order of operations makes a
-failure safe: the new rows are written first, in one job whose commit replaces
-exactly the dates it wrote (dynamic partition overwrite, declared on the table
-itself so no session setting is changed); only then are window dates without
-new rows dropped. A failure before the commit changes nothing; a failure after
-it leaves stale dates, never emptied ones, and a rerun finishes the work.
+window date that gets no new rows ends up empty. The new rows are written to a
+folder of their own first; then each date is pointed there, one after the other,
+and only at the end are window dates without new rows dropped. A reader finds
+either the old or the new rows of a date, never none. A run that is stopped
+leaves some dates old, and a rerun, which uses another folder, finishes the work.
+Folders of replaced dates stay until someone removes them.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Table storage option that makes INSERT OVERWRITE replace only the partitions it writes.
 DYNAMIC_OVERWRITE = {"partitionOverwriteMode": "dynamic"}
@@ -68,6 +70,12 @@ def overwrites_dynamically(spark: SparkSession, table: str) -> bool:
     return any("partitionOverwriteMode=dynamic" in (r.data_type or "") for r in details)
 
 
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder the catalog names for ``table``."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/")
+
+
 def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -89,14 +97,20 @@ def replace_date_window(spark: SparkSession, df: DataFrame, table: str, date_col
                                F.collect_set(d).alias("dates"))
     if table_exists(spark, table):
         if not overwrites_dynamically(spark, table):
-            raise ValueError(f"{table} was not created for window replacement (dynamic partition overwrite); "
-                             "an overwrite would replace every date")
-        ordered = observed.select(*spark.table(table).columns)
-        ordered.write.insertInto(table, overwrite=True)
+            raise ValueError(f"{table} was not created for window replacement (dynamic partition overwrite)")
+        observed = observed.select(*spark.table(table).columns)
     else:
-        create_partitioned_table(observed, table, date_col)
+        fields = [f for f in df.schema.fields if f.name != date_col] + [df.schema[date_col]]
+        create_empty_partitioned_table(spark, table, StructType(fields), date_col)
+    folder = f"{table_location(spark, table)}-{uuid.uuid4().hex}"
+    observed.write.partitionBy(date_col).parquet(folder)
     metrics = observation.get
     written = set(metrics["dates"])
+    for day in sorted(written):
+        partition, place = f"PARTITION ({date_col} = '{day.isoformat()}')", f"'{folder}/{date_col}={day.isoformat()}'"
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {place}")
+        spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {place}")
+    spark.catalog.refreshTable(table)
     dropped = [day for day in _dates(start, end) if day not in written]
     for day in dropped:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({date_col} = '{day.isoformat()}')")

@@ -87,3 +87,22 @@ def test_refuses_a_table_that_would_be_overwritten_whole(spark):
     with pytest.raises(ValueError, match="dynamic partition overwrite"):
         replace_date_window(spark, frame(spark, [(2, D(2025, 3, 9))]), table, "d", D(2025, 3, 6), D(2025, 3, 10))
     assert stored(spark, table) == [("2025-03-01", 1)]
+
+
+def test_replaced_dates_always_have_rows(spark):
+    """Until a date is switched its old files are still there, and a leftover folder doesn't disturb a rerun."""
+    import datetime as dt
+    import os
+    import uuid
+
+    from funnelcast.sources.partitioned import replace_date_window, table_location
+
+    table, day = f"w_{uuid.uuid4().hex[:8]}", dt.date(2025, 1, 2)
+    rows = lambda n: spark.createDataFrame([(n, day)], "n int, d date")
+    replace_date_window(spark, rows(1), table, "d", day, day)
+    old = spark.table(table).inputFiles()
+    os.makedirs(table_location(spark, table).removeprefix("file:") + "-stopped/_temporary")
+    replace_date_window(spark, rows(2), table, "d", day, day)
+    assert [r["n"] for r in spark.table(table).collect()] == [2]
+    assert all(os.path.exists(f.removeprefix("file://")) for f in old)
+    spark.sql(f"DROP TABLE {table}")
