@@ -9,9 +9,8 @@ suffixes are sorted only where a repeat is possible:
 2. Stretches that are equal as a whole are exact repeats of the earliest one.
 3. The different stretches of one anchor, each read once, get an enhanced suffix
    array. Its common-prefix intervals of at least 100 bytes are the repeats with
-   all their occurrences; an interval whose members all have the same byte before
-   them is part of a longer repeat, which has the same occurrences one byte
-   earlier. All occurrences but the earliest are removed. An anchor with very
+   all their occurrences. All but the earliest are removed; longer repeats come out
+   whole, as the spans of neighbouring windows are united. An anchor with very
    many different stretches is split by window content instead.
 """
 
