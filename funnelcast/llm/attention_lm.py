@@ -221,7 +221,7 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     for r in counts.mapInArrow(count_ids, "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).collect():
         id_counts[r["id"]] = r["n"]
     id_counts[-1] = ends
-    sample = training.select(F.substring("text", 1, 20_000).alias("text"), F.xxhash64("doc_id").alias("deal")).orderBy(
+    sample = training.select("text", F.xxhash64("doc_id").alias("deal")).orderBy(
         "deal").limit(SAMPLE_DOCS).collect()
     model = AttentionModel(id_counts)
     if sample:
