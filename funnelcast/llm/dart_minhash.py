@@ -240,7 +240,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     stars = near.where("id != a").select("a", F.col("id").alias("b")).distinct().checkpoint()
     links = similar_pairs(docs, stars, similarity).checkpoint()
     classes = connected_components(spark, near.select("id"), links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    classed = near.select("id", "band").join(classes.checkpoint(), "id").checkpoint()
+    classes = classes.checkpoint()
+    classed = near.select("id", "band").join(classes, "id").checkpoint()
     mixed = classed.groupBy("band").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")).where(
         "low != high").select("band", "n").checkpoint()
@@ -252,9 +253,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     more = similar_pairs(docs, across, similarity).unionByName(
         similar_in_blocks(docs, rest.where(F.col("n") > MAX_PAIRED), similarity)).checkpoint()
     if not more.isEmpty():
-        links = links.unionByName(more)
-        classes = connected_components(spark, near.select("id"),
-                                       links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        # The new links can only unite whole classes, so the search runs over classes, not documents.
+        joined = more
+        for end in ("a", "b"):
+            joined = joined.join(classes.select(F.col("id").alias(end), F.col("component").alias(f"of_{end}")), end)
+        joined = joined.select("of_a", "of_b").distinct().checkpoint()
+        united = connected_components(spark, joined.select(F.explode(F.array("of_a", "of_b")).alias("id")),
+                                      joined.select(F.col("of_a").alias("src"), F.col("of_b").alias("dst")))
+        united = united.select(F.col("id").alias("component"), F.col("component").alias("whole")).checkpoint()
+        classes = classes.join(united, "component", "left").select(
+            "id", F.coalesce("whole", "component").alias("component"))
     grouped = texts.select("text_key", "id").join(classes, "id", "left").select(
         "text_key", F.coalesce("component", "id").alias("group_id")).checkpoint()
     wordy = F.when(F.size("bands") > 0, F.col("text_key"))
