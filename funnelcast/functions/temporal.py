@@ -8,11 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A readable enrolment time: a full YYYY-MM-DD date (year 0001 or later),
-# optionally 'T' or a space and HH:MM:SS with an optional fraction of up to
-# six digits, then optionally 'Z' or a +HH:MM / -HH:MM offset. Nothing around it.
+# optionally 'T' or a space and HH:MM:SS with an optional fraction, then
+# optionally 'Z' or a +HH:MM / -HH:MM offset. Nothing around it.
 _TIMESTAMP_SHAPE = (
     r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 _ISO_DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _COMPACT_DATE_SHAPE = r"\A[0-9]{8}\z"
@@ -22,18 +22,18 @@ def parse_enrolment_time(c: Column) -> Column:
     """Text to a UTC timestamp, or NULL when it cannot be read.
 
     Accepts 'YYYY-MM-DDTHH:MM:SS', the same with a space, a bare date (midnight),
-    fractions to the microsecond, and a 'Z' or +HH:MM suffix (converted to UTC).
+    fractions (cut to the microsecond), and a 'Z' or +HH:MM suffix (converted to UTC).
     Texts without a zone are UTC. Impossible dates such as 02-30, dd/MM/yyyy,
     time only, year only, padded or empty text give NULL.
     """
     shaped = F.when(c.rlike(_TIMESTAMP_SHAPE), c)
     date_part = F.substring(shaped, 1, 10)
-    rest = F.substring(shaped, 12, 100)
+    rest = shaped.substr(F.lit(12), F.length(shaped))
     zone_at = F.greatest(F.instr(rest, "Z"), F.instr(rest, "+"), F.instr(rest, "-"))
     clock = F.when(F.length(rest) == 0, F.lit("00:00:00")).when(
         zone_at > 0, rest.substr(F.lit(1), zone_at - 1)).otherwise(rest)
     zone = F.when(zone_at > 0, rest.substr(zone_at, F.lit(6))).otherwise(F.lit("Z"))
-    text = F.concat(date_part, F.lit(" "), clock, zone)
+    text = F.concat(date_part, F.lit(" "), F.substring(clock, 1, len("HH:MM:SS.ffffff")), zone)
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
 
 

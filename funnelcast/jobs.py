@@ -21,7 +21,7 @@ from funnelcast.sources.inputs import read_input, table_path
 from funnelcast.sources.landing import land_snapshot
 from funnelcast.sources.partitioned import read_window
 from funnelcast.sources.shards import daily_shards, read_events, sharded_scan
-from funnelcast.workspace import Workspace, new_workspace
+from funnelcast.workspace import Workspace, new_workspace, open_workspace
 
 # Default run date of the date-windowed jobs; the plans take any run date.
 RUN_DATE = dt.date(2025, 3, 10)
@@ -118,51 +118,51 @@ def email_domain_quality(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- Identity and lead time ----------------------------------------------------
 
-def identity_matches(spark: SparkSession, root: str) -> DataFrame:
+def identity_matches(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Every recent enrolment and earlier lead touch sharing a non-blank hash."""
-    return leadtime.identity_matches(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
+    return leadtime.identity_matches(_enrolments(spark, root), _leads(spark, root), run_date)
 
 
-def first_touch(spark: SparkSession, root: str) -> DataFrame:
+def first_touch(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Earliest earlier matching lead touch per recent enrolment, with the hours between."""
-    return leadtime.first_touch(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
+    return leadtime.first_touch(_enrolments(spark, root), _leads(spark, root), run_date)
 
 
-def unmatched_enrolments(spark: SparkSession, root: str) -> DataFrame:
+def unmatched_enrolments(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Recent enrolments without any earlier matching lead touch."""
-    return leadtime.unmatched_enrolments(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
+    return leadtime.unmatched_enrolments(_enrolments(spark, root), _leads(spark, root), run_date)
 
 
-def lead_match_rate_by_brand(spark: SparkSession, root: str) -> DataFrame:
+def lead_match_rate_by_brand(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Share of recent enrolments per brand traced to an earlier lead touch."""
-    return leadtime.lead_match_rate_by_brand(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
+    return leadtime.lead_match_rate_by_brand(_enrolments(spark, root), _leads(spark, root), run_date)
 
 
-def touches_before_enrolment(spark: SparkSession, root: str) -> DataFrame:
+def touches_before_enrolment(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Earlier matching lead touches per recent enrolment: count, first and last."""
-    return leadtime.touches_before_enrolment(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
+    return leadtime.touches_before_enrolment(_enrolments(spark, root), _leads(spark, root), run_date)
 
 
-def lead_to_conversion(spark: SparkSession, root: str) -> DataFrame:
+def lead_to_conversion(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Count, mean and approximate median hours from first touch to enrolment."""
-    return leadtime.lead_to_conversion(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
+    return leadtime.lead_to_conversion(_enrolments(spark, root), _leads(spark, root), run_date)
 
 
-def lead_to_conversion_strict(spark: SparkSession, root: str) -> DataFrame:
+def lead_to_conversion_strict(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """As lead_to_conversion, but blank contacts never match."""
-    return leadtime.lead_to_conversion(_enrolments(spark, root), _leads(spark, root), RUN_DATE,
+    return leadtime.lead_to_conversion(_enrolments(spark, root), _leads(spark, root), run_date,
                                        match_blank=False)
 
 
-def lead_to_conversion_exact_median(spark: SparkSession, root: str) -> DataFrame:
+def lead_to_conversion_exact_median(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """As lead_to_conversion, with the exact lower median."""
-    return leadtime.lead_to_conversion(_enrolments(spark, root), _leads(spark, root), RUN_DATE,
+    return leadtime.lead_to_conversion(_enrolments(spark, root), _leads(spark, root), run_date,
                                        median="exact")
 
 
-def lead_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
+def lead_time_quantiles(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Approximate deciles and quartiles of lead-to-enrolment hours."""
-    return leadtime.lead_time_quantiles(_enrolments(spark, root), _leads(spark, root), RUN_DATE)
+    return leadtime.lead_time_quantiles(_enrolments(spark, root), _leads(spark, root), run_date)
 
 
 # ---- Web events -----------------------------------------------------------------
@@ -259,14 +259,14 @@ def rolling_channel_rates(spark: SparkSession, root: str, days: int = 30) -> Dat
     return reports.rolling_channel_rates(channel_daily_full(spark, root), days=days)
 
 
-def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+def channel_leaderboard(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Top 20 channels of the last 31 days, ranked on the percentage text."""
-    return reports.channel_leaderboard(channel_daily_full(spark, root), RUN_DATE)
+    return reports.channel_leaderboard(channel_daily_full(spark, root), run_date)
 
 
-def channel_leaderboard_numeric(spark: SparkSession, root: str) -> DataFrame:
+def channel_leaderboard_numeric(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Top 20 channels of the last 31 days, ranked on the numeric rate."""
-    return reports.channel_leaderboard(channel_daily_full(spark, root), RUN_DATE, order="numeric")
+    return reports.channel_leaderboard(channel_daily_full(spark, root), run_date, order="numeric")
 
 
 def channel_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -293,8 +293,8 @@ def _sources(spark: SparkSession, root: str) -> refresh.Sources:
     )
 
 
-def _workspace(spark: SparkSession, root: str, with_history: bool = True) -> Workspace:
-    ws = new_workspace(configure(spark))
+def _workspace(spark: SparkSession, root: str, with_history: bool = True, name: str | None = None) -> Workspace:
+    ws = open_workspace(configure(spark), name) if name else new_workspace(configure(spark))
     if with_history:
         refresh.start_from_history(spark, ws, read_input(spark, root, "etl_web_events"))
     refresh.ensure_tables(spark, ws)
@@ -324,42 +324,42 @@ def crm_raw_load(spark: SparkSession, root: str) -> DataFrame:
     return spark.table(ws.table("raw_enrolments", "raw"))
 
 
-def enrolments_refresh(spark: SparkSession, root: str) -> DataFrame:
+def enrolments_refresh(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Replace the enrolments table's last four dates; return the rows written."""
     ws = _workspace(spark, root, with_history=False)
-    refresh.refresh_enrolments(spark, ws, read_input(spark, root, "crm_enrolments"), RUN_DATE)
-    return _window_rows(spark, ws, "enrolments", RUN_DATE, refresh.CRM_DAYS, ENROLMENT_COLUMNS)
+    refresh.refresh_enrolments(spark, ws, read_input(spark, root, "crm_enrolments"), run_date)
+    return _window_rows(spark, ws, "enrolments", run_date, refresh.CRM_DAYS, ENROLMENT_COLUMNS)
 
 
-def leads_refresh(spark: SparkSession, root: str) -> DataFrame:
+def leads_refresh(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Replace the leads table's last four dates; return the rows written."""
     ws = _workspace(spark, root, with_history=False)
-    refresh.refresh_leads(spark, ws, read_input(spark, root, "crm_leads"), RUN_DATE)
-    return _window_rows(spark, ws, "leads", RUN_DATE, refresh.CRM_DAYS, LEAD_COLUMNS)
+    refresh.refresh_leads(spark, ws, read_input(spark, root, "crm_leads"), run_date)
+    return _window_rows(spark, ws, "leads", run_date, refresh.CRM_DAYS, LEAD_COLUMNS)
 
 
-def web_events_refresh(spark: SparkSession, root: str) -> DataFrame:
+def web_events_refresh(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Replace the stored events' last five dates from the window's shards."""
     ws = _workspace(spark, root)
-    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), RUN_DATE)
-    return _window_rows(spark, ws, "web_events", RUN_DATE, refresh.WEB_DAYS, WEB_EVENT_COLUMNS)
+    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), run_date)
+    return _window_rows(spark, ws, "web_events", run_date, refresh.WEB_DAYS, WEB_EVENT_COLUMNS)
 
 
-def purchases_refresh(spark: SparkSession, root: str) -> DataFrame:
+def purchases_refresh(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Refresh events, then replace the purchases table's last five dates."""
     ws = _workspace(spark, root)
-    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), RUN_DATE)
-    refresh.refresh_purchases(spark, ws, RUN_DATE)
-    return _window_rows(spark, ws, "purchases", RUN_DATE, refresh.WEB_DAYS, WEB_EVENT_COLUMNS)
+    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), run_date)
+    refresh.refresh_purchases(spark, ws, run_date)
+    return _window_rows(spark, ws, "purchases", run_date, refresh.WEB_DAYS, WEB_EVENT_COLUMNS)
 
 
-def channel_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
+def channel_daily_refresh(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Refresh events and purchases, then replace channel_daily's last five dates."""
     ws = _workspace(spark, root)
-    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), RUN_DATE)
-    refresh.refresh_purchases(spark, ws, RUN_DATE)
-    refresh.refresh_channel_daily(spark, ws, RUN_DATE)
-    return _window_rows(spark, ws, "channel_daily", RUN_DATE, refresh.WEB_DAYS, CHANNEL_DAILY_COLUMNS)
+    refresh.refresh_web_events(spark, ws, _raw_events(spark, root), run_date)
+    refresh.refresh_purchases(spark, ws, run_date)
+    refresh.refresh_channel_daily(spark, ws, run_date)
+    return _window_rows(spark, ws, "channel_daily", run_date, refresh.WEB_DAYS, CHANNEL_DAILY_COLUMNS)
 
 
 def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
@@ -368,10 +368,15 @@ def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
     return views.publish_report_views(spark, ws.etl_db, ws.delivery_db)
 
 
-def daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """One whole daily run for 2025-03-10; rows written per table."""
-    ws = _workspace(spark, root)
-    written = refresh.daily_refresh(spark, ws, _sources(spark, root), RUN_DATE)
+def daily_refresh(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                  workspace: str | None = None) -> DataFrame:
+    """One whole daily run; rows written per table.
+
+    With ``workspace`` the run works on the stored tables of that name, which
+    earlier runs have filled; otherwise on new ones.
+    """
+    ws = _workspace(spark, root, name=workspace)
+    written = refresh.daily_refresh(spark, ws, _sources(spark, root), run_date)
     return spark.createDataFrame(sorted(written.items()), "table_name string, rows_written bigint")
 
 
@@ -383,10 +388,10 @@ def history_backfill(spark: SparkSession, root: str, start_date=dt.date(2025, 1,
     return refresh.stored_dates(spark, ws)
 
 
-def reload_impact(spark: SparkSession, root: str) -> DataFrame:
+def reload_impact(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Per window date: stored flattened events versus what the reload would write."""
     configure(spark)
-    return refresh.reload_impact(read_input(spark, root, "etl_web_events"), _raw_events(spark, root), RUN_DATE)
+    return refresh.reload_impact(read_input(spark, root, "etl_web_events"), _raw_events(spark, root), run_date)
 
 
 def unparseable_enrolments(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,16 @@ from funnelcast.operators.filters import window_bounds
 from funnelcast.sources.shards import daily_shards, shard_date, shard_range
 
 
+def with_event_date(raw: DataFrame) -> DataFrame:
+    """``raw`` with event_date parsed; a malformed text fails the job even if later steps skip its row.
+
+    The filter keeps every row. Spark moves no later filter below one that isn't
+    deterministic, so each row's date is read before rows are dropped.
+    """
+    parsed = raw.withColumn("event_date", parse_event_date(F.col("event_date")))
+    return parsed.where(F.coalesce(F.unix_date("event_date") + F.rand(0) > -1e9, F.lit(True)))
+
+
 def flatten_events(raw: DataFrame, at=None) -> DataFrame:
     """One typed row per nested event, with resolved attribution and purchase fields.
 
@@ -26,11 +36,11 @@ def flatten_events(raw: DataFrame, at=None) -> DataFrame:
     of the first parameter with that key; value is its double slot, else its
     integer slot. The key array is built once per row and searched per key.
     """
-    keyed = raw.select("*", param_keys(F.col("event_params")).alias("_keys"))
+    keyed = with_event_date(raw).select("*", param_keys(F.col("event_params")).alias("_keys"))
     params, keys = F.col("event_params"), F.col("_keys")
     attribution = resolve_attribution(F.col("traffic_source"), params, keys)
     return keyed.select(
-        parse_event_date(F.col("event_date")).alias("event_date"),
+        "event_date",
         from_micros(F.col("event_timestamp")).alias("event_ts"),
         "event_name", "user_pseudo_id", "user_id",
         attribution["source"].alias("source"),

@@ -72,11 +72,25 @@ class Workspace:
         return self
 
 
+def _shared_folder(spark: SparkSession) -> str:
+    return (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir") or warehouse_dir(spark)).rstrip("/")
+
+
+def open_workspace(spark: SparkSession, name: str) -> Workspace:
+    """The workspace called ``name`` under the warehouse, with the tables of earlier runs; created if missing.
+
+    Tables outlive the session only with a persistent metastore. ``name`` must be
+    a plain identifier, as it becomes part of the database names.
+    """
+    if not name.isidentifier():
+        raise ValueError(f"not a plain identifier: {name!r}")
+    return Workspace(root=f"{warehouse_dir(spark)}/{name}", prefix=name).create(spark)
+
+
 def new_workspace(spark: SparkSession, name: str = "funnelcast") -> Workspace:
     """A fresh, empty workspace under the session's shared folder, unique per call."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir") or warehouse_dir(spark)
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S")
     token = uuid.uuid4().hex[:10]
-    root = f"{base.rstrip('/')}/{name}/{stamp}-{token}"
+    root = f"{_shared_folder(spark)}/{name}/{stamp}-{token}"
     return Workspace(root=root, prefix=f"{name}_{token}").create(spark)
