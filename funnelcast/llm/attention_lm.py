@@ -26,20 +26,20 @@ from funnelcast.llm.pieces import MODEL, PieceEncoder
 from funnelcast.workspace import checkpoint_dir
 
 WIDTH, HIDDEN = 32, 64
-WINDOW, CONTEXT = 24, 8
+WINDOW, CONTEXT = 32, 8
 CLASSES, SHARED = 256, 32
 SAMPLE_DOCS = 3000
-STEPS, BATCH = 600, 256
+STEPS, BATCH = 600, 192
+POWER = 8
+TOGETHER = 16  # windows scored at once; small batches stay in the cache
 FREQUENT_WORDS = 50_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _weights(scores: np.ndarray) -> np.ndarray:
-    """(1 + x/256)^256 by eight squarings: close to the exponential, positive, and several times faster."""
-    out = scores * np.float32(1 / 256)
-    out += np.float32(1)
-    np.maximum(out, np.float32(0.7), out=out)
-    for _ in range(8):
+def _weights(base: np.ndarray) -> np.ndarray:
+    """``base`` to the power POWER by repeated squaring."""
+    out = base * base
+    for _ in range(POWER.bit_length() - 2):
         np.multiply(out, out, out=out)
     return out
 
@@ -71,7 +71,8 @@ class AttentionModel:
     def _forward(self, ids: np.ndarray, text: np.ndarray, since: int) -> tuple[np.ndarray, ...]:
         """Class weights of what follows each place from ``since`` on, their sum, and what the gradient needs.
 
-        Scores are turned into probabilities by their share of ``_weights``, which makes them a proper distribution.
+        A class of score x weighs (1 + x/POWER)^POWER, which is never negative, shaped like the exponential and
+        several times faster. Probabilities are shares of the sum, so they are a proper distribution.
         """
         p = self.p
         x = p["embed"][ids]
@@ -86,18 +87,18 @@ class AttentionModel:
         score /= score.sum(-1, keepdims=True)
         seen = score @ value
         hidden = np.maximum(x[:, since:] @ p["own"] + seen @ p["seen"] + p["shift"], 0)
-        out = hidden.reshape(-1, HIDDEN) @ p["out"]
-        out += p["bias"]
-        out = out.reshape(*hidden.shape[:2], CLASSES)
-        out = _weights(out)
-        return out, out @ np.ones(CLASSES, np.float32), x, query, key, value, score, seen, hidden
+        base = hidden.reshape(-1, HIDDEN) @ (p["out"] * np.float32(1 / POWER))
+        base += p["bias"] * np.float32(1 / POWER) + np.float32(1)
+        base = base.reshape(*hidden.shape[:2], CLASSES)
+        out = _weights(base)
+        return out, out @ np.ones(CLASSES, np.float32), base, x, query, key, value, score, seen, hidden
 
     def _gradients(self, ids: np.ndarray, text: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         p, flat = self.p, lambda a: a.reshape(-1, a.shape[-1])
-        out, total, x, query, key, value, score, seen, hidden = self._forward(ids, text, 0)
+        out, total, base, x, query, key, value, score, seen, hidden = self._forward(ids, text, 0)
         d_out = out / total[..., None]
         np.put_along_axis(d_out, target[..., None], np.take_along_axis(d_out, target[..., None], -1) - 1, -1)
-        d_out /= target.size
+        d_out /= target.size * np.where(np.abs(base) < 0.1, np.float32(0.1), base)
         d_hidden = (d_out @ p["out"].T) * (hidden > 0)
         d_seen = d_hidden @ p["seen"].T
         d_score = d_seen @ value.transpose(0, 2, 1)
@@ -151,10 +152,10 @@ class AttentionModel:
         after = after.reshape(-1, step)
         found = np.empty(total, np.float32)
         windows = np.arange(0, total, step)[:, None] + np.arange(WINDOW)
-        for at in range(0, len(windows), 64):  # small batches stay in the cache
-            own = windows[at:at + 64]
+        for at in range(0, len(windows), TOGETHER):
+            own = windows[at:at + TOGETHER]
             out, all_classes = self._forward(read[own], owner[own], CONTEXT)[:2]
-            goal = after[at:at + 64]
+            goal = after[at:at + TOGETHER]
             share = np.take_along_axis(out, self.classes[goal][..., None], -1)[..., 0] / all_classes
             found[at * step:(at + len(own)) * step] = (np.log(share) + self.within[goal]).ravel()
         return np.bincount(text, found[place], len(texts))
