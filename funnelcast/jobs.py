@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.operators.filters import window_bounds
-from funnelcast.plans import crm, identity, leadtime, refresh, reports, views, web
+from funnelcast.plans import crm, identity, leadtime, people, refresh, reports, views, visits, web
 from funnelcast.schemas import CHANNEL_DAILY_COLUMNS, ENROLMENT_COLUMNS, LEAD_COLUMNS, WEB_EVENT_COLUMNS
 from funnelcast.session import configure
 from funnelcast.sources.inputs import read_input, table_path
@@ -388,6 +388,21 @@ def history_backfill(spark: SparkSession, root: str, start_date=dt.date(2025, 1,
     return refresh.stored_dates(spark, ws)
 
 
+def channel_daily_history(spark: SparkSession, root: str, start_date=dt.date(2025, 1, 1),
+                          end_date=RUN_DATE) -> DataFrame:
+    """The stored daily funnel, all dates, after daily runs from start to end date."""
+    ws = _workspace(spark, root)
+    refresh.history_backfill(spark, ws, _sources(spark, root), start_date, end_date)
+    return spark.table(ws.table("channel_daily")).select(*CHANNEL_DAILY_COLUMNS)
+
+
+def channel_leaderboard_history(spark: SparkSession, root: str, start_date=dt.date(2025, 1, 1),
+                                end_date=RUN_DATE) -> DataFrame:
+    """The channel leaderboard as it stood after each daily run from start to end date."""
+    ws = _workspace(spark, root)
+    return refresh.leaderboard_history(spark, ws, _sources(spark, root), start_date, end_date)
+
+
 def reload_impact(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
     """Per window date: stored flattened events versus what the reload would write."""
     configure(spark)
@@ -406,3 +421,32 @@ def unparseable_enrolments(spark: SparkSession, root: str) -> DataFrame:
 def contact_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Group e-mail and phone identities into people across all leads and enrolments."""
     return identity.contact_identity_clusters(spark, _enrolments(spark, root), _leads(spark, root))
+
+
+def lead_cohort_conversion(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first contact: people, and how many of them enrolled afterwards."""
+    enrolments, leads = _enrolments(spark, root), _leads(spark, root)
+    clusters = identity.contact_identity_clusters(spark, enrolments, leads)
+    return people.lead_cohort_conversion(enrolments, leads, clusters)
+
+
+def lead_follow_up_list(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """People with recent lead touches who have not enrolled, with their latest contact details."""
+    leads = _leads(spark, root)
+    clusters = identity.contact_identity_clusters(spark, _enrolments(spark, root), leads)
+    return people.lead_follow_up_list(read_input(spark, root, "crm_enrolments"), leads, clusters, run_date)
+
+
+def enrolment_versions_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each CRM key's latest row across all extracts."""
+    return crm.latest_versions(configure(spark).read.parquet(table_path(root, "crm_enrolment_versions")))
+
+
+def web_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per web session: times, channel, landing page, page views and orders."""
+    return visits.web_sessions(_raw_events(spark, root))
+
+
+def order_channel_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per channel of the buyer's first and last visit before them."""
+    return visits.order_channel_credit(_events(spark, root))

@@ -132,6 +132,13 @@ def duplicate_enrolments(raw: DataFrame) -> DataFrame:
     return per_key.where(F.col("copies") >= 2)
 
 
+def latest_versions(versions: DataFrame, key: str = "businesskey", time: str = "extracted_at") -> DataFrame:
+    """The latest version of each key's row, whole and unchanged; equal copies give one row."""
+    others = [c for c in versions.columns if c not in (key, time)]
+    newest = versions.groupBy(key).agg(F.max(F.struct(time, *others)).alias("_row"))
+    return newest.select(key, "_row.*").select(*versions.columns)
+
+
 def lead_contacts(leads: DataFrame) -> DataFrame:
     """Touches per contact key: count, first and last touch, distinct touch days."""
     return leads.groupBy("lead_sk").agg(

@@ -10,7 +10,8 @@ from funnelcast.operators.identity import connected_components
 from funnelcast.workspace import checkpoint_dir
 
 
-def _vertex(prefix: str, col: str):
+def identity_key(prefix: str, col: str):
+    """The identity a hash column names; NULL for a missing or blank contact."""
     c = F.col(col)
     return F.when(c.isNotNull() & (c != F.lit(BLANK_HASH)), F.concat(F.lit(prefix), c))
 
@@ -28,7 +29,7 @@ def contact_identity_clusters(spark: SparkSession, enrolments: DataFrame, leads:
     cluster_id is then taken per component in one final aggregation.
     """
     rows = enrolments.select("email_hash", "phone_hash").unionByName(leads.select("email_hash", "phone_hash"))
-    pairs = rows.select(_vertex("e:", "email_hash").alias("src"), _vertex("p:", "phone_hash").alias("dst"))
+    pairs = rows.select(identity_key("e:", "email_hash").alias("src"), identity_key("p:", "phone_hash").alias("dst"))
     # Distinct (e-mail, phone) identity pairs, written once to the shared
     # checkpoint folder: both the edges and the vertex list are read from it.
     checkpoint_dir(spark)

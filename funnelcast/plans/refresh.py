@@ -13,14 +13,16 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast import schemas
 from funnelcast.functions.temporal import as_date
 from funnelcast.operators.filters import ingestion_stamp, window_bounds
 from funnelcast.operators.funnel import is_purchase
+from funnelcast.operators.ranking import leaderboard_order
 from funnelcast.plans import crm, web
+from funnelcast.plans.reports import channel_leaderboard
 from funnelcast.plans.views import publish_report_views
 from funnelcast.sources.landing import land_snapshot, load_raw
 from funnelcast.sources.partitioned import (WindowWrite, adopt_history, create_empty_partitioned_table,
@@ -165,6 +167,25 @@ def history_backfill(spark: SparkSession, ws: Workspace, sources: Sources, start
     return dates
 
 
+def leaderboard_history(spark: SparkSession, ws: Workspace, sources: Sources, start_date, end_date,
+                        **kwargs) -> DataFrame:
+    """Daily runs from start to end date; keeps the channel leaderboard that each day's readers saw.
+
+    The leaderboard is read from the stored funnel after each run. Running a date
+    again replaces its rows and leaves those of other dates.
+    """
+    table, start, end = ws.table("channel_leaderboard"), as_date(start_date), as_date(end_date)
+    ranked = Window.orderBy(*leaderboard_order())  # over the few rows of one leaderboard
+    for i in range((end - start).days + 1):
+        day = start + dt.timedelta(days=i)
+        daily_refresh(spark, ws, sources, day, **kwargs)
+        top = channel_leaderboard(spark.table(ws.table("channel_daily")), day).select(
+            F.lit(day).alias("run_date"), F.row_number().over(ranked).cast("long").alias("position"),
+            "channel", "users", "purchasers", "conv_rate_users_pct")
+        replace_date_window(spark, top, table, "run_date", day, day)
+    return spark.table(table).select("run_date", "position", "channel", "users", "purchasers", "conv_rate_users_pct")
+
+
 def stored_dates(spark: SparkSession, ws: Workspace) -> DataFrame:
     """Row count per stored table and date (dates holding rows only)."""
     frames = [

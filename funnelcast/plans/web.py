@@ -27,7 +27,7 @@ def with_event_date(raw: DataFrame) -> DataFrame:
     return parsed.where(F.coalesce(F.unix_date("event_date") + F.rand(0) > -1e9, F.lit(True)))
 
 
-def flatten_events(raw: DataFrame, at=None) -> DataFrame:
+def flatten_events(raw: DataFrame, at=None, more: list[tuple[str, str, str]] = ()) -> DataFrame:
     """One typed row per nested event, with resolved attribution and purchase fields.
 
     event_date is parsed strictly (a malformed text fails the job); source,
@@ -35,6 +35,7 @@ def flatten_events(raw: DataFrame, at=None) -> DataFrame:
     parameter; the utm_*, transaction_id and currency columns are the string slot
     of the first parameter with that key; value is its double slot, else its
     integer slot. The key array is built once per row and searched per key.
+    ``more`` adds (column, parameter key, value slot) columns.
     """
     keyed = with_event_date(raw).select("*", param_keys(F.col("event_params")).alias("_keys"))
     params, keys = F.col("event_params"), F.col("_keys")
@@ -51,6 +52,7 @@ def flatten_events(raw: DataFrame, at=None) -> DataFrame:
         numeric_param(params, keys, "value").alias("value"),
         event_param(params, keys, "currency").alias("currency"),
         ingestion_stamp(at).alias("_ingestion_ts"),
+        *[event_param(params, keys, key, slot).alias(name) for name, key, slot in more],
     )
 
 

@@ -8,7 +8,8 @@ from funnelcast import jobs
 from funnelcast.streaming import jobs as stream_jobs
 from tests.conftest import data_root
 
-SKIP = {"history_backfill"}  # covered over a short range in test_views_and_io
+# Covered over a short range in test_views_and_io and test_people_and_visits.
+SKIP = {"history_backfill", "channel_daily_history", "channel_leaderboard_history"}
 
 
 def all_jobs():
