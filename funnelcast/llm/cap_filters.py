@@ -1,9 +1,11 @@
 """Near-duplicate embeddings found through spherical caps.
 
-A set of random directions is built as a product code: each half of the vector
-has its own small codebook, and every combination of two codes is a direction.
-A vector belongs to the caps of all directions whose inner product with it
-exceeds a threshold; the code's structure lists them from two short score lists.
+A set of random directions is built from two small codebooks: every sum of two
+codes, one from each, is a direction. A vector belongs to the caps of the
+directions that have the largest inner products with it, always the same number;
+the code's structure lists them from two short score lists. The codes are Gaussian
+and as long as the vector, so the chance that two vectors share a cap depends on
+their cosine alone, not on their length or on which components are large.
 Similar vectors share caps with high probability, and only vectors of one label
 that share a cap are compared, exactly and in double precision. Equal vectors are
 reduced to one first, and the members of a cap meet in blocks of bounded size.
@@ -23,29 +25,27 @@ from funnelcast.operators.identity import connected_components
 from funnelcast.workspace import checkpoint_dir
 
 SIMILARITY = 0.93
-CODES = 144  # per half: 20,736 directions
-# In standard deviations of a random vector's inner product; a vector lies in about 28 caps and
-# shares 15 of them with one at the least similarity.
-THRESHOLD = 3.0
+CODES = 256  # per codebook: 65,536 directions
+# Caps of each vector. About one pair in 7,000 at the least similarity shares none of them.
+CAPS = 32
 BLOCK = 1000
 
 
-def codebooks(dims: int, codes: int = CODES, seed: int = 11) -> list[np.ndarray]:
-    """A matrix of unit codes for each half of the vector."""
-    rng = np.random.default_rng(seed)
-    books = [rng.standard_normal((codes, size)) for size in (dims // 2, dims - dims // 2)]
-    return [b / np.linalg.norm(b, axis=1, keepdims=True) for b in books]
+def codebooks(dims: int, codes: int = CODES, seed: int = 11) -> np.ndarray:
+    """Two matrices of Gaussian codes."""
+    return np.random.default_rng(seed).standard_normal((2, codes, dims))
 
 
-def caps(vectors: np.ndarray, books: list[np.ndarray], threshold: float = THRESHOLD) -> tuple[np.ndarray, np.ndarray]:
-    """(vector, direction) numbers of all caps that hold each of the unit ``vectors``."""
-    half = books[0].shape[1]
-    first, second = vectors[:, :half] @ books[0].T, vectors[:, half:] @ books[1].T
-    least = threshold * np.sqrt(2 / vectors.shape[1])
-    # Only a code that exceeds with the best partner can be part of a direction.
-    row, i = np.nonzero(first + second.max(axis=1, keepdims=True) >= least)
-    at, j = np.nonzero(first[row, i][:, None] + second[row] >= least)
-    return row[at], i[at] * len(books[1]) + j
+def caps(vectors: np.ndarray, books: np.ndarray, count: int = CAPS) -> np.ndarray:
+    """The numbers of the ``count`` best directions of each of the unit ``vectors``, one row per vector."""
+    scores = [vectors @ book.T for book in books]
+    ranked = [np.argsort(-s, axis=1)[:, :count] for s in scores]
+    # A sum of the codes ranked i and j has i * j sums at least as good, itself included.
+    i, j = np.nonzero(np.outer(np.arange(1, count + 1), np.arange(1, count + 1)) <= count)
+    first, second = ranked[0][:, i], ranked[1][:, j]
+    total = np.take_along_axis(scores[0], first, 1) + np.take_along_axis(scores[1], second, 1)
+    best = np.argpartition(-total, count - 1, axis=1)[:, :count]
+    return np.take_along_axis(first * books.shape[1] + second, best, 1)
 
 
 def _unit(rows: list) -> np.ndarray:
@@ -60,9 +60,9 @@ def _in_caps(distinct: DataFrame, dims: int) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                row, cap = caps(_unit(batch["embedding"].to_pylist()), books)
-                ends = np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(cap.astype(np.int32)))
+                own = caps(_unit(batch["embedding"].to_pylist()), books).astype(np.int32)
+                ends = np.arange(len(own) + 1, dtype=np.int32) * CAPS
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(own.ravel()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "caps"])
 
     return distinct.mapInArrow(spread, "label int, embedding array<float>, id long, copies long, caps array<int>")

@@ -132,6 +132,26 @@ def test_similar_vectors_by_brute_force(spark):
     assert all(found[i] <= links[i] for i in range(len(x)))
 
 
+@pytest.mark.parametrize("dims", [64, 8])
+def test_barely_similar_vectors_are_linked(spark, dims):
+    """Cosines from 0.93 to 0.95, also where the first half of the vector is much stronger than the second."""
+    gen = np.random.default_rng(6)
+    label = np.arange(1200) % 3
+    scale = np.where(np.arange(dims) < dims // 2, np.array([1, 3, 1000])[label, None], 1)
+    x, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in gen.standard_normal((2, 1200, dims)) * scale)
+    across = other - (other * x).sum(1, keepdims=True) * x
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    cosine = gen.uniform(0.9301, 0.95, (1200, 1))
+    both = np.concatenate([x, cosine * x + np.sqrt(1 - cosine**2) * across]).astype(np.float32)
+    label = np.tile(label, 2)
+    df = spark.createDataFrame([(i, v.tolist(), int(n)) for i, (v, n) in enumerate(zip(both, label))],
+                               "vec_id long, embedding array<float>, label int")
+    found = cap_filters.similar_vectors(df).agg(F.sum("n_links")).first()[0]
+    unit = both.astype(float) / np.linalg.norm(both.astype(float), axis=1, keepdims=True)
+    links = ((unit @ unit.T >= 0.93) & (label[:, None] == label)).sum() - len(both)
+    assert 0.998 * links <= found <= links
+
+
 def test_packing(docs, rows):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     pieces = packed_documents(docs, capacity=256, with_ids=True).collect()
