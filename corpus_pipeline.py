@@ -43,8 +43,8 @@ def passage_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenises what is left and packs it into training sequences of 2048 tokens."""
-    return packed_documents(docs)
+    """Tokenises what is left and packs it, token ids included, into training sequences of 2048 tokens."""
+    return packed_documents(docs, with_ids=True)
 
 
 STAGES = [

@@ -14,6 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from funnelcast.llm import cap_filters, dart_minhash, repeats
 from funnelcast.llm.attention_lm import AttentionModel
 from funnelcast.llm.chat import conversation_digests, prefix_target_examples, read_target, read_turns
@@ -216,3 +217,12 @@ def test_shards(docs):
     found = shuffled_shards(docs, shards=5).collect()
     assert sorted((r["shard"], r["slot"]) for r in found) == sorted((i % 5, i // 5) for i in range(12))
     assert shuffled_shards(docs.limit(0)).count() == 0
+
+
+def test_pipeline_returns_token_ids(spark, tmp_path):
+    texts = [prose(150) for _ in range(3)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn(
+        "n_chars", F.length("text").cast("long")).write.parquet(f"{tmp_path}/documents.parquet")
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
