@@ -35,8 +35,7 @@ def passage_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     ``n_chars`` is counted anew. A character that a cut splits is dropped.
     """
-    valid = F.make_valid_utf8(F.col("text_bytes").cast("string"))
-    left = remove_repeats(docs).withColumn("text", F.replace(valid, F.lit("\ufffd"), F.lit("")))
+    left = remove_repeats(docs, whole_characters=True).withColumn("text", F.col("text_bytes").cast("string"))
     left = left.where("text != ''").withColumn("n_chars", F.length("text").cast("long"))
     own = {"doc_id", "text", "n_chars"}
     return left.select(*(F.col(n) if n in own else F.col(f"others.`{n}`") for n in docs.columns))

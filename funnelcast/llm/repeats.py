@@ -190,14 +190,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return copies.unionByName(sorted_).unionByName(split)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame:
     """doc_id, others, text_bytes (what is left), n_bytes, n_removed and n_spans per document.
 
     Removes every byte of a 100-byte string that also starts earlier: in a
     document with a smaller id, or further ahead in the same one. Matches are
     judged on the input and never cross documents. NULL texts count as empty.
     Ids are taken as unique; a row with a NULL id is left as it is. ``others`` is
-    a struct of all further columns, whatever their names.
+    a struct of all further columns, whatever their names. ``whole_characters``
+    also removes what a cut leaves of a character.
     """
     checkpoint_dir(docs.sparkSession)
     others = [F.col(f"`{n}`") for n in docs.columns if n not in ("doc_id", "text")] or [F.lit(0).alias("none")]
@@ -218,7 +219,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                             left.append(text[end:begin])
                             count += 1
                         end = max(end, stop)
-                    left = b"".join([*left, text[end:]])
+                    left.append(text[end:])
+                    if whole_characters and count:
+                        left = [part.decode(errors="ignore").encode() for part in left]
+                    left = b"".join(left)
                     rows.append((left, len(text), len(text) - len(left), count))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"], batch["others"], *(pa.array(x, t) for x, t in zip(zip(*rows), kinds))],

@@ -226,3 +226,12 @@ def test_pipeline_returns_token_ids(spark, tmp_path):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     found = {r["doc_id"]: np.frombuffer(r["ids"], "<u4").tolist() for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     assert found == {i: tokenizer.encode(t, add_special_tokens=False).ids + [0] for i, t in enumerate(texts)}
+
+
+def test_passage_removal_keeps_replacement_characters(spark):
+    """The shared passage begins inside a character: the last bytes of é and © are equal."""
+    passage, own = prose(60), prose(10) + " \ufffd "
+    texts = ["é" + passage, own + "©" + passage, own]
+    df = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.passage_removal(spark, df, "").collect()}
+    assert found == {0: texts[0], 1: own, 2: own}
