@@ -6,8 +6,9 @@ are told apart by how often the corpus uses them. Texts are scored in overlappin
 windows: every id is predicted once, with at least CONTEXT ids before it where
 the text has them, and all windows of a batch go through one masked attention.
 
-Counts of words and ids cover the whole training part of the corpus; only the
-weights are fitted on a sample of at most SAMPLE_DOCS documents. A unigram word
+Counts and weights come from the whole training part of the corpus. The weights
+are fitted in rounds: every task trains a copy on its share of the documents, and
+the changes are averaged. Each document is used equally often. A unigram word
 model is scored beside it for comparison. Its most frequent words travel with
 the tasks; all others are looked up by a join.
 """
@@ -15,8 +16,10 @@ the tasks; all others are looked up by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,8 +31,13 @@ from funnelcast.workspace import checkpoint_dir
 WIDTH, HIDDEN = 32, 64
 WINDOW, CONTEXT = 32, 8
 CLASSES, SHARED = 256, 32
-SAMPLE_DOCS = 3000
-STEPS, BATCH = 600, 192
+BATCH = 192
+ROUNDS = 8
+# A smaller corpus is read several times, until this many ids have been predicted.
+LEAST_IDS = 3_700_000
+TOGETHER_IDS = 1_000_000  # ids that a task holds for training
+TASK_IDS = 4_000_000  # with fewer, a task takes too few steps between two averages to learn well
+SLICE = 1 << 16  # weights that are averaged together
 POWER = 8
 TOGETHER = 16  # windows scored at once; small batches stay in the cache
 FREQUENT_WORDS = 50_000
@@ -115,14 +123,20 @@ class AttentionModel:
                 "seen": flat(seen).T @ flat(d_hidden), "shift": flat(d_hidden).sum(0),
                 "out": flat(hidden).T @ flat(d_out), "bias": flat(d_out).sum(0)}
 
-    def fit(self, texts: list[np.ndarray], steps: int = STEPS, rate: float = 0.01, seed: int = 3) -> AttentionModel:
-        """Trains on random windows with Adam; the rate falls to zero."""
-        ids, text, target = self._stream(texts)
-        if len(ids) <= WINDOW:
+    def fit(self, texts: list[np.ndarray], steps: int | None = None, passes: int = 1, rate: float = 0.01,
+            seed: int = 3) -> AttentionModel:
+        """Trains with Adam on windows that cover all ids ``passes`` times, or for ``steps``; the rate falls to zero."""
+        if not texts:
             return self
-        rng, mean, square = np.random.default_rng(seed), {}, {}
+        size = sum(map(len, texts)) + len(texts)
+        ids, text, target = self._stream(texts * (WINDOW // size + 1))
+        steps = steps or -(-passes * (len(ids) // WINDOW + 2) // BATCH)
+        rng, mean, square, starts = np.random.default_rng(seed), {}, {}, np.zeros(0, np.int64)
         for step in range(steps):
-            at = rng.integers(0, len(ids) - WINDOW, BATCH)[:, None] + np.arange(WINDOW)
+            while len(starts) < BATCH:
+                row = np.arange(-rng.integers(WINDOW), len(ids), WINDOW).clip(0, len(ids) - WINDOW)
+                starts = np.r_[starts, rng.permutation(row)]
+            at, starts = starts[:BATCH, None] + np.arange(WINDOW), starts[BATCH:]
             for name, g in self._gradients(ids[at], text[at], self.classes[target[at]]).items():
                 mean[name] = 0.9 * mean.get(name, 0) + 0.1 * g
                 square[name] = 0.99 * square.get(name, 0) + 0.01 * g * g
@@ -130,6 +144,15 @@ class AttentionModel:
                 self.p[name] -= np.float32(rate * (1 - step / steps) * fix) * mean[name] / (np.sqrt(square[name]) + 1e-8)
         return self
 
+    def weights(self) -> np.ndarray:
+        return np.concatenate([w.ravel() for w in self.p.values()])
+
+    def change(self, by: np.ndarray) -> None:
+        """Adds ``by``, in the order of ``weights``."""
+        ends = np.cumsum([w.size for w in self.p.values()])
+        for w, own in zip(self.p.values(), np.split(by, ends[:-1])):
+            w += own.reshape(w.shape)
+
     def _stream(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All texts in a row: what is read (the end sign, then the ids), whose it is, and what follows."""
         end = np.array([self.end])
@@ -185,6 +208,50 @@ def split_words(text: str) -> list[str]:
     return [w.decode() for w in text.encode().split()]
 
 
+def _average(frame: pd.DataFrame) -> pd.DataFrame:
+    """The mean change of each weight over the tasks that changed it, by the number of ids they read."""
+    total, seen = np.zeros((2, len(frame["change"].iloc[0]) // 4))
+    for data, n in zip(frame["change"], frame["n"]):
+        own = np.frombuffer(data, np.float32)
+        total += n * own
+        seen += n * (own != 0)
+    mean = (total / np.maximum(seen, 1)).astype(np.float32)
+    return pd.DataFrame({"slice": frame["slice"].iloc[:1], "change": [mean.tobytes()]})
+
+
+def train(model: AttentionModel, encoded: DataFrame, n_ids: int) -> AttentionModel:
+    """Fits ``model`` to all rows of (ids, deal), which hold ``n_ids`` ids; ``deal`` is a number below ROUNDS."""
+    passes = -(-LEAST_IDS // max(1, n_ids))
+    for number in range(ROUNDS):
+        shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own, texts, held, n = deepcopy(shared.value), [], 0, 0
+            fit = lambda: own.fit(texts, passes=-(-passes // ROUNDS), rate=0.01 * (1 - number / ROUNDS), seed=number)
+            for batch in batches:
+                for data in batch["ids"]:
+                    texts.append(np.frombuffer(data.as_py(), "<u2").astype(np.int64))
+                    held += len(texts[-1]) + 1
+                    if held >= TOGETHER_IDS:
+                        fit()
+                        n, held, texts = n + held, 0, []
+            fit()
+            if n + held:
+                moved = own.weights() - shared.value.weights()
+                parts = [moved[at:at + SLICE].tobytes() for at in range(0, len(moved), SLICE)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(parts)), pa.int32()), pa.array([n + held] * len(parts), pa.int64()),
+                     pa.array(parts, pa.binary())], ["slice", "n", "change"])
+
+        used = encoded.where(F.pmod(F.col("deal") - number, F.lit(ROUNDS)) < min(passes, ROUNDS))
+        found = used.select("ids").mapInArrow(learn, "slice int, n long, change binary").groupBy("slice").applyInPandas(
+            _average, "slice int, change binary").collect()
+        if found:
+            model.change(np.frombuffer(b"".join(r["change"] for r in sorted(found, key=lambda r: r["slice"])), np.float32))
+        shared.unpersist()
+    return model
+
+
 def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     """Log10 probabilities of every document under the attention model and a word unigram model.
 
@@ -217,16 +284,23 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["id", "n"])
 
-    encode = _Subwords(model_file)
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _Subwords(model_file)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 200):
+                batch = whole.slice(at, 200)
+                ids = encode([split_words(t) for t in batch["text"].to_pylist()])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary()), batch["deal"]], ["ids", "deal"])
+
     id_counts = np.zeros(32_000 + 1)
     for r in counts.mapInArrow(count_ids, "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).collect():
         id_counts[r["id"]] = r["n"]
     id_counts[-1] = ends
-    sample = training.select("text", F.xxhash64("doc_id").alias("deal")).orderBy(
-        "deal").limit(SAMPLE_DOCS).collect()
-    model = AttentionModel(id_counts)
-    if sample:
-        model.fit(encode([split_words(r["text"]) for r in sample]))
+    deal = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).cast("int").alias("deal")
+    encoded = training.select("text", deal).mapInArrow(encode_texts, "ids binary, deal int").repartition(
+        max(1, int(id_counts.sum()) // TASK_IDS)).checkpoint()
+    model = train(AttentionModel(id_counts), encoded, int(id_counts.sum()))
     shared = spark.sparkContext.broadcast((model, {w: np.log10(c + 0.1) - floor for w, c in frequent.items()}))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from funnelcast.llm import cap_filters, dart_minhash, repeats
+from funnelcast.llm import attention_lm, cap_filters, dart_minhash, repeats
 from funnelcast.llm.attention_lm import AttentionModel
 from funnelcast.llm.chat import conversation_digests, prefix_target_examples, read_target, read_turns
 from funnelcast.llm.chunks import tokenizer_file
@@ -117,6 +117,18 @@ def test_attention_model_learns_and_is_a_distribution():
     assert model.score([np.array([], np.int64), cycle[0]])[1] == pytest.approx(model.score([cycle[0]])[0], rel=1e-4)
 
 
+def test_attention_model_learns_from_every_text(spark, monkeypatch):
+    """Each text has an id of its own, whose weights only that text can change."""
+    monkeypatch.setattr(attention_lm, "LEAST_IDS", 1)
+    texts = [np.array([i] * 40, "<u2") for i in range(3500)]
+    encoded = spark.createDataFrame([(t.tobytes(), i % attention_lm.ROUNDS) for i, t in enumerate(texts)],
+                                    "ids binary, deal int").repartition(4)
+    counts = np.array([40.0] * 3500 + [3500.0])
+    before = AttentionModel(counts).p["embed"]
+    after = attention_lm.train(AttentionModel(counts), encoded, 41 * 3500).p["embed"]
+    assert (before != after).any(axis=1).all()
+
+
 def test_similar_vectors_by_brute_force(spark):
     gen = np.random.default_rng(2)
     base = gen.standard_normal((60, 32))
