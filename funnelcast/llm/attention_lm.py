@@ -258,7 +258,7 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and
     score. A tenth of the documents, chosen by their id, is held out of all
     counts and of training. A-Z count as lower case. NULL and empty texts are
-    just an end. Ids are taken as unique; a NULL id counts as training.
+    just an end. A NULL id counts as training; rows may share an id.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
@@ -319,11 +319,12 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
                     ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
 
     scored = docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-                                    "score double, rare array<string>").checkpoint()
-    rare = scored.select("doc_id", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("doc_id").agg(
+                                    "score double, rare array<string>").withColumn(
+        "row", F.monotonically_increasing_id()).checkpoint()
+    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.count("c").alias("met"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.1) - float(floor)).alias("sum"))
     end_score = float(np.log10(ends + 0.1) - floor)
-    return scored.drop("rare").join(rare, "doc_id", "left").select(
+    return scored.drop("rare").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("met", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),

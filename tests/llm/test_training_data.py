@@ -129,6 +129,14 @@ def test_attention_model_learns_from_every_text(spark, monkeypatch):
     assert (before != after).any(axis=1).all()
 
 
+def test_rarer_words_count_for_rows_without_an_id_of_their_own(spark, monkeypatch):
+    monkeypatch.setattr(attention_lm, "LEAST_IDS", 1)
+    monkeypatch.setattr(attention_lm, "FREQUENT_WORDS", 1)
+    df = spark.createDataFrame([(i, "a a b c") for i in (None, None, 1, 1, 2)], "doc_id long, text string")
+    found = attention_lm.score_texts(df).select("n_known", F.round("base_score", 6)).collect()
+    assert len(found) == 5 and len(set(found)) == 1 and found[0]["n_known"] == 5
+
+
 def test_similar_vectors_by_brute_force(spark):
     gen = np.random.default_rng(2)
     base = gen.standard_normal((60, 32))
