@@ -37,52 +37,59 @@ def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.repeat(first, np.diff(np.r_[first, len(keys)]))
 
 
-def longest_repeats(words: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For each word, the length of the longest repeat in its document that starts there.
+class SuffixArray:
+    """All suffixes of some documents in order, documents kept apart.
 
     ``words`` and ``doc`` are integers, documents contiguous and ascending.
-    Prefix doubling sorts all suffixes; a suffix that is already alone is left
-    out of later rounds. The ranks of each round are kept and give the common
-    prefix of neighbours by halving steps.
+    Prefix doubling sorts the suffixes; one that is already alone is left out of
+    later rounds. ``levels[k]`` numbers the suffixes by their first 2**k words, and
+    the last level is the place of each in ``suffix``. ``common`` counts the words that
+    neighbours in ``suffix`` share, ``last`` tells where each suffix's document ends.
     """
-    n = len(words)
-    if not n:
-        return np.zeros(0, np.int64)
-    last = np.searchsorted(doc, doc, "right")  # where each suffix's document ends
-    order, first = _groups(doc.astype(np.int64) * (int(words.max()) + 1) + words)
-    rank = np.empty(n, np.int64)
-    rank[order] = first
-    levels = [rank.copy()]
-    width = 1
-    while True:
-        size = np.bincount(rank, minlength=n)
-        open_ = np.flatnonzero(size[rank] > 1)
-        if not len(open_):
-            break
-        after = open_ + width
-        inside = after < last[open_]
-        second = np.where(inside, rank[np.minimum(after, n - 1)] + 1, 0)
-        order, first = _groups(rank[open_] * (n + 1) + second)
-        moved = open_[order]
-        old = rank[moved]
-        # A group keeps its first place and its parts follow it in order.
-        start = np.flatnonzero(np.r_[True, old[1:] != old[:-1]])
-        begin = np.repeat(start, np.diff(np.r_[start, len(old)]))
-        rank[moved] = old + first - begin
-        levels.append(rank.copy())
-        width *= 2
-    suffix = np.empty(n, np.int64)
-    suffix[rank] = np.arange(n)
-    a, b = suffix[:-1], suffix[1:]
-    common = np.zeros(n - 1, np.int64)
-    for k in range(len(levels) - 1, -1, -1):
-        x, y = a + common, b + common
-        live = np.flatnonzero((x < last[a]) & (y < last[b]))
-        same = live[levels[k][x[live]] == levels[k][y[live]]]
-        common[same] += 1 << k
-    longest = np.zeros(n, np.int64)
-    longest[a] = common
-    np.maximum.at(longest, b, common)
+
+    def __init__(self, words: np.ndarray, doc: np.ndarray) -> None:
+        n = len(words)
+        self.last = last = np.searchsorted(doc, doc, "right")
+        order, first = _groups(doc.astype(np.int64) * (int(words.max(initial=0)) + 1) + words)
+        rank = np.empty(n, np.int64)
+        rank[order] = first
+        self.levels = [rank.copy()]
+        width = 1
+        while True:
+            size = np.bincount(rank, minlength=n)
+            open_ = np.flatnonzero(size[rank] > 1)
+            if not len(open_):
+                break
+            after = open_ + width
+            inside = after < last[open_]
+            second = np.where(inside, rank[np.minimum(after, n - 1)] + 1, 0)
+            order, first = _groups(rank[open_] * (n + 1) + second)
+            moved = open_[order]
+            old = rank[moved]
+            # A group keeps its first place and its parts follow it in order.
+            start = np.flatnonzero(np.r_[True, old[1:] != old[:-1]])
+            begin = np.repeat(start, np.diff(np.r_[start, len(old)]))
+            rank[moved] = old + first - begin
+            self.levels.append(rank.copy())
+            width *= 2
+        self.suffix = np.empty(n, np.int64)
+        self.suffix[rank] = np.arange(n)
+        a, b = self.suffix[:-1], self.suffix[1:]
+        self.common = np.zeros(max(n - 1, 0), np.int64)
+        for k in range(len(self.levels) - 1, -1, -1):
+            x, y = a + self.common, b + self.common
+            live = np.flatnonzero((x < last[a]) & (y < last[b]))
+            same = live[self.levels[k][x[live]] == self.levels[k][y[live]]]
+            self.common[same] += 1 << k
+
+
+def longest_repeats(words: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each word, the length of the longest repeat in its document that starts there."""
+    longest = np.zeros(len(words), np.int64)
+    if len(words):
+        found = SuffixArray(words, doc)
+        longest[found.suffix[:-1]] = found.common
+        np.maximum.at(longest, found.suffix[1:], found.common)
     return longest
 
 
