@@ -9,6 +9,7 @@ from funnelcast.llm.cap_filters import similar_vectors
 from funnelcast.llm.dart_minhash import near_duplicates
 from funnelcast.llm.licenses import license_notices
 from funnelcast.llm.packing import packed_documents
+from funnelcast.llm.phrase_index import contamination_report
 from funnelcast.llm.pieces import piece_digests
 from funnelcast.llm.repeats import repeat_report
 from funnelcast.llm.repetition import repetition_report
@@ -62,3 +63,8 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probabilities of every document under an attention model trained on the corpus."""
     return score_texts(_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that occur in phrases of benchmark items, and which items."""
+    return contamination_report(spark, _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
