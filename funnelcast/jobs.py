@@ -362,9 +362,10 @@ def channel_daily_refresh(spark: SparkSession, root: str, run_date: dt.date = RU
     return _window_rows(spark, ws, "channel_daily", run_date, refresh.WEB_DAYS, CHANNEL_DAILY_COLUMNS)
 
 
-def publish_report_views(spark: SparkSession, root: str) -> DataFrame:
-    """Create or replace the three delivery views over the stored tables."""
+def publish_report_views(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    """Fill the stored tables, then create or replace the three delivery views over them."""
     ws = _workspace(spark, root)
+    refresh.refresh_tables(spark, ws, _sources(spark, root), run_date)
     return views.publish_report_views(spark, ws.etl_db, ws.delivery_db)
 
 
@@ -380,6 +381,28 @@ def daily_refresh(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
     return spark.createDataFrame(sorted(written.items()), "table_name string, rows_written bigint")
 
 
+def daily_refresh_queue(spark: SparkSession, root: str, run_dates: tuple = (
+        dt.date(2025, 3, 8), dt.date(2025, 3, 9), dt.date(2025, 3, 10))) -> DataFrame:
+    """Daily runs asked for at the same time take turns; the log of what each wrote and when."""
+    ws = _workspace(spark, root)
+    return refresh.refresh_in_turns(spark, ws, _sources(spark, root), list(run_dates))
+
+
+def daily_refresh_undo(spark: SparkSession, root: str, start_date=dt.date(2025, 3, 1), end_date=RUN_DATE) -> DataFrame:
+    """Daily runs from start to end date, the last one undone; rows per stored table before it, after it and after the undo."""
+    ws, sources = _workspace(spark, root), _sources(spark, root)
+    refresh.history_backfill(spark, ws, sources, start_date, end_date - dt.timedelta(days=1))
+    steps = [lambda: None, lambda: refresh.daily_refresh(spark, ws, sources, end_date),
+             lambda: refresh.undo_last_run(spark, ws)]
+    counts: dict[str, list[int]] = {}
+    for step in steps:
+        step()
+        for row in refresh.stored_counts(spark, ws).collect():
+            counts.setdefault(row["table_name"], []).append(row["rows_stored"])
+    return spark.createDataFrame([(table, *rows) for table, rows in counts.items()],
+                                 "table_name string, rows_before long, rows_after_run long, rows_restored long")
+
+
 def history_backfill(spark: SparkSession, root: str, start_date=dt.date(2025, 1, 1),
                      end_date=RUN_DATE) -> DataFrame:
     """Daily runs from start to end date in order; rows per stored table and date."""

@@ -4,7 +4,7 @@ Every step is idempotent, so a failed or interrupted run is finished by running
 it again, and a backfill is the daily run repeated for each date in order. The
 CRM branch (enrolments, leads) and the web branch (events, purchases, daily
 funnel) share no data and run side by side; each web step reads what the step
-before it wrote.
+before it wrote. Runs on the same tables take turns, and the last one can be undone.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,9 +25,10 @@ from funnelcast.operators.ranking import leaderboard_order
 from funnelcast.plans import crm, web
 from funnelcast.plans.reports import channel_leaderboard
 from funnelcast.plans.views import publish_report_views
-from funnelcast.sources.landing import land_snapshot, load_raw
+from funnelcast.sources.landing import land_snapshot, load_raw, point_snapshot
 from funnelcast.sources.partitioned import (WindowWrite, adopt_history, create_empty_partitioned_table,
-                                            read_window, replace_date_window, table_exists)
+                                            read_window, replace_date_window, restore_dates, table_exists)
+from funnelcast.sources.runs import Run, RunQueue
 from funnelcast.workspace import Workspace
 
 # Trailing days rewritten per run: today and the 3 (CRM) or 4 (web) days before.
@@ -67,21 +69,21 @@ def start_from_history(spark: SparkSession, ws: Workspace, history: DataFrame) -
 
 
 def refresh_enrolments(spark: SparkSession, ws: Workspace, raw: DataFrame, run_date,
-                       days: int = CRM_DAYS, at=None) -> WindowWrite:
+                       days: int = CRM_DAYS, at=None, run: Run | None = None) -> WindowWrite:
     rows = crm.enrolments_window(raw, run_date, days, at)
     return replace_date_window(spark, rows, ws.table("enrolments"), "inscricao_dt",
-                               *window_bounds(run_date, days))
+                               *window_bounds(run_date, days), run=run)
 
 
 def refresh_leads(spark: SparkSession, ws: Workspace, raw: DataFrame, run_date,
-                  days: int = CRM_DAYS, at=None) -> WindowWrite:
+                  days: int = CRM_DAYS, at=None, run: Run | None = None) -> WindowWrite:
     rows = crm.leads_window(raw, run_date, days, at)
     return replace_date_window(spark, rows, ws.table("leads"), "dt_lead_dt",
-                               *window_bounds(run_date, days))
+                               *window_bounds(run_date, days), run=run)
 
 
 def refresh_web_events(spark: SparkSession, ws: Workspace, raw_events: DataFrame, run_date,
-                       days: int = WEB_DAYS, at=None) -> WindowWrite:
+                       days: int = WEB_DAYS, at=None, run: Run | None = None) -> WindowWrite:
     """Flatten the window's shards and replace the window's dates of web_events.
 
     A malformed event_date among the rows read fails the write job, which then
@@ -89,72 +91,113 @@ def refresh_web_events(spark: SparkSession, ws: Workspace, raw_events: DataFrame
     """
     rows = web.web_events_window(raw_events, run_date, days, at)
     return replace_date_window(spark, rows, ws.table("web_events"), "event_date",
-                               *window_bounds(run_date, days))
+                               *window_bounds(run_date, days), run=run)
 
 
 def refresh_purchases(spark: SparkSession, ws: Workspace, run_date, days: int = WEB_DAYS,
-                      at=None) -> WindowWrite:
+                      at=None, run: Run | None = None) -> WindowWrite:
     start, end = window_bounds(run_date, days)
     events = read_window(spark, ws.table("web_events"), "event_date", start, end)
     rows = web.purchases(events).withColumn("_ingestion_ts", ingestion_stamp(at))
     return replace_date_window(spark, rows.select(*schemas.WEB_EVENT_COLUMNS), ws.table("purchases"),
-                               "event_date", start, end)
+                               "event_date", start, end, run=run)
 
 
 def refresh_channel_daily(spark: SparkSession, ws: Workspace, run_date, days: int = WEB_DAYS,
-                          at=None) -> WindowWrite:
+                          at=None, run: Run | None = None) -> WindowWrite:
     start, end = window_bounds(run_date, days)
     events = read_window(spark, ws.table("web_events"), "event_date", start, end)
     bought = read_window(spark, ws.table("purchases"), "event_date", start, end)
     daily = web.channel_daily_from_tables(events, bought, null_safe=False)
     rows = daily.withColumn("_ingestion_ts", ingestion_stamp(at)).select(*schemas.CHANNEL_DAILY_COLUMNS)
-    return replace_date_window(spark, rows, ws.table("channel_daily"), "event_dt", start, end)
+    return replace_date_window(spark, rows, ws.table("channel_daily"), "event_dt", start, end, run=run)
 
 
-def land_and_load(spark: SparkSession, ws: Workspace, snapshot: DataFrame) -> int:
+def land_and_load(spark: SparkSession, ws: Workspace, snapshot: DataFrame, run: Run | None = None) -> int:
     """Land the CRM snapshot as Parquet and replace the raw-layer table with it."""
     land_snapshot(snapshot, ws.landing)
-    return load_raw(spark, ws.landing, ws.table("raw_enrolments", "raw"))
+    return load_raw(spark, ws.landing, ws.table("raw_enrolments", "raw"), run)
 
 
-def _crm_branch(spark, ws, sources, run_date, at) -> dict[str, int]:
-    raw_rows = land_and_load(spark, ws, sources.crm_snapshot)
+def _crm_branch(spark, ws, sources, run_date, at, run) -> dict[str, int]:
+    raw_rows = land_and_load(spark, ws, sources.crm_snapshot, run)
     raw = spark.table(ws.table("raw_enrolments", "raw"))
     return {
         "raw_enrolments": raw_rows,
-        "enrolments": refresh_enrolments(spark, ws, raw, run_date, at=at).rows,
-        "leads": refresh_leads(spark, ws, sources.leads, run_date, at=at).rows,
+        "enrolments": refresh_enrolments(spark, ws, raw, run_date, at=at, run=run).rows,
+        "leads": refresh_leads(spark, ws, sources.leads, run_date, at=at, run=run).rows,
     }
 
 
-def _web_branch(spark, ws, sources, run_date, at) -> dict[str, int]:
+def _web_branch(spark, ws, sources, run_date, at, run) -> dict[str, int]:
     return {
-        "web_events": refresh_web_events(spark, ws, sources.events, run_date, at=at).rows,
-        "purchases": refresh_purchases(spark, ws, run_date, at=at).rows,
-        "channel_daily": refresh_channel_daily(spark, ws, run_date, at=at).rows,
+        "web_events": refresh_web_events(spark, ws, sources.events, run_date, at=at, run=run).rows,
+        "purchases": refresh_purchases(spark, ws, run_date, at=at, run=run).rows,
+        "channel_daily": refresh_channel_daily(spark, ws, run_date, at=at, run=run).rows,
     }
 
 
+def run_queue(spark: SparkSession, ws: Workspace) -> RunQueue:
+    """The turns, log and undo notes of the runs on these tables."""
+    return RunQueue(spark, ws.path("runs"))
+
+
+def refresh_tables(spark: SparkSession, ws: Workspace, sources: Sources, run_date: dt.date, at=None,
+                   parallel: bool = True, run: Run | None = None) -> dict[str, int]:
+    """Land and load the CRM snapshot and refresh the five date windows; returns rows written per table."""
+    at = at if at is not None else dt.datetime.now(dt.timezone.utc)
+    ensure_tables(spark, ws)
+    with ThreadPoolExecutor(max_workers=2 if parallel else 1) as pool:
+        branches = [pool.submit(branch, spark, ws, sources, run_date, at, run) for branch in (_crm_branch, _web_branch)]
+        return {table: rows for branch in branches for table, rows in branch.result().items()}
+
+
 def daily_refresh(spark: SparkSession, ws: Workspace, sources: Sources, run_date=None, at=None,
-                  parallel: bool = True, min_sessions: int = 200) -> dict[str, int]:
+                  parallel: bool = True, min_sessions: int = 200, turn: Run | None = None) -> dict[str, int]:
     """One whole daily run; returns rows written per table.
 
     ``run_date`` defaults to today (UTC); ``at`` stamps every written row with
-    one run time. Running it again for the same date leaves the same tables.
+    one run time. Running it again for the same date leaves the same tables. It waits
+    while another run works on the same tables; ``turn`` is a place in the queue asked for earlier.
     """
     run_date = as_date(run_date) if run_date is not None else dt.datetime.now(dt.timezone.utc).date()
-    at = at if at is not None else dt.datetime.now(dt.timezone.utc)
-    ensure_tables(spark, ws)
-    if parallel:
-        with ThreadPoolExecutor(max_workers=2) as pool:
-            crm_job = pool.submit(_crm_branch, spark, ws, sources, run_date, at)
-            web_job = pool.submit(_web_branch, spark, ws, sources, run_date, at)
-            written = {**crm_job.result(), **web_job.result()}
-    else:
-        written = {**_crm_branch(spark, ws, sources, run_date, at),
-                   **_web_branch(spark, ws, sources, run_date, at)}
-    publish_report_views(spark, ws.etl_db, ws.delivery_db, min_sessions=min_sessions)
-    return written
+    with turn or run_queue(spark, ws).ask(run_date) as run:
+        run.rows = refresh_tables(spark, ws, sources, run_date, at, parallel, run)
+        publish_report_views(spark, ws.etl_db, ws.delivery_db, min_sessions=min_sessions)
+    return run.rows
+
+
+def refresh_in_turns(spark: SparkSession, ws: Workspace, sources: Sources, run_dates: list, **kwargs) -> DataFrame:
+    """One daily run per distinct date, all asked for at once; returns the log of all runs on these tables.
+
+    The runs take place one after the other in order of their dates. If one
+    fails, the others still take place, and its error is raised at the end.
+    """
+    queue = run_queue(spark, ws)
+    turns = [queue.ask(day) for day in dict.fromkeys(map(as_date, run_dates))]
+    with ThreadPoolExecutor(max_workers=max(len(turns), 1)) as pool:
+        runs = [pool.submit(daily_refresh, spark, ws, sources, turn.run_date, turn=turn, **kwargs) for turn in turns]
+    for run in runs:
+        run.result()
+    return queue.log()
+
+
+def undo_last_run(spark: SparkSession, ws: Workspace) -> list[str]:
+    """Puts every stored table back as it stood before the last daily run; returns the changed tables.
+
+    Only catalog entries move, no rows are written. A stopped undo is finished by
+    running it again, and no daily run begins before that.
+    """
+    snapshot = ws.table("raw_enrolments", "raw")
+    date_cols = {ws.table(name): date_col for name, (_, date_col) in STORED_TABLES.items()}
+
+    def restore(table: str, places: dict) -> None:
+        if table == snapshot:
+            point_snapshot(spark, table, places)
+        else:
+            restore_dates(spark, table, date_cols[table], places)
+
+    return run_queue(spark, ws).undo(restore)
 
 
 def history_backfill(spark: SparkSession, ws: Workspace, sources: Sources, start_date, end_date,
@@ -200,15 +243,12 @@ def stored_dates(spark: SparkSession, ws: Workspace) -> DataFrame:
 
 
 def stored_counts(spark: SparkSession, ws: Workspace) -> DataFrame:
-    """Total row count per stored table, raw layer included."""
-    names = ["raw_enrolments", *STORED_TABLES]
-    frames = [spark.table(ws.table(n, "raw" if n == "raw_enrolments" else "etl"))
-              .agg(F.count(F.lit(1)).alias("rows_stored")).select(F.lit(n).alias("table_name"), "rows_stored")
-              for n in names]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    """Total row count per stored table, raw layer included; a table that does not exist has none."""
+    tables = {"raw_enrolments": ws.table("raw_enrolments", "raw"), **{name: ws.table(name) for name in STORED_TABLES}}
+    frames = [(spark.table(table) if table_exists(spark, table) else spark.range(0))
+              .agg(F.count(F.lit(1)).alias("rows_stored")).select(F.lit(name).alias("table_name"), "rows_stored")
+              for name, table in tables.items()]
+    return reduce(DataFrame.unionByName, frames)
 
 
 def reload_impact(stored: DataFrame, raw_events: DataFrame, run_date, days: int = WEB_DAYS) -> DataFrame:

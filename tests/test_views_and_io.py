@@ -115,3 +115,11 @@ def test_refreshed_tables_hold_their_window_rows(spark, loaded):
     stored_enrol = spark.table(ws.table("enrolments")).select(*crm.ENROLMENT_COLUMNS)
     assert rows(stored_enrol) == rows(crm.enrolments_window(sources.crm_snapshot, RUN, 3))
     assert stored_enrol.where(F.col("inscricao_dt") < crm_start).count() == 0
+
+
+def test_published_views_read_filled_tables(spark, sf001):
+    jobs.publish_report_views(spark, sf001)
+    etl = max((d.name for d in spark.catalog.listDatabases("funnelcast_*_etl")),
+              key=lambda name: spark.sql(f"DESCRIBE DATABASE {name}").where("info_name = 'Location'").first()["info_value"])
+    for table in refresh.STORED_TABLES:
+        assert not spark.table(f"{etl}.{table}").isEmpty(), table
