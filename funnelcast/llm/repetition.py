@@ -26,7 +26,9 @@ MAX_REPEAT_WORDS_PCT = 50
 # A repeat counts from this many words; clean prose hardly repeats ten words in a row.
 MIN_REPEAT = 10
 MAX_COVERED = 0.3
-MAX_LONGEST = 100
+# The longest repeat may have this share of a text's words, and 100 words in any text.
+MAX_LONGEST = 0.1
+MAX_LONGEST_WORDS = 100
 
 
 def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,18 +178,19 @@ def measure_repetition(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     return docs.mapInArrow(measure, schema)
 
 
-def judge_repetition(docs: DataFrame, max_covered: float = MAX_COVERED, max_longest: int = MAX_LONGEST,
+def judge_repetition(docs: DataFrame, max_covered: float = MAX_COVERED, max_longest: float = MAX_LONGEST,
                      keep_text: bool = True) -> DataFrame:
     """``docs`` with the measures, ``base_failed`` and ``kept``.
 
     The base rules drop texts under MIN_WORDS words and texts whose repeated
     three-word windows cover more than half their words. Others are kept if
-    longer repeats cover at most ``max_covered`` of the words and none is
-    longer than ``max_longest`` words.
+    longer repeats cover at most ``max_covered`` of the words and none has more
+    than ``max_longest`` of them, or MAX_LONGEST_WORDS in a shorter text.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_WORDS_PCT * F.col("n_words"))
-    good = (F.col("covered_words") <= max_covered * F.col("n_words")) & (F.col("longest_repeat") <= max_longest)
+    good = (F.col("covered_words") <= max_covered * F.col("n_words")) & (
+        F.col("longest_repeat") <= F.greatest(F.lit(MAX_LONGEST_WORDS), max_longest * F.col("n_words")))
     return measure_repetition(docs, keep_text).withColumn("base_failed", failed).withColumn("kept", ~failed & good)
 
 

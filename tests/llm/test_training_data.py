@@ -100,6 +100,15 @@ def test_repetition_verdicts(docs):
     assert judge_repetition(docs.limit(0)).count() == 0
 
 
+def test_longest_allowed_repeat_grows_with_the_text(spark):
+    words = [f"w{i}" for i in range(20_000)]
+    one_paragraph_twice = words + words[500:601]
+    long_repeats = words[:1000] + words[:250]
+    df = spark.createDataFrame([(1, " ".join(one_paragraph_twice)), (2, " ".join(long_repeats)), (3, " ".join(words[:9000] * 2))],
+                               "doc_id long, text string")
+    assert {r["doc_id"]: r["kept"] for r in judge_repetition(df).collect()} == {1: True, 2: False, 3: False}
+
+
 def test_licence_notices(spark):
     texts = [prose(200) + "\nReleased under the MIT License.\n" + prose(20), "licensed under cc by-nc 4.0", prose(50), None]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
