@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from funnelcast.operators.filters import window_bounds
 from funnelcast.plans import crm, identity, leadtime, people, refresh, reports, views, visits, web
-from funnelcast.schemas import CHANNEL_DAILY_COLUMNS, ENROLMENT_COLUMNS, LEAD_COLUMNS, WEB_EVENT_COLUMNS
+from funnelcast.schemas import (CHANNEL_DAILY_COLUMNS, ENROLMENT_COLUMNS, FUNNEL_COLUMNS, LEAD_COLUMNS,
+                                WEB_EVENT_COLUMNS)
 from funnelcast.session import configure
-from funnelcast.sources.inputs import read_input, table_path
+from funnelcast.sources.inputs import read_input, table_path, table_scan
 from funnelcast.sources.landing import land_snapshot
 from funnelcast.sources.partitioned import read_window
 from funnelcast.sources.shards import daily_shards, read_events, sharded_scan
@@ -249,9 +250,16 @@ def attribution_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- Channel reports -----------------------------------------------------------
 
-def paid_channel_trend(spark: SparkSession, root: str, min_sessions: int = 200) -> DataFrame:
+def _daily_funnel(spark: SparkSession, root: str, workspace: str | None) -> DataFrame:
+    """The stored daily funnel of a workspace, of which reports read only their dates; else one computed from the export."""
+    if workspace is None:
+        return channel_daily_full(spark, root)
+    return table_scan(spark, open_workspace(configure(spark), workspace).table("channel_daily"), FUNNEL_COLUMNS)
+
+
+def paid_channel_trend(spark: SparkSession, root: str, min_sessions: int = 200, workspace: str | None = None) -> DataFrame:
     """Paid channel-days of over ``min_sessions`` sessions since 2025-01-01 with 30-day rolling rates."""
-    return reports.paid_channel_trend(channel_daily_full(spark, root), min_sessions=min_sessions)
+    return reports.paid_channel_trend(_daily_funnel(spark, root, workspace), min_sessions=min_sessions)
 
 
 def rolling_channel_rates(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
@@ -259,14 +267,16 @@ def rolling_channel_rates(spark: SparkSession, root: str, days: int = 30) -> Dat
     return reports.rolling_channel_rates(channel_daily_full(spark, root), days=days)
 
 
-def channel_leaderboard(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def channel_leaderboard(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                        workspace: str | None = None) -> DataFrame:
     """Top 20 channels of the last 31 days, ranked on the percentage text."""
-    return reports.channel_leaderboard(channel_daily_full(spark, root), run_date)
+    return reports.channel_leaderboard(_daily_funnel(spark, root, workspace), run_date)
 
 
-def channel_leaderboard_numeric(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def channel_leaderboard_numeric(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE,
+                                workspace: str | None = None) -> DataFrame:
     """Top 20 channels of the last 31 days, ranked on the numeric rate."""
-    return reports.channel_leaderboard(channel_daily_full(spark, root), run_date, order="numeric")
+    return reports.channel_leaderboard(_daily_funnel(spark, root, workspace), run_date, order="numeric")
 
 
 def channel_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -9,10 +9,8 @@ plans as a nested loop, and every blank contact shares one hash, so:
 - the earliest matching touch is computed from one row per key (the earliest
   touch of each hash): if any touch of a key precedes the conversion, the
   earliest does, so the join is many-to-one;
-- the blank hash, which can hold a large share of all rows, is salted: its
-  conversion rows spread over ``salt_buckets`` partitions (at least 32, else
-  the shuffle partition count) and its single pre-aggregated touch row is
-  replicated once per bucket.
+- a contact shared by many rows, above all the blank one, is spread over all tasks
+  (:mod:`funnelcast.operators.skew`).
 """
 
 from __future__ import annotations
@@ -21,14 +19,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from funnelcast.functions.contacts import BLANK_HASH
+from funnelcast.operators.skew import spread_hot_keys
 from funnelcast.workspace import checkpoint_dir
 
 UNIT_KEYS = ["business_key", "brand_name", "inscricao_ts"]
 EMAIL, PHONE = "e", "p"
 
-# Fewest partitions the blank hash's conversion rows are spread over; by default
-# the session's shuffle partition count (sized to the data on a cluster) is used
-# when larger.
+# Fewest partitions that the lead-time view, which is fixed SQL, spreads the blank hash's rows over.
 MIN_SALT_BUCKETS = 32
 
 
@@ -57,26 +54,18 @@ def earliest_touch_per_key(touches: DataFrame, touch_time: str = "dt_lead") -> D
 
 def earliest_match(conversions: DataFrame, touches: DataFrame, conv_time: str = "inscricao_ts",
                    touch_time: str = "dt_lead", unit_keys=UNIT_KEYS, match_blank: bool = True,
-                   salt_buckets: int | None = None) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """One row per distinct unit with ``first_contact_ts``, NULL when nothing matches.
 
-    ``match_blank=False`` never counts a shared hash of the empty text.
-    ``salt_buckets`` defaults to :func:`salt_buckets_for` the session.
+    ``match_blank=False`` never counts a shared hash of the empty text. ``partitions``
+    is how many tasks a hot contact is spread over, by default as many as a shuffle has.
     """
-    salt_buckets = salt_buckets or salt_buckets_for(conversions.sparkSession)
     conv = conversions.select(*unit_keys, F.inline(_keyed(F.col("email_hash"), F.col("phone_hash"))))
     firsts = earliest_touch_per_key(touches, touch_time)
-    blank = _is_blank(F.col("key"))
-    if match_blank:
-        spread = F.pmod(F.xxhash64(*unit_keys), F.lit(salt_buckets))
-        conv = conv.withColumn("salt", F.when(blank, spread).otherwise(F.lit(0)))
-        firsts = firsts.withColumn("salt", F.explode(
-            F.when(blank, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))))
-        joined = conv.join(firsts, ["kind", "key", "salt"], "left")
-    else:
-        # A NULL key never matches, so blank rows stay in one left join unmatched.
-        conv = conv.withColumn("key", F.when(~blank, F.col("key")))
-        joined = conv.join(firsts.where(~blank), ["kind", "key"], "left")
+    if not match_blank:
+        firsts = firsts.where(~_is_blank(F.col("key")))
+    conv, firsts = spread_hot_keys(conv, firsts, ["kind", "key"], list(unit_keys), partitions)
+    joined = conv.join(firsts, ["kind", "key", "_piece"], "left")
     usable = F.when(F.col("first") <= F.col(conv_time), F.col("first"))
     return joined.groupBy(*unit_keys).agg(F.min(usable).alias("first_contact_ts"))
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from funnelcast.functions.contacts import (BLANK_HASH, clean_label, contact_columns, name_parts,
                                            sha256_hex, surrogate_key)
 from funnelcast.functions.temporal import parse_enrolment_time, utc_date
-from funnelcast.operators.filters import ingestion_stamp, trailing_window
+from funnelcast.operators.filters import ingestion_stamp, require_not_null, trailing_window
 from funnelcast.schemas import ENROLMENT_COLUMNS, LEAD_COLUMNS, RAW_ENROLMENTS
 
 PASS_THROUGH = ["idmarca", "dsmodalidade", "periodocaptacao", "uf", "municipio"]
@@ -36,7 +36,7 @@ def enrolments_clean(raw: DataFrame, at=None) -> DataFrame:
         ts.alias("inscricao_ts"),
         ingestion_stamp(at).alias("_ingestion_ts"),
     )
-    return (parsed.where(F.col("inscricao_ts").isNotNull())
+    return (require_not_null(parsed, "inscricao_ts")
             .withColumn("inscricao_dt", utc_date(F.col("inscricao_ts")))
             .select(*ENROLMENT_COLUMNS))
 
@@ -52,7 +52,7 @@ def leads_clean(raw: DataFrame, at=None) -> DataFrame:
     contact (it repeats across touches), not a row.
     """
     c = contact_columns(F.col("nome"), F.col("email"), F.col("celular"))
-    cleaned = raw.where(F.col("dt_lead").isNotNull()).select(
+    cleaned = require_not_null(raw, "dt_lead").select(
         *[c[k].alias(k) for k in ("complete_name", "name_clean", "first_name", "last_name",
                                   "email_raw", "email_normalized", "email_is_valid", "email_hash",
                                   "phone_raw", "phone_digits", "phone_e164", "phone_hash")],

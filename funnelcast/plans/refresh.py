@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from funnelcast import schemas
 from funnelcast.functions.temporal import as_date
-from funnelcast.operators.filters import ingestion_stamp, window_bounds
+from funnelcast.operators.filters import stamp_ingestion, window_bounds
 from funnelcast.operators.funnel import is_purchase
 from funnelcast.operators.ranking import leaderboard_order
 from funnelcast.plans import crm, web
@@ -98,7 +98,7 @@ def refresh_purchases(spark: SparkSession, ws: Workspace, run_date, days: int =
                       at=None, run: Run | None = None) -> WindowWrite:
     start, end = window_bounds(run_date, days)
     events = read_window(spark, ws.table("web_events"), "event_date", start, end)
-    rows = web.purchases(events).withColumn("_ingestion_ts", ingestion_stamp(at))
+    rows = stamp_ingestion(web.purchases(events), at)
     return replace_date_window(spark, rows.select(*schemas.WEB_EVENT_COLUMNS), ws.table("purchases"),
                                "event_date", start, end, run=run)
 
@@ -109,7 +109,7 @@ def refresh_channel_daily(spark: SparkSession, ws: Workspace, run_date, days: in
     events = read_window(spark, ws.table("web_events"), "event_date", start, end)
     bought = read_window(spark, ws.table("purchases"), "event_date", start, end)
     daily = web.channel_daily_from_tables(events, bought, null_safe=False)
-    rows = daily.withColumn("_ingestion_ts", ingestion_stamp(at)).select(*schemas.CHANNEL_DAILY_COLUMNS)
+    rows = stamp_ingestion(daily, at).select(*schemas.CHANNEL_DAILY_COLUMNS)
     return replace_date_window(spark, rows, ws.table("channel_daily"), "event_dt", start, end, run=run)
 
 

@@ -9,11 +9,11 @@ from funnelcast.functions.temporal import from_micros, parse_event_date
 from funnelcast.functions.web import (PAID_CHANNEL_PATTERN, channel_key, event_param,
                                       is_paid_channel, numeric_param, param_keys,
                                       resolve_attribution)
-from funnelcast.operators.filters import ingestion_stamp, trailing_window
-from funnelcast.operators.funnel import (approx_channel_funnel, channel_funnel, channel_totals,
+from funnelcast.operators.filters import (filter_events, ingestion_stamp, require_not_null, trailing_window,
+                                          window_bounds)
+from funnelcast.operators.funnel import (PURCHASE_EVENT, approx_channel_funnel, channel_funnel, channel_totals,
                                          is_purchase, is_session)
 from funnelcast.functions.temporal import shard_suffix
-from funnelcast.operators.filters import window_bounds
 from funnelcast.sources.shards import daily_shards, shard_date, shard_range
 
 
@@ -74,7 +74,7 @@ def web_events_window(raw: DataFrame, run_date, days: int = 4, at=None) -> DataF
 
 def purchases(events: DataFrame) -> DataFrame:
     """Purchase events (exact name) with a transaction id; repeats stay."""
-    return events.where(is_purchase())
+    return require_not_null(filter_events(events, PURCHASE_EVENT), "transaction_id")
 
 
 def with_channel(events: DataFrame) -> DataFrame:

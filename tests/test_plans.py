@@ -26,7 +26,9 @@ def test_shard_range_is_pushed_to_the_scan(spark, sf001):
 
 def test_identity_join_scans_each_table_once(spark, sf001):
     plan = physical(jobs.first_touch(spark, sf001))
-    assert plan.count("crm_enrolments.parquet") == 1 and plan.count("crm_leads.parquet") == 1
+    # Enrolments were stored in the one pass that looked for hot contacts; the plan reads that copy.
+    assert plan.count("crm_enrolments.parquet") == 0 and plan.count("Scan ExistingRDD[business_key") == 1
+    assert plan.count("crm_leads.parquet") == 1
 
 
 def test_lead_scan_reads_only_needed_columns(spark, sf001):

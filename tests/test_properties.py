@@ -57,7 +57,7 @@ def test_earliest_match_equals_brute_force(spark, conv, touches, match_blank):
                                       "email_hash string, phone_hash string")
     t = spark.createDataFrame(t_rows, "dt_lead timestamp, email_hash string, phone_hash string")
     got = {(r.business_key, r.inscricao_ts): r.first_contact_ts
-           for r in earliest_match(c, t, match_blank=match_blank, salt_buckets=3).collect()}
+           for r in earliest_match(c, t, match_blank=match_blank, partitions=3).collect()}
     want = {}
     for k, _, ts, e, p in c_rows:
         cands = [tt for tt, te, tp in t_rows if tt <= ts and (
