@@ -21,21 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.repetition import BATCH_WORDS, SuffixArray
+from funnelcast.llm.repetition import BATCH_WORDS, SuffixArray, last_smaller
 
 MIN_WORDS = 24
 MIN_TURNS = 3
 
 
-def _last_smaller(values: np.ndarray) -> np.ndarray:
-    """For each place the nearest earlier one with a smaller value. Both ends must hold less than all between them."""
-    found = np.maximum(np.arange(len(values)) - 1, 0)
-    open_ = np.arange(1, len(values) - 1)
-    while len(open_ := open_[values[found[open_]] >= values[open_]]):
-        found[open_] = found[found[open_]]
-    return found
-
-
 def _interval_parts(common: np.ndarray) -> tuple[np.ndarray, ...]:
     """depth, low, high of the interval and begin, end of the part, for all parts but each interval's largest.
 
@@ -43,8 +34,8 @@ def _interval_parts(common: np.ndarray) -> tuple[np.ndarray, ...]:
     words shared by neighbours.
     """
     edges = np.r_[-1, common, -1]
-    low = _last_smaller(edges)
-    high = len(edges) - 1 - _last_smaller(edges[::-1])[::-1]
+    low = last_smaller(edges)
+    high = len(edges) - 1 - last_smaller(edges[::-1])[::-1]
     cut = np.flatnonzero(edges > 0)
     # Edges of equal depth and range cut one interval into its parts.
     cut = cut[np.argsort(low[cut] * len(edges) + high[cut], kind="stable")]

@@ -8,14 +8,18 @@ suffixes are sorted only where a repeat is possible:
    windows unique. Consecutive windows with one anchor form a stretch.
 2. Stretches that are equal as a whole are exact repeats of the earliest one.
 3. The different stretches of one anchor, each read once, get an enhanced suffix
-   array. Its common-prefix intervals of at least 100 bytes are the repeats with
-   all their occurrences. All but the earliest are removed; longer repeats come out
-   whole, as the spans of neighbouring windows are united. An anchor with very
-   many different stretches is split by window content instead.
+   array. Its common-prefix intervals of at least 100 bytes are repeats that can't be
+   extended to the right. Those whose occurrences follow different bytes can't be
+   extended to the left either: these are the maximal repeats, with all their
+   occurrences. All but the earliest are removed. An anchor with very many
+   different stretches is split by window content instead.
+
+Intermediate tables are written as Parquet, which takes half the space of checkpoints.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from funnelcast.llm.dart_minhash import mix
-from funnelcast.llm.repetition import suffix_ranks
+from funnelcast.llm.repetition import SuffixArray, last_smaller
 from funnelcast.workspace import checkpoint_dir
 
 LENGTH = 100
@@ -107,39 +111,65 @@ def _packed(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(pack, schema)
 
 
-def repeated_windows(texts: list[bytes], bucket: np.ndarray, order: np.ndarray, start: np.ndarray) -> list[np.ndarray]:
-    """For each text, which of its 100-byte windows occur earlier in a text of the same bucket.
+def maximal_repeats(texts: list[bytes], bucket: np.ndarray, least: int = LENGTH) -> tuple[np.ndarray, ...]:
+    """Every maximal repeat of at least ``least`` bytes among texts of one bucket, with all its occurrences.
 
-    (order, start) is the place of a text in the corpus. Suffixes are sorted in
-    one array; neighbours with 100 common bytes belong to one interval, in which
-    all but the earliest occurrence are repeats.
+    Returns group, text, place and length, one row per occurrence, groups in order.
+    ``bucket`` has a number for each text, ascending.
     """
-    sizes = np.array([len(t) for t in texts])
-    data = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64)
+    sizes = np.array([len(t) + 1 for t in texts])
+    ends = np.cumsum(sizes)
     owner = np.repeat(np.arange(len(texts)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    window = np.flatnonzero(place <= sizes[owner] - LENGTH)
-    interval = suffix_ranks(data, bucket[owner], owner, LENGTH)[window]
-    at = np.lexsort((start[owner[window]] + place[window], order[owner[window]], interval))
-    first = np.r_[True, interval[at][1:] != interval[at][:-1]]
-    repeat = np.zeros(len(window), bool)
-    repeat[at[~first]] = True
-    return np.split(repeat, np.cumsum(sizes - LENGTH + 1)[:-1])
-
-
-def _spans(flags: np.ndarray, start: int) -> Iterator[tuple[int, int]]:
-    edges = np.flatnonzero(np.diff(np.r_[0, flags.astype(np.int8), 0]))
-    for a, b in edges.reshape(-1, 2).tolist():
-        yield start + a, start + b - 1 + LENGTH
+    data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64)
+    data[ends - 1] = 256 + np.arange(len(texts))  # a text's end equals nothing else
+    array = SuffixArray(data, bucket[owner])
+    depth = np.r_[-1, array.common, -1]
+    low = last_smaller(depth, least)
+    high = len(depth) - 1 - last_smaller(depth[::-1], least)[::-1]
+    cut = np.flatnonzero(depth >= least)
+    _, first = np.unique(low[cut] * len(depth) + high[cut], return_index=True)
+    cut = cut[first]
+    before = data[array.suffix - 1]
+    changes = np.r_[0, np.cumsum(before[1:] != before[:-1])]
+    cut = cut[changes[high[cut] - 1] > changes[low[cut]]]
+    count = high[cut] - low[cut]
+    group = np.repeat(np.arange(len(cut)), count)
+    at = array.suffix[np.arange(len(group)) - np.repeat(np.cumsum(count) - count, count) + low[cut][group]]
+    return group, owner[at], at - (ends - sizes)[owner[at]], depth[cut][group]
+
+
+def repeated_parts(texts: list[bytes], bucket: np.ndarray, order: np.ndarray,
+                   start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, begin and end (in the document) of all occurrences but the earliest of each repeat, united where they touch.
+
+    (order, start) is the place of a text in the corpus.
+    """
+    group, text, place, length = maximal_repeats(texts, bucket)
+    begin = start[text] + place
+    at = np.lexsort((begin, order[text], group))
+    later = at[np.r_[False, group[at][1:] == group[at][:-1]][:len(at)]]
+    text, begin, end = text[later], begin[later], (begin + length)[later]
+    at = np.lexsort((begin, text))
+    text, begin, end = text[at], begin[at], end[at]
+    lift = text * (int(end.max(initial=0)) + 1)  # spans of later texts lie beyond those of earlier ones
+    reached = np.maximum.accumulate(end + lift)
+    new = np.r_[True, (begin + lift)[1:] > reached[:-1]][:len(text)]
+    return text[new], begin[new], (reached - lift)[np.r_[new[1:], True][:len(text)]]
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows, written once to the shared folder."""
+    path = f"{checkpoint_dir(df.sparkSession)}/repeats-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, begin, end: byte spans that occur earlier; they may overlap. Ids must be unique and not NULL."""
     every = _corpus_stretches(docs)
-    often = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
-    seen = every.join(often, "anchor").checkpoint()
-    kinds = seen.groupBy("anchor", "content").agg(
-        F.min(F.struct("doc_id", "start", "count")).alias("first")).checkpoint()
+    often = _stored(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor"))
+    seen = _stored(every.join(often, "anchor"))
+    kinds = _stored(seen.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "count")).alias("first")))
     copies = seen.join(kinds, ["anchor", "content"]).where(
         (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") != F.col("first.start"))).select(
         "doc_id", F.col("start").alias("begin"), (F.col("start") + F.col("count") + LENGTH - 1).alias("end"))
@@ -159,20 +189,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)],
                                                  ["doc_id", "start", "anchor", "kinds", "text"])
 
-    read = _packed(docs.select("doc_id", "text")).join(wanted, "doc_id").mapInArrow(
-        cut, "doc_id long, start long, anchor long, kinds long, text binary").checkpoint()
+    read = _stored(_packed(docs.select("doc_id", "text")).join(wanted, "doc_id").mapInArrow(
+        cut, "doc_id long, start long, anchor long, kinds long, text binary"))
 
     def resolve(frame: pd.DataFrame) -> pd.DataFrame:
         _, bucket = np.unique(frame["anchor"].to_numpy(), return_inverse=True)
         frame = frame.assign(bucket=bucket).sort_values("bucket")
-        rows = []
-        starts = frame["start"].tolist()
-        found = repeated_windows(frame["text"].tolist(), frame["bucket"].to_numpy(), frame["doc_id"].to_numpy(),
-                                 frame["start"].to_numpy())
-        for doc_id, start, flags in zip(frame["doc_id"].tolist(), starts, found):
-            if flags.any():
-                rows += [(doc_id, a, b) for a, b in _spans(flags, start)]
-        return pd.DataFrame(rows, columns=["doc_id", "begin", "end"], dtype="int64")
+        ids = frame["doc_id"].to_numpy()
+        text, begin, end = repeated_parts(frame["text"].tolist(), frame["bucket"].to_numpy(), ids, frame["start"].to_numpy())
+        return pd.DataFrame({"doc_id": ids[text], "begin": begin, "end": end})
 
     small = read.where(F.col("kinds") <= MAX_STRETCHES)
     tasks = max(1, small.count() // 5_000)

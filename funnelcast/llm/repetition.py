@@ -95,27 +95,16 @@ def longest_repeats(words: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return longest
 
 
-def suffix_ranks(values: np.ndarray, group: np.ndarray, owner: np.ndarray, length: int) -> np.ndarray:
-    """Numbers that are equal where ``length`` values from there on are equal, within one group.
+def last_smaller(values: np.ndarray, least: int = 0) -> np.ndarray:
+    """For each value from ``least`` on, the nearest earlier place with a smaller one.
 
-    ``owner`` tells the text of each value, in ascending order, as ``group``
-    does; a suffix that ends early equals no other. The ranks of a suffix array
-    are refined by doubling until the wanted length is reached.
+    Both ends must hold less than ``least`` and all between them.
     """
-    n = len(values)
-    last = np.searchsorted(owner, owner, "right")
-    order, first = _groups(group.astype(np.int64) * (int(values.max(initial=0)) + 1) + values)
-    rank = np.empty(n, np.int64)
-    rank[order] = first
-    width = 1
-    while width < length:
-        step = min(width, length - width)
-        open_ = np.flatnonzero((np.bincount(rank)[rank] > 1) & (np.arange(n) + width + step <= last))
-        order, first = _groups(rank[open_] * (2 * n) + rank[open_ + step])
-        rank = np.arange(n) + n  # a suffix that is alone or too short has a number of its own
-        rank[open_[order]] = open_[order][first]
-        width += step
-    return rank
+    found = np.maximum(np.arange(len(values)) - 1, 0)
+    open_ = np.flatnonzero(values >= least)
+    while len(open_ := open_[values[found[open_]] >= values[open_]]):
+        found[open_] = found[found[open_]]
+    return found
 
 
 def covered(longest: np.ndarray, least: int) -> np.ndarray:
