@@ -138,6 +138,23 @@ def maximal_repeats(texts: list[bytes], bucket: np.ndarray, least: int = LENGTH)
     return group, owner[at], at - (ends - sizes)[owner[at]], depth[cut][group]
 
 
+def may_repeat(texts: list[bytes], bucket: np.ndarray) -> np.ndarray:
+    """Which texts share a 100-byte window with one of their bucket, by hash; all others hold no repeat."""
+    sizes = np.array([len(t) for t in texts])
+    owner = np.repeat(np.arange(len(texts)), sizes - LENGTH + 1)
+    windows = np.arange(len(owner)) + owner * (LENGTH - 1)
+    with np.errstate(over="ignore"):
+        grams = _gram_hashes(np.frombuffer(b"".join(texts), np.uint8))
+        key = bucket[owner].astype(np.uint64)
+        for at in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+            key = mix(key + grams[windows + at])
+    order = np.argsort(key)
+    same = key[order][1:] == key[order][:-1]
+    found = np.zeros(len(texts), bool)
+    found[owner[order[np.r_[same, False] | np.r_[False, same]]]] = True
+    return found
+
+
 def repeated_parts(texts: list[bytes], bucket: np.ndarray, order: np.ndarray,
                    start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, begin and end (in the document) of all occurrences but the earliest of each repeat, united where they touch.
@@ -195,6 +212,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     def resolve(frame: pd.DataFrame) -> pd.DataFrame:
         _, bucket = np.unique(frame["anchor"].to_numpy(), return_inverse=True)
         frame = frame.assign(bucket=bucket).sort_values("bucket")
+        frame = frame[may_repeat(frame["text"].tolist(), frame["bucket"].to_numpy())]
+        if frame.empty:
+            return pd.DataFrame({"doc_id": [], "begin": [], "end": []}, dtype="int64")
         ids = frame["doc_id"].to_numpy()
         text, begin, end = repeated_parts(frame["text"].tolist(), frame["bucket"].to_numpy(), ids, frame["start"].to_numpy())
         return pd.DataFrame({"doc_id": ids[text], "begin": begin, "end": end})
