@@ -118,14 +118,15 @@ def _matches(hashes: np.ndarray, text_of: np.ndarray, templates: list[tuple[str,
     """Text, license, containment, first and last shingle of each template's best place in each text."""
     seeds = np.arange(1, BANDS + 1, dtype=np.uint64) * np.uint64(0x632BE59BD9B4E019)
     begins = np.searchsorted(text_of, text_of)
-    by_width: dict[int, list[int]] = {}
-    for i, (_, own, _) in enumerate(templates):
-        by_width.setdefault(1 << (len(own) - 1).bit_length(), []).append(i)
+    by_width: dict[tuple[int, bool], list[int]] = {}
+    for i, (_, own, least) in enumerate(templates):
+        whole = least == 1
+        by_width.setdefault((len(own) if whole else 1 << (len(own) - 1).bit_length(), whole), []).append(i)
     met: list[set[int]] = [set() for _ in templates]
-    for width, members in by_width.items():
-        step = max(1, width // 4)
-        # A window of one shingle equals its template or doesn't, whatever the seed.
-        for seed in seeds[:1] if width == 1 else seeds:
+    for (width, whole), members in by_width.items():
+        step = 1 if whole else max(1, width // 4)
+        # A notice that must be there whole fills one of the windows of its size, so one band always meets it.
+        for seed in seeds[:1] if whole else seeds:
             minima = _window_minima(mix(hashes ^ seed), width + step - 1)[::step]
             wanted = np.array([mix(templates[i][1] ^ seed).min() for i in members])
             order = np.argsort(wanted)
