@@ -15,12 +15,14 @@ the tasks; all others are looked up by a join.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from copy import deepcopy
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,100 +30,129 @@ from funnelcast.llm.chunks import tokenizer_file
 from funnelcast.llm.pieces import MODEL, PieceEncoder
 from funnelcast.workspace import checkpoint_dir
 
-WIDTH, HIDDEN = 32, 64
+WIDTH, HIDDEN = 16, 32
 WINDOW, CONTEXT = 32, 8
-CLASSES, SHARED = 256, 32
-BATCH = 192
+GROUPS, MEMBERS = 32, 32
+SHARED = 32  # classes that all rarer ids share
+LARGEST = np.float32(40)  # of a score before it becomes a share
+BATCH = 128  # windows a step; small batches stay in the cache
 ROUNDS = 8
+HELD_OUT = -1
 # A smaller corpus is read several times, until this many ids have been predicted.
 LEAST_IDS = 3_700_000
 TOGETHER_IDS = 1_000_000  # ids that a task holds for training
-TASK_IDS = 4_000_000  # with fewer, a task takes too few steps between two averages to learn well
+TASK_IDS = 400_000  # with fewer a round, a task takes too few steps between two averages to learn well
 SLICE = 1 << 16  # weights that are averaged together
-POWER = 8
-TOGETHER = 16  # windows scored at once; small batches stay in the cache
+HALFWAY = 64  # sums of the tasks' changes before the last one
+TOGETHER = 128  # windows scored at once
 FREQUENT_WORDS = 50_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def _weights(base: np.ndarray) -> np.ndarray:
-    """``base`` to the power POWER by repeated squaring."""
-    out = base * base
-    for _ in range(POWER.bit_length() - 2):
-        np.multiply(out, out, out=out)
-    return out
-
-
 class AttentionModel:
-    """One attention layer and one hidden layer over ``vocabulary`` ids; the last id ends a text."""
+    """One attention layer and one hidden layer over ``vocabulary`` ids; the last id ends a text.
+
+    What follows is predicted in two small steps: one of GROUPS groups, then one of the group's MEMBERS classes.
+    """
 
     def __init__(self, id_counts: np.ndarray, seed: int = 5):
         self.end = len(id_counts) - 1
         order = np.argsort(-id_counts, kind="stable")
-        own = CLASSES - SHARED
+        own, classes = GROUPS * MEMBERS - SHARED, GROUPS * MEMBERS
         self.classes = np.empty(len(order), np.int64)
-        self.classes[order[:own]] = np.arange(own)
+        self.classes[order[:own]] = np.arange(len(order[:own]))
         # The others are dealt to classes of about equal use.
         rest = id_counts[order[own:]] + 0.1
         self.classes[order[own:]] = own + np.minimum(np.cumsum(rest) / rest.sum() * SHARED, SHARED - 1).astype(int)
         smooth = id_counts + 0.1
-        self.within = np.log(smooth / np.bincount(self.classes, smooth)[self.classes]).astype(np.float32)
+        uses = np.bincount(self.classes, smooth, classes)
+        self.within = np.log(smooth / uses[self.classes]).astype(np.float32)
+        uses = np.maximum(uses, 1e-3).reshape(GROUPS, MEMBERS)
         rng = np.random.default_rng(seed)
-        normal = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
+        normal = lambda *shape: (rng.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
         d = WIDTH
-        self.p = {"embed": normal(len(order), d) * np.float32(np.sqrt(len(order)) * 0.3), "query": normal(d, d),
-                  "key": normal(d, d), "value": normal(d, d), "far": np.zeros(WINDOW, np.float32),
-                  "own": normal(d, HIDDEN), "seen": normal(d, HIDDEN), "shift": np.zeros(HIDDEN, np.float32),
-                  "out": normal(HIDDEN, CLASSES) * np.float32(0.3),
-                  "bias": np.log(np.bincount(self.classes, smooth, CLASSES) / smooth.sum()).astype(np.float32)}
+        # ``read`` gives query, key, value and a place's own part of the hidden layer at once.
+        self.p = {"embed": normal(len(order), d) * np.float32(np.sqrt(len(order)) * 0.3),
+                  "read": normal(d, 3 * d + HIDDEN), "far": np.zeros(WINDOW, np.float32),
+                  "seen": normal(d, HIDDEN), "shift": np.zeros(HIDDEN, np.float32),
+                  "group": normal(HIDDEN, GROUPS) * np.float32(0.3),
+                  "group_bias": np.log(uses.sum(1) / uses.sum()).astype(np.float32),
+                  "member": normal(GROUPS, HIDDEN, MEMBERS) * np.float32(0.3),
+                  "member_bias": np.log(uses / uses.sum(1, keepdims=True)).astype(np.float32)}
+        self.p["read"][:, :d] /= np.float32(np.sqrt(d))
         self.distance = np.maximum(np.arange(WINDOW)[:, None] - np.arange(WINDOW), 0)
 
-    def _forward(self, ids: np.ndarray, text: np.ndarray, since: int) -> tuple[np.ndarray, ...]:
-        """Class weights of what follows each place from ``since`` on, their sum, and what the gradient needs.
-
-        A class of score x weighs (1 + x/POWER)^POWER, which is never negative, shaped like the exponential and
-        several times faster. Probabilities are shares of the sum, so they are a proper distribution.
-        """
-        p = self.p
-        x = p["embed"][ids]
-        query, key, value = x[:, since:] @ p["query"], x @ p["key"], x @ p["value"]
-        query *= np.float32(1 / np.sqrt(WIDTH))
-        score = query @ key.transpose(0, 2, 1)
+    def _read(self, ids: np.ndarray, text: np.ndarray, since: int) -> tuple[np.ndarray, ...]:
+        """The hidden layer at each place from ``since`` on, and what its gradient needs."""
+        p, d = self.p, WIDTH
+        x = p["embed"].take(ids.ravel(), 0)
+        found = (x @ p["read"]).reshape(*ids.shape, -1)
+        query, key, value, own = (found[..., :d], found[..., d:2 * d], found[..., 2 * d:3 * d], found[..., 3 * d:])
+        score = query[:, since:] @ key.transpose(0, 2, 1)
         score += np.where(np.arange(WINDOW) > np.arange(since, WINDOW)[:, None], np.float32(-1e9),
                           p["far"][self.distance[since:]])
-        np.exp(score, out=score)
-        if (text[:, 0] != text[:, -1]).any():
-            score *= text[:, since:, None] == text[:, None]
-        score /= score.sum(-1, keepdims=True)
-        seen = score @ value
-        hidden = np.maximum(x[:, since:] @ p["own"] + seen @ p["seen"] + p["shift"], 0)
-        base = hidden.reshape(-1, HIDDEN) @ (p["out"] * np.float32(1 / POWER))
-        base += p["bias"] * np.float32(1 / POWER) + np.float32(1)
-        base = base.reshape(*hidden.shape[:2], CLASSES)
-        out = _weights(base)
-        return out, out @ np.ones(CLASSES, np.float32), base, x, query, key, value, score, seen, hidden
+        np.exp(np.minimum(score, LARGEST, out=score), out=score)
+        mixed = np.flatnonzero(text[:, 0] != text[:, -1])
+        score[mixed] *= text[mixed, since:, None] == text[mixed, None]
+        score /= (score @ np.ones(WINDOW, np.float32))[..., None] + np.float32(1e-30)
+        seen = (score @ value).reshape(-1, d)
+        hidden = seen @ p["seen"]
+        hidden += own[:, since:].reshape(-1, HIDDEN)
+        hidden += p["shift"]
+        return np.maximum(hidden, 0, out=hidden), x, query, key, value, score, seen
+
+    def _choose(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Shares of the groups and of the target group's members; rows are put in order of that group."""
+        order = np.argsort((target // MEMBERS).astype(np.uint16), kind="stable")
+        hidden, target = hidden[order], target[order]
+        group = target // MEMBERS
+        first = hidden @ self.p["group"] + self.p["group_bias"]
+        second = self.p["member_bias"][group]
+        ends = np.searchsorted(group, np.arange(GROUPS + 1))
+        for g in np.flatnonzero(np.diff(ends)):
+            second[ends[g]:ends[g + 1]] += hidden[ends[g]:ends[g + 1]] @ self.p["member"][g]
+        for out in (first, second):
+            np.exp(np.clip(out, -LARGEST, LARGEST, out=out), out=out)
+            out /= (out @ np.ones(out.shape[1], np.float32))[:, None]
+        return first, second, order, hidden, group, target % MEMBERS, ends
 
     def _gradients(self, ids: np.ndarray, text: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        p, flat = self.p, lambda a: a.reshape(-1, a.shape[-1])
-        out, total, base, x, query, key, value, score, seen, hidden = self._forward(ids, text, 0)
-        d_out = out / total[..., None]
-        np.put_along_axis(d_out, target[..., None], np.take_along_axis(d_out, target[..., None], -1) - 1, -1)
-        d_out /= target.size * np.where(np.abs(base) < 0.1, np.float32(0.1), base)
-        d_hidden = (d_out @ p["out"].T) * (hidden > 0)
-        d_seen = d_hidden @ p["seen"].T
+        """The gradient of every weight; that of ``embed`` has a row for each of the sorted distinct ids."""
+        p, d = self.p, WIDTH
+        hidden, x, query, key, value, score, seen = self._read(ids, text, 0)
+        first, second, order, rows, group, member, ends = self._choose(hidden, target.ravel())
+        at = np.arange(len(order))
+        first[at, group] -= 1
+        second[at, member] -= 1
+        first /= np.float32(len(order))
+        second /= np.float32(len(order))
+        d_rows = first @ p["group"].T
+        d_member, d_member_bias = np.zeros_like(p["member"]), np.zeros_like(p["member_bias"])
+        for g in np.flatnonzero(np.diff(ends)):
+            own = slice(ends[g], ends[g + 1])
+            d_rows[own] += second[own] @ p["member"][g].T
+            d_member[g], d_member_bias[g] = rows[own].T @ second[own], second[own].sum(0)
+        d_rows *= rows > 0
+        d_hidden = np.empty_like(hidden)
+        d_hidden[order] = d_rows
+        d_seen = (d_hidden @ p["seen"].T).reshape(value.shape)
         d_score = d_seen @ value.transpose(0, 2, 1)
-        d_score = score * (d_score - (d_score * score).sum(-1, keepdims=True))
-        d_value = score.transpose(0, 2, 1) @ d_seen
-        scale = np.float32(np.sqrt(WIDTH))
-        d_query, d_key = d_score @ key / scale, d_score.transpose(0, 2, 1) @ query
-        d_x = d_hidden @ p["own"].T + d_query @ p["query"].T + d_key @ p["key"].T + d_value @ p["value"].T
-        d_embed = np.zeros_like(p["embed"])
-        np.add.at(d_embed, ids.ravel(), flat(d_x))
+        d_score -= np.einsum("bij,bij->bi", d_score, score)[..., None]
+        d_score *= score
+        d_read = np.empty((*ids.shape, 3 * d + HIDDEN), np.float32)
+        d_read[..., :d] = d_score @ key
+        d_read[..., d:2 * d] = d_score.transpose(0, 2, 1) @ query
+        d_read[..., 2 * d:3 * d] = score.transpose(0, 2, 1) @ d_seen
+        d_read[..., 3 * d:] = d_hidden.reshape(*ids.shape, HIDDEN)
+        d_read = d_read.reshape(len(x), -1)
+        by_id = np.argsort(ids.ravel().astype(np.uint16), kind="stable")
+        found = ids.ravel()[by_id]
+        last = np.flatnonzero(np.r_[found[1:] != found[:-1], True])
+        sums = np.cumsum((d_read @ p["read"].T)[by_id], 0, np.float64)[last]
         far = np.bincount(self.distance.ravel(), d_score.sum(0).ravel(), WINDOW).astype(np.float32)
-        return {"embed": d_embed, "query": flat(x).T @ flat(d_query), "key": flat(x).T @ flat(d_key),
-                "value": flat(x).T @ flat(d_value), "far": far, "own": flat(x).T @ flat(d_hidden),
-                "seen": flat(seen).T @ flat(d_hidden), "shift": flat(d_hidden).sum(0),
-                "out": flat(hidden).T @ flat(d_out), "bias": flat(d_out).sum(0)}
+        return {"embed": np.diff(sums, axis=0, prepend=0).astype(np.float32), "read": x.T @ d_read, "far": far,
+                "seen": seen.T @ d_hidden, "shift": d_hidden.sum(0), "group": rows.T @ first,
+                "group_bias": first.sum(0), "member": d_member, "member_bias": d_member_bias}
 
     def fit(self, texts: list[np.ndarray], steps: int | None = None, passes: int = 1, rate: float = 0.01,
             seed: int = 3) -> AttentionModel:
@@ -131,17 +162,21 @@ class AttentionModel:
         size = sum(map(len, texts)) + len(texts)
         ids, text, target = self._stream(texts * (WINDOW // size + 1))
         steps = steps or -(-passes * (len(ids) // WINDOW + 2) // BATCH)
-        rng, mean, square, starts = np.random.default_rng(seed), {}, {}, np.zeros(0, np.int64)
+        rng, starts = np.random.default_rng(seed), np.zeros(0, np.int64)
+        mean, square = ({name: np.zeros_like(w) for name, w in self.p.items()} for _ in range(2))
         for step in range(steps):
             while len(starts) < BATCH:
                 row = np.arange(-rng.integers(WINDOW), len(ids), WINDOW).clip(0, len(ids) - WINDOW)
                 starts = np.r_[starts, rng.permutation(row)]
             at, starts = starts[:BATCH, None] + np.arange(WINDOW), starts[BATCH:]
+            fix = np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
+            pace = np.float32(rate * (1 - step / steps) * fix)
             for name, g in self._gradients(ids[at], text[at], self.classes[target[at]]).items():
-                mean[name] = 0.9 * mean.get(name, 0) + 0.1 * g
-                square[name] = 0.99 * square.get(name, 0) + 0.01 * g * g
-                fix = np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
-                self.p[name] -= np.float32(rate * (1 - step / steps) * fix) * mean[name] / (np.sqrt(square[name]) + 1e-8)
+                # Only the ids of this batch move.
+                own = np.unique(ids[at]) if name == "embed" else slice(None)
+                mean[name][own] = m = np.float32(0.9) * mean[name][own] + np.float32(0.1) * g
+                square[name][own] = v = np.float32(0.99) * square[name][own] + np.float32(0.01) * g * g
+                self.p[name][own] -= pace * m / (np.sqrt(v) + np.float32(1e-8))
         return self
 
     def weights(self) -> np.ndarray:
@@ -177,10 +212,11 @@ class AttentionModel:
         windows = np.arange(0, total, step)[:, None] + np.arange(WINDOW)
         for at in range(0, len(windows), TOGETHER):
             own = windows[at:at + TOGETHER]
-            out, all_classes = self._forward(read[own], owner[own], CONTEXT)[:2]
-            goal = after[at:at + TOGETHER]
-            share = np.take_along_axis(out, self.classes[goal][..., None], -1)[..., 0] / all_classes
-            found[at * step:(at + len(own)) * step] = (np.log(share) + self.within[goal]).ravel()
+            goal = after[at:at + TOGETHER].ravel()
+            hidden = self._read(read[own], owner[own], CONTEXT)[0]
+            first, second, order, _, group, member, _ = self._choose(hidden, self.classes[goal])
+            row = np.arange(len(order))
+            found[at * step + order] = np.log(first[row, group] * second[row, member]) + self.within[goal[order]]
         return np.bincount(text, found[place], len(texts))
 
 
@@ -208,15 +244,14 @@ def split_words(text: str) -> list[str]:
     return [w.decode() for w in text.encode().split()]
 
 
-def _average(frame: pd.DataFrame) -> pd.DataFrame:
-    """The mean change of each weight over the tasks that changed it, by the number of ids they read."""
-    total, seen = np.zeros((2, len(frame["change"].iloc[0]) // 4))
-    for data, n in zip(frame["change"], frame["n"]):
-        own = np.frombuffer(data, np.float32)
-        total += n * own
-        seen += n * (own != 0)
-    mean = (total / np.maximum(seen, 1)).astype(np.float32)
-    return pd.DataFrame({"slice": frame["slice"].iloc[:1], "change": [mean.tobytes()]})
+def _sum(frame: pd.DataFrame) -> pd.DataFrame:
+    """Adds up changes of one slice of the weights, and how many ids stand behind each."""
+    added = {name: np.sum([np.frombuffer(data, np.float32) for data in frame[name]], 0).tobytes()
+             for name in ("change", "n")}
+    return frame.iloc[:1].assign(**added)
+
+
+CHANGES = "slice int, half int, change binary, n binary"
 
 
 def train(model: AttentionModel, encoded: DataFrame, n_ids: int) -> AttentionModel:
@@ -238,16 +273,22 @@ def train(model: AttentionModel, encoded: DataFrame, n_ids: int) -> AttentionMod
             fit()
             if n + held:
                 moved = own.weights() - shared.value.weights()
-                parts = [moved[at:at + SLICE].tobytes() for at in range(0, len(moved), SLICE)]
+                behind = (moved != 0) * np.float32(n + held)
+                cut = lambda w: pa.array([w[at:at + SLICE].tobytes() for at in range(0, len(w), SLICE)], pa.binary())
+                changes = cut(moved * behind)
+                half = TaskContext.get().partitionId() % HALFWAY
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(range(len(parts)), pa.int32()), pa.array([n + held] * len(parts), pa.int64()),
-                     pa.array(parts, pa.binary())], ["slice", "n", "change"])
-
-        used = encoded.where(F.pmod(F.col("deal") - number, F.lit(ROUNDS)) < min(passes, ROUNDS))
-        found = used.select("ids").mapInArrow(learn, "slice int, n long, change binary").groupBy("slice").applyInPandas(
-            _average, "slice int, change binary").collect()
+                    [pa.array(range(len(changes)), pa.int32()), pa.array([half] * len(changes), pa.int32()),
+                     changes, cut(behind)], ["slice", "half", "change", "n"])
+
+        used = encoded.where(F.pmod(F.col("deal") - number, F.lit(ROUNDS)) < min(passes, ROUNDS)).select("ids")
+        found = used.coalesce(max(1, n_ids * min(passes, ROUNDS) // ROUNDS // TASK_IDS)).mapInArrow(learn, CHANGES)
+        for keys in (["slice", "half"], ["slice"]):
+            found = found.groupBy(*keys).applyInPandas(_sum, CHANGES)
+        found = found.orderBy("slice").collect()
         if found:
-            model.change(np.frombuffer(b"".join(r["change"] for r in sorted(found, key=lambda r: r["slice"])), np.float32))
+            change, n = (np.frombuffer(b"".join(r[name] for r in found), np.float32) for name in ("change", "n"))
+            model.change(change / np.maximum(n, 1))
         shared.unpersist()
     return model
 
@@ -261,7 +302,7 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     just an end. A NULL id counts as training; rows may share an id.
     """
     spark = docs.sparkSession
-    checkpoint_dir(spark)
+    folder = f"{checkpoint_dir(spark)}/subwords-{uuid.uuid4().hex}"
     model_file = model_file or tokenizer_file(MODEL)
     docs = docs.select("doc_id", _lower(F.col("text")).alias("text"), _held_out(F.col("doc_id")).alias("held_out"))
     training = docs.where("not held_out")
@@ -284,47 +325,53 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["id", "n"])
 
-    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _Subwords(model_file)
-        for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                batch = whole.slice(at, 200)
-                ids = encode([split_words(t) for t in batch["text"].to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([x.astype("<u2").tobytes() for x in ids], pa.binary()), batch["deal"]], ["ids", "deal"])
-
     id_counts = np.zeros(32_000 + 1)
     for r in counts.mapInArrow(count_ids, "id long, n double").groupBy("id").agg(F.sum("n").alias("n")).collect():
         id_counts[r["id"]] = r["n"]
     id_counts[-1] = ends
-    deal = F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)).cast("int").alias("deal")
-    encoded = training.select("text", deal).mapInArrow(encode_texts, "ids binary, deal int").repartition(
-        max(1, int(id_counts.sum()) // TASK_IDS)).checkpoint()
-    model = train(AttentionModel(id_counts), encoded, int(id_counts.sum()))
-    shared = spark.sparkContext.broadcast((model, {w: np.log10(c + 0.1) - floor for w, c in frequent.items()}))
+    known = spark.sparkContext.broadcast({w: np.log10(c + 0.1) - floor for w, c in frequent.items()})
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, (model, known) = _Subwords(model_file), shared.value
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, find = _Subwords(model_file), known.value.get
         for whole in batches:
             for at in range(0, whole.num_rows, 200):
                 batch = whole.slice(at, 200)
                 texts = [split_words(t) for t in batch["text"].to_pylist()]
-                found = [[known.get(w) for w in words] for words in texts]
+                found = [list(map(find, words)) for words in texts]
                 rare = [[w for w, x in zip(words, own) if x is None] for words, own in zip(texts, found)]
                 yield pa.RecordBatch.from_arrays([
                     batch["doc_id"], batch["held_out"], pa.array([len(w) + 1 for w in texts], pa.int64()),
                     pa.array([len(own) - len(r) for own, r in zip(found, rare)], pa.int64()),
                     pa.array([float(sum(x for x in own if x is not None)) for own in found], pa.float64()),
-                    pa.array(model.score(encode(texts)) / np.log(10)), pa.array(rare, pa.list_(pa.string()))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    pa.array(rare, pa.list_(pa.string())),
+                    pa.array([x.astype("<u2").tobytes() for x in encode(texts)], pa.binary())],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "rare", "ids"])
+
+    # Texts are encoded once; each round of training reads only its own part.
+    deal = F.when(F.col("held_out"), HELD_OUT).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS))).cast("int")
+    docs.mapInArrow(encode_texts, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
+                                  "rare array<string>, ids binary").withColumns(
+        {"row": F.monotonically_increasing_id(), "deal": deal}).write.partitionBy("deal").parquet(folder)
+    encoded = spark.read.schema("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
+                                "rare array<string>, ids binary, row long, deal int").parquet(folder)
+    model = train(AttentionModel(id_counts), encoded.where(F.col("deal") != HELD_OUT), int(id_counts.sum()))
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, whole.num_rows, 200):
+                batch = whole.slice(at, 200)
+                ids = [np.frombuffer(x, "<u2").astype(np.int64) for x in batch["ids"].to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns[:-1], pa.array(shared.value.score(ids) / np.log(10))], [*kept, "score"])
 
-    scored = docs.mapInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, "
-                                    "score double, rare array<string>").withColumn(
-        "row", F.monotonically_increasing_id()).checkpoint()
-    rare = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+    kept = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score"]
+    scored = encoded.select(*kept, "ids").mapInArrow(
+        score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
+    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
         F.count("c").alias("met"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.1) - float(floor)).alias("sum"))
     end_score = float(np.log10(ends + 0.1) - floor)
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("met", F.lit(0)) + int(ends > 0)).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
