@@ -28,6 +28,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from funnelcast.llm.dart_minhash import mix
 from funnelcast.llm.repetition import SuffixArray, last_smaller
@@ -100,7 +101,7 @@ def _corpus_stretches(docs: DataFrame) -> DataFrame:
 def _packed(docs: DataFrame) -> DataFrame:
     """The rows with the text compressed, which halves what a join by document moves."""
     kept = [n for n in docs.columns if n != "text"]
-    schema = ", ".join([*(f"`{n}` {t}" for n, t in docs.select(*kept).dtypes), "packed binary"])
+    schema = StructType(docs.select(*kept).schema.fields).add("packed", "binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         press = zstandard.ZstdCompressor(level=3)
@@ -275,8 +276,8 @@ def remove_repeats(docs: DataFrame, whole_characters: bool = False) -> DataFrame
 
     kinds = [pa.binary(), pa.int64(), pa.int64(), pa.int64()]
     packed = _packed(docs).join(spans, "doc_id", "left")
-    return packed.mapInArrow(drop, f"doc_id long, others {dict(packed.dtypes)['others']}, text_bytes binary, "
-                                   "n_bytes long, n_removed long, n_spans long")
+    schema = StructType().add("doc_id", "long").add(packed.schema["others"]).add("text_bytes", "binary")
+    return packed.mapInArrow(drop, schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long"))
 
 
 def repeat_report(docs: DataFrame) -> DataFrame:

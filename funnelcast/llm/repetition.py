@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 WHITE = " \t\n\r\x0b\x0c"  # what ends a word; other Unicode spaces belong to words
 SYMBOLS = "#*$%&|<>"
@@ -147,7 +148,7 @@ def measure_repetition(docs: DataFrame, keep_text: bool = True) -> DataFrame:
     """
     docs = docs.drop(*MEASURES)
     kept = [n for n in docs.columns if keep_text or n != "text"]
-    schema = ", ".join([*(f"`{n}` {t}" for n, t in docs.select(*kept).dtypes), *(f"{m} long" for m in MEASURES)])
+    schema = StructType([*docs.select(*kept).schema.fields, *(StructField(m, LongType()) for m in MEASURES)])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
