@@ -20,8 +20,13 @@ from funnelcast.workspace import checkpoint_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops very short documents and those that mostly repeat themselves."""
-    return judge_repetition(docs).where("kept").select(docs.columns)
+    """Drops very short documents, NULL texts among them, and those that mostly repeat themselves.
+
+    Repeated rows are judged alike. The other columns pass through, whatever their names.
+    """
+    others = [n for n in docs.columns if n != "text"]
+    judged = judge_repetition(docs.select("text", F.struct(*(F.col(f"`{n}`") for n in others)).alias("others")))
+    return judged.where("kept").select(*(F.col(f"others.`{n}`" if n in others else n) for n in docs.columns))
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
