@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from funnelcast.functions.contacts import (BLANK_HASH, clean_label, contact_columns, name_parts,
                                            sha256_hex, surrogate_key)
-from funnelcast.functions.temporal import parse_enrolment_time, utc_date
-from funnelcast.operators.filters import ingestion_stamp, require_not_null, trailing_window
+from funnelcast.functions.temporal import days_before, parse_enrolment_time, utc_date
+from funnelcast.operators.filters import ingestion_stamp, require_not_null, trailing_window, window_bounds
 from funnelcast.schemas import ENROLMENT_COLUMNS, LEAD_COLUMNS, RAW_ENROLMENTS
 
 PASS_THROUGH = ["idmarca", "dsmodalidade", "periodocaptacao", "uf", "municipio"]
@@ -42,7 +42,15 @@ def enrolments_clean(raw: DataFrame, at=None) -> DataFrame:
 
 
 def enrolments_window(raw: DataFrame, run_date, days: int = 3, at=None) -> DataFrame:
-    return trailing_window(enrolments_clean(raw, at), "inscricao_dt", run_date, days)
+    """Cleaned enrolments dated from run_date - days to run_date.
+
+    A readable time begins with its date, which an offset moves by a day at most. So the text
+    alone rules out most rows, and only the others are parsed.
+    """
+    start, end = window_bounds(run_date, days)
+    text = F.col("datainscricao")
+    near = raw.where((text >= days_before(start, 1).isoformat()) & (text < days_before(end, -2).isoformat()))
+    return trailing_window(enrolments_clean(near, at), "inscricao_dt", run_date, days)
 
 
 def leads_clean(raw: DataFrame, at=None) -> DataFrame:
