@@ -37,19 +37,29 @@ def parse_enrolment_time(c: Column) -> Column:
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]XXX"))
 
 
+def try_event_date(c: Column) -> Column:
+    """Export date text to a date: ISO 'YYYY-MM-DD', else strict 'yyyyMMdd'; NULL for any other text."""
+    iso = F.when(c.rlike(_ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    compact = F.when(c.rlike(_COMPACT_DATE_SHAPE), F.try_to_date(c, "yyyyMMdd"))
+    return F.coalesce(iso, compact)
+
+
+def refuse_event_date(malformed: Column, date: Column) -> Column:
+    """``date``, but a row with a ``malformed`` text fails the job."""
+    return F.when(
+        malformed.isNotNull(),
+        F.raise_error(F.concat(F.lit("malformed event_date: "), malformed)),
+    ).otherwise(date).cast("date")
+
+
 def parse_event_date(c: Column) -> Column:
-    """Export date text to a date: ISO 'YYYY-MM-DD', else strict 'yyyyMMdd'.
+    """Export date text to a date as :func:`try_event_date` reads it.
 
-    Any other non-NULL text fails the job, whatever the session's ANSI setting;
+    A text that it cannot read fails the job, whatever the session's ANSI setting;
     NULL stays NULL.
     """
-    iso = F.when(c.rlike(_ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
-    compact = F.when(c.rlike(_COMPACT_DATE_SHAPE), F.try_to_date(c, "yyyyMMdd"))
-    parsed = F.coalesce(iso, compact)
-    return F.when(
-        c.isNotNull() & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("malformed event_date: "), c)),
-    ).otherwise(parsed).cast("date")
+    parsed = try_event_date(c)
+    return refuse_event_date(F.when(parsed.isNull(), c), parsed)
 
 
 def from_micros(c: Column) -> Column:

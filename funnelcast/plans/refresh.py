@@ -10,7 +10,9 @@ before it wrote. Runs on the same tables take turns, and the last one can be und
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from funnelcast import schemas
-from funnelcast.functions.temporal import as_date
-from funnelcast.operators.filters import stamp_ingestion, window_bounds
+from funnelcast.functions.temporal import as_date, utc_date
+from funnelcast.operators.filters import stamp_ingestion, trailing_window, window_bounds
 from funnelcast.operators.funnel import is_purchase
 from funnelcast.operators.ranking import leaderboard_order
 from funnelcast.plans import crm, web
@@ -29,7 +31,7 @@ from funnelcast.sources.landing import land_snapshot, load_raw, point_snapshot
 from funnelcast.sources.partitioned import (WindowWrite, adopt_history, create_empty_partitioned_table,
                                             read_window, replace_date_window, restore_dates, table_exists)
 from funnelcast.sources.runs import Run, RunQueue
-from funnelcast.workspace import Workspace
+from funnelcast.workspace import Workspace, scratch_folder
 
 # Trailing days rewritten per run: today and the 3 (CRM) or 4 (web) days before.
 CRM_DAYS = 3
@@ -47,11 +49,15 @@ STORED_TABLES = {
 
 @dataclass
 class Sources:
-    """Where a run reads its inputs: the CRM snapshot, lead touches and the event export."""
+    """Where a run reads its inputs: the CRM snapshot, lead touches and the event export.
+
+    With ``flattened`` the events are those of :func:`~funnelcast.plans.web.flatten_shards`.
+    """
 
     crm_snapshot: DataFrame
     leads: DataFrame
     events: DataFrame
+    flattened: bool = False
 
 
 def ensure_tables(spark: SparkSession, ws: Workspace) -> None:
@@ -83,13 +89,15 @@ def refresh_leads(spark: SparkSession, ws: Workspace, raw: DataFrame, run_date,
 
 
 def refresh_web_events(spark: SparkSession, ws: Workspace, raw_events: DataFrame, run_date,
-                       days: int = WEB_DAYS, at=None, run: Run | None = None) -> WindowWrite:
-    """Flatten the window's shards and replace the window's dates of web_events.
+                       days: int = WEB_DAYS, at=None, run: Run | None = None,
+                       flattened: bool = False) -> WindowWrite:
+    """Flatten the window's shards, unless they are already, and replace the window's dates of web_events.
 
     A malformed event_date among the rows read fails the write job, which then
     commits nothing.
     """
-    rows = web.web_events_window(raw_events, run_date, days, at)
+    window = web.flattened_window if flattened else web.web_events_window
+    rows = window(raw_events, run_date, days, at)
     return replace_date_window(spark, rows, ws.table("web_events"), "event_date",
                                *window_bounds(run_date, days), run=run)
 
@@ -131,7 +139,8 @@ def _crm_branch(spark, ws, sources, run_date, at, run) -> dict[str, int]:
 
 def _web_branch(spark, ws, sources, run_date, at, run) -> dict[str, int]:
     return {
-        "web_events": refresh_web_events(spark, ws, sources.events, run_date, at=at, run=run).rows,
+        "web_events": refresh_web_events(spark, ws, sources.events, run_date, at=at, run=run,
+                                         flattened=sources.flattened).rows,
         "purchases": refresh_purchases(spark, ws, run_date, at=at, run=run).rows,
         "channel_daily": refresh_channel_daily(spark, ws, run_date, at=at, run=run).rows,
     }
@@ -200,13 +209,36 @@ def undo_last_run(spark: SparkSession, ws: Workspace) -> list[str]:
     return run_queue(spark, ws).undo(restore)
 
 
+@contextmanager
+def sources_by_day(spark: SparkSession, ws: Workspace, sources: Sources, start: dt.date,
+                   end: dt.date) -> Iterator[Callable[[dt.date], Sources]]:
+    """Gives the sources of each run from start to end, which then reads its own days only.
+
+    Each source is read once: events are flattened and stored by shard, lead touches by
+    date, and the CRM snapshot in even files, as every run lands all of it.
+    """
+    with scratch_folder(spark, ws) as folder:
+        def stored(name: str, rows: DataFrame, *by: str) -> DataFrame:
+            rows.write.partitionBy(*by).parquet(f"{folder}/{name}")
+            return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+        touches = trailing_window(sources.leads.withColumn("_day", utc_date(F.col("dt_lead"))), "_day", end,
+                                  (end - start).days + CRM_DAYS)
+        leads = stored("leads", touches, "_day")
+        events = stored("events", web.flatten_shards(sources.events, window_bounds(start, WEB_DAYS)[0], end), "shard")
+        snapshot = stored("snapshot", sources.crm_snapshot.repartition(spark.sparkContext.defaultParallelism))
+        yield lambda day: Sources(snapshot, trailing_window(leads, "_day", day, CRM_DAYS).drop("_day"), events, True)
+
+
 def history_backfill(spark: SparkSession, ws: Workspace, sources: Sources, start_date, end_date,
                      **kwargs) -> list[dt.date]:
     """Run the daily refresh for every date from start to end, in order."""
     start, end = as_date(start_date), as_date(end_date)
     dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
-    for day in dates:
-        daily_refresh(spark, ws, sources, day, **kwargs)
+    if dates:
+        with sources_by_day(spark, ws, sources, start, end) as of_day:
+            for day in dates:
+                daily_refresh(spark, ws, of_day(day), day, **kwargs)
     return dates
 
 

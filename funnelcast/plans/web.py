@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.functions.temporal import from_micros, parse_event_date
+from funnelcast.functions.temporal import from_micros, parse_event_date, refuse_event_date, try_event_date
 from funnelcast.functions.web import (PAID_CHANNEL_PATTERN, channel_key, event_param,
                                       is_paid_channel, numeric_param, param_keys,
                                       resolve_attribution)
@@ -37,7 +37,14 @@ def flatten_events(raw: DataFrame, at=None, more: list[tuple[str, str, str]] = (
     integer slot. The key array is built once per row and searched per key.
     ``more`` adds (column, parameter key, value slot) columns.
     """
-    keyed = with_event_date(raw).select("*", param_keys(F.col("event_params")).alias("_keys"))
+    params, keys = F.col("event_params"), F.col("_keys")
+    return _event_columns(with_event_date(raw), ingestion_stamp(at).alias("_ingestion_ts"),
+                          *[event_param(params, keys, key, slot).alias(name) for name, key, slot in more])
+
+
+def _event_columns(dated: DataFrame, *more) -> DataFrame:
+    """The typed columns of events whose event_date is a date already, then ``more``."""
+    keyed = dated.select("*", param_keys(F.col("event_params")).alias("_keys"))
     params, keys = F.col("event_params"), F.col("_keys")
     attribution = resolve_attribution(F.col("traffic_source"), params, keys)
     return keyed.select(
@@ -51,8 +58,7 @@ def flatten_events(raw: DataFrame, at=None, more: list[tuple[str, str, str]] = (
           for k in ("utm_source", "utm_medium", "utm_campaign", "transaction_id")],
         numeric_param(params, keys, "value").alias("value"),
         event_param(params, keys, "currency").alias("currency"),
-        ingestion_stamp(at).alias("_ingestion_ts"),
-        *[event_param(params, keys, key, slot).alias(name) for name, key, slot in more],
+        *more,
     )
 
 
@@ -72,6 +78,27 @@ def web_events_window(raw: DataFrame, run_date, days: int = 4, at=None) -> DataF
     return trailing_window(flatten_events(shards, at), "event_date", run_date, days)
 
 
+def flatten_shards(raw: DataFrame, start, end) -> DataFrame:
+    """Events of the shards dated start to end, flattened ahead of several refreshes.
+
+    Keeps the shard's name. A malformed event_date fails only the refreshes that cover
+    its shard: its text waits in ``_malformed`` until :func:`flattened_window` reads the row.
+    """
+    date = try_event_date(F.col("event_date"))
+    dated = shard_range(raw, shard_suffix(start), shard_suffix(end)).withColumns(
+        {"_malformed": F.when(date.isNull(), F.col("event_date")), "event_date": date})
+    return _event_columns(dated, "_malformed", "shard")
+
+
+def flattened_window(flat: DataFrame, run_date, days: int = 4, at=None) -> DataFrame:
+    """The rows of :func:`web_events_window`, from shards that :func:`flatten_shards` flattened."""
+    start, end = window_bounds(run_date, days)
+    rows = shard_range(flat, shard_suffix(start), shard_suffix(end))
+    checked = rows.withColumns({"event_date": refuse_event_date(F.col("_malformed"), F.col("event_date")),
+                                "_ingestion_ts": ingestion_stamp(at)})
+    return trailing_window(checked, "event_date", run_date, days).drop("_malformed", "shard")
+
+
 def purchases(events: DataFrame) -> DataFrame:
     """Purchase events (exact name) with a transaction id; repeats stay."""
     return require_not_null(filter_events(events, PURCHASE_EVENT), "transaction_id")

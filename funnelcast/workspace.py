@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -72,6 +74,18 @@ class Workspace:
         return self
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, ws: Workspace) -> Iterator[str]:
+    """A new folder beside the tables for one job's intermediate rows; it goes when the job ends."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(ws.path("scratch", uuid.uuid4().hex))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    try:
+        yield path.toString()
+    finally:
+        files.delete(path, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     return (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
         "spark.checkpoint.dir") or warehouse_dir(spark)).rstrip("/")
