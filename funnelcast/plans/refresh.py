@@ -231,14 +231,15 @@ def sources_by_day(spark: SparkSession, ws: Workspace, sources: Sources, start:
 
 
 def history_backfill(spark: SparkSession, ws: Workspace, sources: Sources, start_date, end_date,
-                     **kwargs) -> list[dt.date]:
-    """Run the daily refresh for every date from start to end, in order."""
+                     after: Callable[[dt.date], None] = lambda day: None, **kwargs) -> list[dt.date]:
+    """Run the daily refresh for every date from start to end, in order, and call ``after`` with the date of each."""
     start, end = as_date(start_date), as_date(end_date)
     dates = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
     if dates:
         with sources_by_day(spark, ws, sources, start, end) as of_day:
             for day in dates:
                 daily_refresh(spark, ws, of_day(day), day, **kwargs)
+                after(day)
     return dates
 
 
@@ -249,15 +250,16 @@ def leaderboard_history(spark: SparkSession, ws: Workspace, sources: Sources, st
     The leaderboard is read from the stored funnel after each run. Running a date
     again replaces its rows and leaves those of other dates.
     """
-    table, start, end = ws.table("channel_leaderboard"), as_date(start_date), as_date(end_date)
+    table = ws.table("channel_leaderboard")
     ranked = Window.orderBy(*leaderboard_order())  # over the few rows of one leaderboard
-    for i in range((end - start).days + 1):
-        day = start + dt.timedelta(days=i)
-        daily_refresh(spark, ws, sources, day, **kwargs)
+
+    def keep_leaderboard(day: dt.date) -> None:
         top = channel_leaderboard(spark.table(ws.table("channel_daily")), day).select(
             F.lit(day).alias("run_date"), F.row_number().over(ranked).cast("long").alias("position"),
             "channel", "users", "purchasers", "conv_rate_users_pct")
         replace_date_window(spark, top, table, "run_date", day, day)
+
+    history_backfill(spark, ws, sources, start_date, end_date, after=keep_leaderboard, **kwargs)
     return spark.table(table).select("run_date", "position", "channel", "users", "purchasers", "conv_rate_users_pct")
 
 

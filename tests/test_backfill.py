@@ -32,7 +32,7 @@ def made_up_sources(spark, events):
     return refresh.Sources(*[df for df, _ in frames]), [read for _, read in frames]
 
 
-@pytest.mark.parametrize("backfill", [refresh.history_backfill])
+@pytest.mark.parametrize("backfill", [refresh.history_backfill, refresh.leaderboard_history])
 def test_every_source_is_read_once(spark, backfill):
     ws = new_workspace(spark, "backfilltest")
     late = event(START, "session_start", "u2", "s", "m", shard="events_20250309")
