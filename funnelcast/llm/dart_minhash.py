@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,14 +123,16 @@ def shingle_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order[new]], text_of[order[new]]
 
 
-def text_batches(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of a batch with about BATCH_WORDS words each."""
-    texts, start, size = [t or "" for t in batch["text"].to_pylist()], 0, 0
-    for i, text in enumerate(texts, 1):
-        size += len(text)
-        if size > 6 * BATCH_WORDS or i == len(texts):
-            yield batch.slice(start, i - start), texts[start:i]
-            start, size = i, 0
+def text_batches(batch: pa.RecordBatch, least_words: int = 0) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of a batch with about BATCH_WORDS words each; every text counts ``least_words`` more than it has."""
+    sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False) // 6 + least_words
+    full, start = np.cumsum(sizes, dtype=np.int64), 0
+    while start < len(full):
+        before = full[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(full, before + BATCH_WORDS, "right")))
+        part = batch.slice(start, end - start)
+        yield part, [t or "" for t in part["text"].to_pylist()]
+        start = end
 
 
 def band_keys(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -137,7 +140,8 @@ def band_keys(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFram
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for batch, texts in text_batches(whole):
+            # However short a text is, it takes several darts to fill every coordinate.
+            for batch, texts in text_batches(whole, 9 * bands * rows):
                 elements, owner = shingle_hashes(texts)
                 found = dart_signatures(elements, np.ones(len(elements)), owner, len(texts), bands * rows)
                 keys = np.broadcast_to(np.arange(bands, dtype=np.uint64), (len(texts), bands))

@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -221,6 +222,16 @@ def test_repeats_by_brute_force(docs, rows, monkeypatch, split_from):
         assert found[i] == bytes(b for at, b in enumerate(data) if at not in covered)
 
 
+def test_short_texts_are_signed_in_small_batches():
+    """A text takes thousands of darts however short it is, so a task can't sign all short ones at once."""
+    texts = [prose(n) for n in [5] * 900 + [4000] * 3] + [None, ""]
+    batch = pa.RecordBatch.from_pydict({"text": pa.array(texts)})
+    found = list(dart_minhash.text_batches(batch, 3000))
+    assert [t for _, own in found for t in own] == [t or "" for t in texts]
+    assert [part.num_rows for part, _ in found] == [len(own) for _, own in found]
+    assert max(len(own) for _, own in found) <= dart_minhash.BATCH_WORDS // 3000
+
+
 @pytest.mark.parametrize("paired", [50, 1])
 def test_near_duplicates(docs, monkeypatch, paired):
     monkeypatch.setattr(dart_minhash, "MAX_PAIRED", paired)
