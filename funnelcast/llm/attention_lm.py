@@ -15,6 +15,7 @@ the tasks; all others are looked up by a join.
 
 from __future__ import annotations
 
+import struct
 import uuid
 from collections.abc import Iterator
 from copy import deepcopy
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from funnelcast.llm.chunks import tokenizer_file
+from funnelcast.llm.chunks import ChunkCache, tokenizer_file
 from funnelcast.llm.pieces import MODEL, PieceEncoder
 from funnelcast.workspace import checkpoint_dir
 
@@ -46,7 +47,9 @@ SLICE = 1 << 16  # weights that are averaged together
 HALFWAY = 64  # sums of the tasks' changes before the last one
 TOGETHER = 128  # windows scored at once
 FREQUENT_WORDS = 50_000
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+TEXTS = 500  # split into words at once
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+WHITE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
 class AttentionModel:
@@ -220,28 +223,37 @@ class AttentionModel:
         return np.bincount(text, found[place], len(texts))
 
 
-def _lower(text: Column) -> Column:
-    return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-
-
 def _held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 10 == 0, F.lit(False))
 
 
 class _Subwords:
-    """Ids of a text's words, each read with a space before it."""
+    """Little-endian 16-bit ids of words, each read with a space before it."""
 
     def __init__(self, model_file: str):
-        self.cache = PieceEncoder(model_file).cache
+        self.model = PieceEncoder(model_file).model
+        self.cache = ChunkCache(self._encode)
 
-    def __call__(self, texts: list[list[str]]) -> list[np.ndarray]:
-        chunks = [[" " + w for w in words] for words in texts]
-        self.cache.fill([c for own in chunks for c in own])
-        return [np.frombuffer(b"".join(map(self.cache.__getitem__, own)), "<i4").astype(np.int64) for own in chunks]
+    def _encode(self, words: list[str]) -> list[bytes]:
+        found = self.model.encode([" " + w for w in words], num_threads=1)
+        return [struct.pack(f"<{len(ids)}H", *ids) for ids in found]
 
+    def __call__(self, words: list[str]) -> list[bytes]:
+        self.cache.fill(words)
+        return list(map(self.cache.__getitem__, words))
 
-def split_words(text: str) -> list[str]:
-    return [w.decode() for w in text.encode().split()]
+
+def lower_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts in a row, A-Z in lower case, and how many of them each text has."""
+    own = texts.cast(pa.binary()).to_pylist()
+    data = np.frombuffer(b"\n".join(own).translate(LOWER), np.uint8)
+    inside = ~WHITE[data]
+    begins = inside.copy()
+    begins[1:] &= ~inside[:-1]
+    data, ends = data[inside], np.cumsum([len(t) + 1 for t in own])
+    offsets = np.r_[np.flatnonzero(begins[inside]), len(data)].astype(np.int32)
+    words = pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return words.dictionary_encode(), np.diff(np.searchsorted(np.flatnonzero(begins), ends), prepend=0)
 
 
 def _sum(frame: pd.DataFrame) -> pd.DataFrame:
@@ -304,10 +316,19 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/subwords-{uuid.uuid4().hex}"
     model_file = model_file or tokenizer_file(MODEL)
-    docs = docs.select("doc_id", _lower(F.col("text")).alias("text"), _held_out(F.col("doc_id")).alias("held_out"))
+    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                       _held_out(F.col("doc_id")).alias("held_out"))
     training = docs.where("not held_out")
-    counts = training.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")).where(
-        "word != ''").groupBy("word").agg(F.count(F.lit(1)).alias("c")).checkpoint()
+
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS):
+                words, _ = lower_words(batch["text"].slice(at, TEXTS))
+                uses = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+                yield pa.RecordBatch.from_arrays([words.dictionary, pa.array(uses)], ["word", "c"])
+
+    counts = training.select("text").mapInArrow(count_words, "word string, c long").groupBy("word").agg(
+        F.sum("c").alias("c")).checkpoint()
     ends = training.count()
     words, kinds = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
     n, v = words + ends, kinds + (ends > 0)
@@ -318,8 +339,8 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
         encode, total = _Subwords(model_file), np.zeros(0)
         for batch in batches:
             uses = batch["c"].to_numpy()
-            ids = encode([[w] for w in batch["word"].to_pylist()])
-            found = np.bincount(np.concatenate(ids), np.repeat(uses, [len(x) for x in ids]))
+            ids = encode(batch["word"].to_numpy(zero_copy_only=False).tolist())
+            found = np.bincount(np.frombuffer(b"".join(ids), "<u2"), np.repeat(uses, [len(x) // 2 for x in ids]))
             size = max(len(total), len(found))
             total = np.pad(total, (0, size - len(total))) + np.pad(found, (0, size - len(found)))
         at = np.flatnonzero(total)
@@ -334,17 +355,22 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, find = _Subwords(model_file), known.value.get
         for whole in batches:
-            for at in range(0, whole.num_rows, 200):
-                batch = whole.slice(at, 200)
-                texts = [split_words(t) for t in batch["text"].to_pylist()]
-                found = [list(map(find, words)) for words in texts]
-                rare = [[w for w, x in zip(words, own) if x is None] for words, own in zip(texts, found)]
+            for at in range(0, whole.num_rows, TEXTS):
+                batch = whole.slice(at, TEXTS)
+                words, sizes = lower_words(batch["text"])
+                kinds = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+                word = words.indices.to_numpy()
+                score, ids = np.array([find(w, np.nan) for w in kinds], float)[word], encode(kinds)
+                rare = np.isnan(score)
+                text = np.repeat(np.arange(len(sizes)), sizes)[~rare]
+                met = np.bincount(text, minlength=len(sizes))
                 yield pa.RecordBatch.from_arrays([
-                    batch["doc_id"], batch["held_out"], pa.array([len(w) + 1 for w in texts], pa.int64()),
-                    pa.array([len(own) - len(r) for own, r in zip(found, rare)], pa.int64()),
-                    pa.array([float(sum(x for x in own if x is not None)) for own in found], pa.float64()),
-                    pa.array(rare, pa.list_(pa.string())),
-                    pa.array([x.astype("<u2").tobytes() for x in encode(texts)], pa.binary())],
+                    batch["doc_id"], batch["held_out"], pa.array(sizes + 1), pa.array(met),
+                    pa.array(np.bincount(text, score[~rare], len(sizes))),
+                    pa.ListArray.from_arrays(pa.array(np.cumsum(np.r_[0, sizes - met]), pa.int32()),
+                                             words.dictionary.take(pa.array(word[rare]))),
+                    pa.array([b"".join(map(ids.__getitem__, own.tolist()))
+                              for own in np.split(word, np.cumsum(sizes)[:-1])], pa.binary())],
                     ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "rare", "ids"])
 
     # Texts are encoded once; each round of training reads only its own part.

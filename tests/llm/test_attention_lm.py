@@ -5,6 +5,8 @@ import random
 import zlib
 from collections import Counter
 
+import pyarrow as pa
+
 from funnelcast.llm import attention_lm
 from funnelcast.llm.attention_lm import score_texts
 
@@ -31,7 +33,7 @@ def test_word_scores_equal_a_direct_calculation(spark, monkeypatch):
     rng = random.Random(1)
     texts = {i: chain(rng, rng.randint(0, 60)) + f" Own{i} x\t\nÉ" for i in range(40)} | {40: None, 41: "", 42: " \n"}
     train = Counter()
-    split = {i: [*attention_lm.split_words((t or "").replace("O", "o")), None] for i, t in texts.items()}
+    split = {i: [*(w.decode() for w in (t or "").replace("O", "o").encode().split()), None] for i, t in texts.items()}
     for i, words in split.items():
         if not held_out(i):
             train.update(words)
@@ -47,6 +49,14 @@ def test_word_scores_equal_a_direct_calculation(spark, monkeypatch):
         assert r["score"] < 0
 
 
+def test_words_of_many_texts_are_told_apart():
+    texts = ["Two WORDS", "", " \t", "ÉA\u00a0b\x0bC ", "\x1cx\x85 words", "end"]
+    words, sizes = attention_lm.lower_words(pa.array(["left out", *texts]).slice(1))
+    assert words.to_pylist() == ["two", "words", "Éa\u00a0b", "c", "\x1cx\x85", "words", "end"]
+    assert sizes.tolist() == [2, 0, 0, 2, 2, 1]
+    assert [x.tolist() for x in (attention_lm.lower_words(pa.array([""]))[1],)] == [[0]]
+
+
 def test_the_model_beats_word_counts_on_held_out_text(spark):
     rng = random.Random(2)
     docs = spark.createDataFrame([(i, chain(rng, 200), "") for i in range(150)], SCHEMA)
