@@ -19,6 +19,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from copy import deepcopy
+from math import gcd
 
 import numpy as np
 import pandas as pd
@@ -37,6 +38,7 @@ GROUPS, MEMBERS = 32, 32
 SHARED = 32  # classes that all rarer ids share
 LARGEST = np.float32(40)  # of a score before it becomes a share
 BATCH = 128  # windows a step; small batches stay in the cache
+BLOCK = 256  # rows multiplied at once; long thin matrices are slow as a whole
 ROUNDS = 8
 HELD_OUT = -1
 # A smaller corpus is read several times, until this many ids have been predicted.
@@ -52,6 +54,17 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WHITE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 
 
+def _times(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b``, block by block."""
+    return (a.reshape(-1, gcd(len(a), BLOCK), a.shape[1]) @ np.ascontiguousarray(b)).reshape(len(a), -1)
+
+
+def _across(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b``, block by block."""
+    a, b = (m.reshape(-1, gcd(len(m), BLOCK), m.shape[1]) for m in (a, b))
+    return (a.transpose(0, 2, 1) @ b).sum(0)
+
+
 class AttentionModel:
     """One attention layer and one hidden layer over ``vocabulary`` ids; the last id ends a text.
 
@@ -89,7 +102,7 @@ class AttentionModel:
         """The hidden layer at each place from ``since`` on, and what its gradient needs."""
         p, d = self.p, WIDTH
         x = p["embed"].take(ids.ravel(), 0)
-        found = (x @ p["read"]).reshape(*ids.shape, -1)
+        found = _times(x, p["read"]).reshape(*ids.shape, -1)
         query, key, value, own = (found[..., :d], found[..., d:2 * d], found[..., 2 * d:3 * d], found[..., 3 * d:])
         score = query[:, since:] @ key.transpose(0, 2, 1)
         score += np.where(np.arange(WINDOW) > np.arange(since, WINDOW)[:, None], np.float32(-1e9),
@@ -99,63 +112,70 @@ class AttentionModel:
         score[mixed] *= text[mixed, since:, None] == text[mixed, None]
         score /= (score @ np.ones(WINDOW, np.float32))[..., None] + np.float32(1e-30)
         seen = (score @ value).reshape(-1, d)
-        hidden = seen @ p["seen"]
+        hidden = _times(seen, p["seen"])
         hidden += own[:, since:].reshape(-1, HIDDEN)
         hidden += p["shift"]
         return np.maximum(hidden, 0, out=hidden), x, query, key, value, score, seen
 
     def _choose(self, hidden: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Shares of the groups and of the target group's members; rows are put in order of that group."""
+        """Weights of the groups and of the target group's members, and the sums that make them shares.
+
+        Rows are put in order of the target group.
+        """
         order = np.argsort((target // MEMBERS).astype(np.uint16), kind="stable")
-        hidden, target = hidden[order], target[order]
+        hidden, target = hidden.take(order, 0), target.take(order)
         group = target // MEMBERS
-        first = hidden @ self.p["group"] + self.p["group_bias"]
-        second = self.p["member_bias"][group]
+        first = _times(hidden, self.p["group"])
+        first += self.p["group_bias"]
+        second = np.empty((len(hidden), MEMBERS), np.float32)
         ends = np.searchsorted(group, np.arange(GROUPS + 1))
         for g in np.flatnonzero(np.diff(ends)):
-            second[ends[g]:ends[g + 1]] += hidden[ends[g]:ends[g + 1]] @ self.p["member"][g]
+            own = slice(ends[g], ends[g + 1])
+            np.matmul(hidden[own], self.p["member"][g], out=second[own])
+            second[own] += self.p["member_bias"][g]
         for out in (first, second):
             np.exp(np.clip(out, -LARGEST, LARGEST, out=out), out=out)
-            out /= (out @ np.ones(out.shape[1], np.float32))[:, None]
-        return first, second, order, hidden, group, target % MEMBERS, ends
+        sums = first @ np.ones(GROUPS, np.float32), second @ np.ones(MEMBERS, np.float32)
+        return first, second, sums, order, hidden, group, target % MEMBERS, ends
 
-    def _gradients(self, ids: np.ndarray, text: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
-        """The gradient of every weight; that of ``embed`` has a row for each of the sorted distinct ids."""
+    def _gradients(self, ids: np.ndarray, text: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, dict]:
+        """The sorted distinct ids and the gradient of every weight; that of ``embed`` has a row for each of these ids."""
         p, d = self.p, WIDTH
         hidden, x, query, key, value, score, seen = self._read(ids, text, 0)
-        first, second, order, rows, group, member, ends = self._choose(hidden, target.ravel())
-        at = np.arange(len(order))
-        first[at, group] -= 1
-        second[at, member] -= 1
-        first /= np.float32(len(order))
-        second /= np.float32(len(order))
-        d_rows = first @ p["group"].T
+        first, second, sums, order, rows, group, member, ends = self._choose(hidden, target.ravel())
+        at, one = np.arange(len(order)), np.ones(len(order), np.float32)
+        for out, total, goal in (first, sums[0], group), (second, sums[1], member):
+            out /= (total * np.float32(len(order)))[:, None]
+            out[at, goal] -= np.float32(1 / len(order))
+        d_rows = _times(first, p["group"].T)
+        back = np.ascontiguousarray(p["member"].transpose(0, 2, 1))
         d_member, d_member_bias = np.zeros_like(p["member"]), np.zeros_like(p["member_bias"])
         for g in np.flatnonzero(np.diff(ends)):
             own = slice(ends[g], ends[g + 1])
-            d_rows[own] += second[own] @ p["member"][g].T
-            d_member[g], d_member_bias[g] = rows[own].T @ second[own], second[own].sum(0)
+            d_rows[own] += second[own] @ back[g]
+            d_member[g], d_member_bias[g] = rows[own].T @ second[own], one[own] @ second[own]
         d_rows *= rows > 0
         d_hidden = np.empty_like(hidden)
         d_hidden[order] = d_rows
-        d_seen = (d_hidden @ p["seen"].T).reshape(value.shape)
+        d_seen = _times(d_hidden, p["seen"].T).reshape(value.shape)
         d_score = d_seen @ value.transpose(0, 2, 1)
         d_score -= np.einsum("bij,bij->bi", d_score, score)[..., None]
         d_score *= score
         d_read = np.empty((*ids.shape, 3 * d + HIDDEN), np.float32)
-        d_read[..., :d] = d_score @ key
-        d_read[..., d:2 * d] = d_score.transpose(0, 2, 1) @ query
-        d_read[..., 2 * d:3 * d] = score.transpose(0, 2, 1) @ d_seen
+        np.matmul(d_score, key, out=d_read[..., :d])
+        np.matmul(d_score.transpose(0, 2, 1), query, out=d_read[..., d:2 * d])
+        np.matmul(score.transpose(0, 2, 1), d_seen, out=d_read[..., 2 * d:3 * d])
         d_read[..., 3 * d:] = d_hidden.reshape(*ids.shape, HIDDEN)
         d_read = d_read.reshape(len(x), -1)
         by_id = np.argsort(ids.ravel().astype(np.uint16), kind="stable")
-        found = ids.ravel()[by_id]
-        last = np.flatnonzero(np.r_[found[1:] != found[:-1], True])
-        sums = np.cumsum((d_read @ p["read"].T)[by_id], 0, np.float64)[last]
+        found = ids.ravel().take(by_id)
+        begins = np.flatnonzero(np.r_[True, found[1:] != found[:-1]])
+        embed = np.add.reduceat(_times(d_read, p["read"].T).take(by_id, 0), begins, 0)
         far = np.bincount(self.distance.ravel(), d_score.sum(0).ravel(), WINDOW).astype(np.float32)
-        return {"embed": np.diff(sums, axis=0, prepend=0).astype(np.float32), "read": x.T @ d_read, "far": far,
-                "seen": seen.T @ d_hidden, "shift": d_hidden.sum(0), "group": rows.T @ first,
-                "group_bias": first.sum(0), "member": d_member, "member_bias": d_member_bias}
+        return found[begins], {
+            "embed": embed, "read": _across(x, d_read), "far": far, "seen": _across(seen, d_hidden),
+            "shift": one @ d_hidden, "group": _across(rows, first), "group_bias": one @ first, "member": d_member,
+            "member_bias": d_member_bias}
 
     def fit(self, texts: list[np.ndarray], steps: int | None = None, passes: int = 1, rate: float = 0.01,
             seed: int = 3) -> AttentionModel:
@@ -174,9 +194,10 @@ class AttentionModel:
             at, starts = starts[:BATCH, None] + np.arange(WINDOW), starts[BATCH:]
             fix = np.sqrt(1 - 0.99 ** (step + 1)) / (1 - 0.9 ** (step + 1))
             pace = np.float32(rate * (1 - step / steps) * fix)
-            for name, g in self._gradients(ids[at], text[at], self.classes[target[at]]).items():
+            met, gradients = self._gradients(ids[at], text[at], self.classes[target[at]])
+            for name, g in gradients.items():
                 # Only the ids of this batch move.
-                own = np.unique(ids[at]) if name == "embed" else slice(None)
+                own = met if name == "embed" else slice(None)
                 mean[name][own] = m = np.float32(0.9) * mean[name][own] + np.float32(0.1) * g
                 square[name][own] = v = np.float32(0.99) * square[name][own] + np.float32(0.01) * g * g
                 self.p[name][own] -= pace * m / (np.sqrt(v) + np.float32(1e-8))
@@ -217,9 +238,10 @@ class AttentionModel:
             own = windows[at:at + TOGETHER]
             goal = after[at:at + TOGETHER].ravel()
             hidden = self._read(read[own], owner[own], CONTEXT)[0]
-            first, second, order, _, group, member, _ = self._choose(hidden, self.classes[goal])
+            first, second, sums, order, _, group, member, _ = self._choose(hidden, self.classes[goal])
             row = np.arange(len(order))
-            found[at * step + order] = np.log(first[row, group] * second[row, member]) + self.within[goal[order]]
+            share = first[row, group] / sums[0] * (second[row, member] / sums[1])
+            found[at * step + order] = np.log(share) + self.within[goal[order]]
         return np.bincount(text, found[place], len(texts))
 
 
@@ -394,7 +416,7 @@ def score_texts(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     kept = ["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score"]
     scored = encoded.select(*kept, "ids").mapInArrow(
         score, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
-    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
+    rare = encoded.select("row", F.explode("rare").alias("word")).join(counts.hint("shuffle_hash"), "word", "left").groupBy("row").agg(
         F.count("c").alias("met"), F.sum(F.log10(F.coalesce("c", F.lit(0)) + 0.1) - float(floor)).alias("sum"))
     end_score = float(np.log10(ends + 0.1) - floor)
     return scored.join(rare, "row", "left").select(

@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from funnelcast.llm import attention_lm
@@ -66,3 +67,31 @@ def test_the_model_beats_word_counts_on_held_out_text(spark):
 
 def test_an_empty_table_has_no_scores(spark):
     assert score_texts(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_gradients_equal_measured_slopes():
+    rng = np.random.default_rng(4)
+    model = attention_lm.AttentionModel(rng.integers(1, 50, 90).astype(float))
+    model.p = {name: w.astype(float) for name, w in model.p.items()}
+    ids, target = rng.integers(0, 90, (2, 3, attention_lm.WINDOW))
+    text = np.repeat([[0], [1], [2]], attention_lm.WINDOW, 1)
+    text[1, 20:] = 2
+
+    def loss():
+        hidden = model._read(ids, text, 0)[0]
+        first, second, sums, _, _, group, member, _ = model._choose(hidden, model.classes[target].ravel())
+        at = np.arange(target.size)
+        return -np.log(first[at, group] / sums[0] * second[at, member] / sums[1]).mean()
+
+    met, gradients = model._gradients(ids, text, model.classes[target])
+    assert met.tolist() == sorted(set(ids.ravel().tolist()))
+    for name, found in gradients.items():
+        weights = model.p[name]
+        place = np.unravel_index(np.abs(found).argmax(), found.shape)
+        own = (met[place[0]], *place[1:]) if name == "embed" else place
+        before, slopes = weights[own], []
+        for step in (1e-3, -1e-3):
+            weights[own] = before + step
+            slopes.append(loss())
+        weights[own] = before
+        assert math.isclose(found[place], (slopes[0] - slopes[1]) / 2e-3, rel_tol=0.02), name
